@@ -57,9 +57,10 @@ def trailing_mean(v: np.ndarray, n: int) -> np.ndarray:
 MACD_COLUMNS = ("macd", "macd_signal", "macd_hist")
 
 
-def _block_scan(periods: dict[str, int], value: str, signal: int | None):
+def _block_scan(periods: dict[str, int], value: str, signal: int | None,
+                previous: Sequence[str]):
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(POS, kind="stable")
+        pdf = pdf.sort_values(POS, kind="stable").reset_index(drop=True)
         x = pdf[value].to_numpy(dtype="float64")
         pos = pdf[POS].to_numpy()
         for name, n in periods.items():
@@ -69,22 +70,29 @@ def _block_scan(periods: dict[str, int], value: str, signal: int | None):
             pdf["macd"] = line
             pdf["macd_signal"] = trailing_mean(line, signal)
             pdf["macd_hist"] = line - pdf["macd_signal"].to_numpy()
+        for name in previous:
+            # NaN in a returned pandas column reaches Spark as NULL.
+            pdf["prev_" + name] = np.concatenate([[np.nan], pdf[name].to_numpy(dtype="float64")[:-1]])
         return pdf
     return scan
 
 
 def add_ema(blocked: DataFrame, periods: Mapping[str, int], by: Sequence[str],
-            value: str = "close", signal: int | None = None) -> DataFrame:
+            value: str = "close", signal: int | None = None,
+            previous: Sequence[str] = ()) -> DataFrame:
     """Add one EMA column per (name, period) to a halo-blocked frame.
 
     With `signal`, `periods` must name ``ema_short`` and ``ema_long``, and the
     MACD line, its plain-mean signal over signal+1 rows and the histogram are
     added in the same scan.  Run window frames before this step: the scan's
     output keeps the rows but not Spark's knowledge of their partitioning.
+    Each column named in `previous` also gets ``prev_<name>``, its value on
+    the series' previous row (NULL on the first row).
     """
     periods = dict(periods)
     extra = list(periods) + (list(MACD_COLUMNS) if signal is not None else [])
+    extra += ["prev_" + name for name in previous]
     schema = T.StructType(list(blocked.schema.fields)
                           + [T.StructField(name, T.DoubleType()) for name in extra])
     return (blocked.groupBy(*by, BLOCK)
-                   .applyInPandas(_block_scan(periods, value, signal), schema=schema))
+                   .applyInPandas(_block_scan(periods, value, signal, tuple(previous)), schema=schema))

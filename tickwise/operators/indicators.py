@@ -82,7 +82,8 @@ def add_bollinger(df: DataFrame, w: WindowSpec, n: int, k: float) -> DataFrame:
 # --- whole operators ---
 
 def _run(ticks: DataFrame, halo: int, by: Sequence[str], block_rows: int, bucket: Column | None,
-         steps, ema_periods: dict[str, int] | None = None, signal: int | None = None) -> DataFrame:
+         steps, ema_periods: dict[str, int] | None = None, signal: int | None = None,
+         previous: Sequence[str] = ()) -> DataFrame:
     """Number and block valid ticks, apply window `steps`, then the EMA scan
     (last, so that all frames share the block shuffle), keep own rows."""
     blocked = S.prepare(S.valid_ticks(ticks), halo, by, S.DEFAULT_ORDER, block_rows, bucket)
@@ -90,7 +91,7 @@ def _run(ticks: DataFrame, halo: int, by: Sequence[str], block_rows: int, bucket
     for step in steps:
         blocked = step(blocked, w)
     if ema_periods:
-        blocked = add_ema(blocked, ema_periods, by, signal=signal)
+        blocked = add_ema(blocked, ema_periods, by, signal=signal, previous=previous)
     return S.own_rows(blocked)
 
 
@@ -160,19 +161,38 @@ def ema(ticks: DataFrame, n: int = MACD_SHORT, by: Sequence[str] = S.DEFAULT_BY,
 def macd_line(ticks: DataFrame, short: int = MACD_SHORT, long: int = MACD_LONG,
               by: Sequence[str] = S.DEFAULT_BY, block_rows: int = S.DEFAULT_BLOCK_ROWS,
               bucket: Column | None = None) -> DataFrame:
+    """EMA(short), EMA(long) and their difference."""
     halo = ema_halo(max(short, long))
-    return _run(ticks, halo, by, block_rows, bucket,
-                [lambda d, w: d.withColumn("macd", F.col("ema_short") - F.col("ema_long"))],
-                {"ema_short": short, "ema_long": long})
+    out = _run(ticks, halo, by, block_rows, bucket, [], {"ema_short": short, "ema_long": long})
+    return out.withColumn("macd", F.col("ema_short") - F.col("ema_long"))
 
 
 def macd(ticks: DataFrame, short: int = MACD_SHORT, long: int = MACD_LONG, signal: int = MACD_SIGNAL,
          by: Sequence[str] = S.DEFAULT_BY, block_rows: int = S.DEFAULT_BLOCK_ROWS,
-         bucket: Column | None = None) -> DataFrame:
-    """MACD line, plain-mean signal over signal+1 ticks, and histogram."""
-    halo = ema_halo(max(short, long)) + signal
+         bucket: Column | None = None, previous: Sequence[str] = ()) -> DataFrame:
+    """MACD line, plain-mean signal over signal+1 ticks, and histogram.
+    Columns named in `previous` also come with their previous-tick value."""
+    halo = ema_halo(max(short, long)) + signal + (1 if previous else 0)
     return _run(ticks, halo, by, block_rows, bucket, [],
-                {"ema_short": short, "ema_long": long}, signal)
+                {"ema_short": short, "ema_long": long}, signal, previous)
+
+
+def macd_crossovers(ticks: DataFrame, short: int = MACD_SHORT, long: int = MACD_LONG,
+                    signal: int = MACD_SIGNAL, by: Sequence[str] = S.DEFAULT_BY,
+                    block_rows: int = S.DEFAULT_BLOCK_ROWS, bucket: Column | None = None,
+                    zero_tol: float = 1e-9) -> DataFrame:
+    """Ticks where the MACD histogram changes sign: 'bullish' from <= 0 to > 0,
+    'bearish' from >= 0 to < 0.  A histogram within zero_tol * max(1, |close|)
+    of zero counts as zero."""
+    m = macd(ticks, short, long, signal, by, block_rows, bucket, previous=("macd_hist", "close"))
+
+    def sign(hist: Column, close: Column) -> Column:
+        tol = F.lit(zero_tol) * F.greatest(F.lit(1.0), F.abs(close))
+        return F.when(F.abs(hist) <= tol, F.lit(0)).otherwise(F.signum(hist).cast("int"))
+    now, before = sign(F.col("macd_hist"), F.col("close")), sign(F.col("prev_macd_hist"), F.col("prev_close"))
+    direction = (F.when((before <= 0) & (now > 0), F.lit("bullish"))
+                  .when((before >= 0) & (now < 0), F.lit("bearish")))
+    return m.withColumn("direction", direction).filter(F.col("direction").isNotNull())
 
 
 def indicators(ticks: DataFrame, rsi_n: int = RSI_PERIOD, bands_n: int = BANDS_PERIOD,
