@@ -51,9 +51,20 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(x) for x in r) for r in rel.fetchall()]
 
 
+def _number(v):
+    try:
+        return float(v)
+    except (TypeError, ValueError):
+        return None
+
+
 def _same(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, str) and isinstance(b, str) and a != b:
+        # Number text compares numerically ("1.50" and "1.5" are the same number).
+        x, y = _number(a), _number(b)
+        return x is not None and y is not None and _same(x, y)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):

@@ -130,23 +130,29 @@ def tick_cast(messages: DataFrame) -> DataFrame:
     return cast_wire(tick_decode(messages)).select(*TICK_CAST_COLUMNS)
 
 
-def reject_reason(struct_col: str = "_w") -> Column:
-    """First reason a decoded message cannot become a valid tick, else NULL."""
+def reject_reason(struct_col: str = "_w", text_col: str = "_text") -> Column:
+    """First reason a decoded message cannot become a valid tick, else NULL.
+    A value that is not a JSON object decodes to NULL fields, so object-ness
+    is checked on the text itself, and only for rows that are not valid."""
     w = F.col(struct_col)
-    return (F.when(w.isNull(), F.lit("undecodable"))
-             .when(w["symbol"].isNull(), F.lit("no_symbol"))
-             .when(ts_from_epoch(w["timestamp"]).isNull(), F.lit("no_time"))
-             .when(~is_finite(text_to_double(w["close"])), F.lit("bad_close")))
+    symbol_ok = w["symbol"].isNotNull()
+    time_ok = ts_from_epoch(w["timestamp"]).isNotNull()
+    close_ok = is_finite(text_to_double(w["close"]))
+    return (F.when(symbol_ok & time_ok & close_ok, F.lit(None).cast("string"))
+             .when(w.isNull() | F.json_object_keys(F.col(text_col)).isNull(), F.lit("undecodable"))
+             .when(~symbol_ok, F.lit("no_symbol"))
+             .when(~time_ok, F.lit("no_time"))
+             .otherwise(F.lit("bad_close")))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
     """Messages that cannot become valid ticks: partition, seq, value text and
     the first reason found."""
-    return (messages.withColumn("_w", decode_value("value"))
+    return (messages.withColumn("_text", F.col("value").cast("string"))
+            .withColumn("_w", decode_value("_text"))
             .withColumn("reason", reject_reason())
             .filter(F.col("reason").isNotNull())
-            .select("partition", F.col("offset").alias("seq"),
-                    F.col("value").cast("string").alias("value"), "reason"))
+            .select("partition", F.col("offset").alias("seq"), F.col("_text").alias("value"), "reason"))
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
