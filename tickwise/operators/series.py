@@ -78,19 +78,28 @@ def number_series(df: DataFrame, by: Sequence[str] = DEFAULT_BY,
                   .drop(_BUCKET, _RANK, _BEFORE))
 
 
-def with_blocks(numbered: DataFrame, halo: int, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def with_blocks(numbered: DataFrame, halo: int, block_rows: int = DEFAULT_BLOCK_ROWS,
+                by: Sequence[str] = DEFAULT_BY) -> DataFrame:
     """Assign each row to its block and copy it into the following blocks
     whose halo (the `halo` positions before the block) contains it.
-    ``_own`` marks the copy that belongs to the row's own block."""
+    ``_own`` marks the copy that belongs to the row's own block.
+
+    The rows are hash partitioned by (series, block) into
+    ``spark.sql.shuffle.partitions`` parts.  The count is set explicitly
+    because the work per block (window frames and the pandas EMA scan) is
+    CPU-bound: adaptive coalescing, which sizes partitions by bytes, would
+    merge small inputs into one Python task."""
     if block_rows < 1 or halo < 0:
         raise ValueError("block_rows must be positive and halo non-negative")
     p = F.col(POS) - 1
     first = F.floor(p / F.lit(block_rows))
     last = F.floor((p + F.lit(halo)) / F.lit(block_rows))
+    parts = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (numbered.withColumn("_first_blk", first)
                     .withColumn(BLOCK, F.explode(F.sequence(first, last)))
                     .withColumn(OWN, F.col(BLOCK) == F.col("_first_blk"))
-                    .drop("_first_blk"))
+                    .drop("_first_blk")
+                    .repartition(parts, *by, BLOCK))
 
 
 def block_window(by: Sequence[str] = DEFAULT_BY) -> WindowSpec:
@@ -107,4 +116,4 @@ def prepare(ticks: DataFrame, halo: int, by: Sequence[str] = DEFAULT_BY,
             order: Sequence[str] = DEFAULT_ORDER, block_rows: int = DEFAULT_BLOCK_ROWS,
             bucket: Column | None = None) -> DataFrame:
     """Number valid ticks and split them into halo blocks."""
-    return with_blocks(number_series(ticks, by, order, bucket), halo, block_rows)
+    return with_blocks(number_series(ticks, by, order, bucket), halo, block_rows, by)
