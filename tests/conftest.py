@@ -35,3 +35,9 @@ def spark():
 @pytest.fixture()
 def scratch(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def sf001(spark):
+    from tickwise.sources.tables import tick_history
+    return tick_history(spark, data_dir("sf0.001"))
