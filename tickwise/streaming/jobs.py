@@ -157,19 +157,20 @@ def upsert_rows(messages: DataFrame, models: DataFrame, periods: Periods = Perio
     """One row per message with symbol and ts: forecast (where a model
     exists) and indicators (for valid, non-late ticks) side by side.  The
     forecast is row-local, so it is computed before the state step and
-    carried through it."""
+    carried through it; messages that are not valid but have a model skip the
+    state step and are unioned in with NULL indicators."""
     ticks = typed_ticks(messages).filter(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
     reg = models.select("symbol", *FC.MODEL_COLUMNS)
     scored = FC.with_scaling(ticks.join(reg, "symbol", "left"))
     scored = scored.withColumn(
         "predicted_price",
         F.col("seq_min") + F.col("seq_range") * F.when(F.col("model_id").isNotNull(), FC.linear_output()))
-    scored = scored.withColumn("_has_model", F.col("model_id").isNotNull())
-    rows = stream_indicators(scored, periods, carry=("predicted_price", "_has_model"))
-    keep = F.col("is_valid_row") | F.col("_has_model")
-    return (rows.withColumn("is_valid_row", F.col("late").isNotNull())
-                .filter(keep)
-                .select(*UPSERT_COLUMNS))
+    stateful = stream_indicators(scored.filter(F.col("is_valid")), periods, carry=("predicted_price",))
+    unscored = [F.lit(None).cast("double").alias(c) for c in INDICATOR_FIELDS]
+    others = (scored.filter(~F.col("is_valid") & F.col("model_id").isNotNull())
+                    .select(*[c for c in ("partition", "seq", "symbol", "ts", "close")],
+                            "predicted_price", F.lit(None).cast("boolean").alias("late"), *unscored))
+    return stateful.unionByName(others).select(*UPSERT_COLUMNS)
 
 
 BATCH_ID = "batch_id"
