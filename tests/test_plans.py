@@ -9,10 +9,25 @@ def plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def without_subqueries(text):
+    """The plan text with scalar-subquery subtrees left out."""
+    kept, skip_deeper_than = [], None
+    for line in text.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        if skip_deeper_than is not None and depth > skip_deeper_than:
+            continue
+        skip_deeper_than = None
+        if "Subquery subquery" in line:
+            skip_deeper_than = depth
+            continue
+        kept.append(line)
+    return "\n".join(kept)
+
+
 def test_indicator_plan_partitions_by_block_and_uses_no_row_udf(spark, sf001):
     p = plan(I.indicators(sf001))
     assert "hashpartitioning(symbol" in p and "_blk" in p
-    assert "SinglePartition" not in p
+    assert "SinglePartition" not in without_subqueries(p)
     assert "BatchEvalPython" not in p
     assert p.count("FlatMapGroupsInPandas") == 1
 

@@ -27,8 +27,8 @@ from tickwise.functions.core import is_finite
 
 DEFAULT_BY = ("symbol",)
 DEFAULT_ORDER = ("ts", "seq")
-# Width of a numbering bucket; it bounds the per-series count table, not the data.
-DEFAULT_BUCKET_SECONDS = 60
+# Rows the densest series should put in one numbering bucket (on average).
+DEFAULT_BUCKET_ROWS = 50_000
 # Rows per evaluation block; a block plus its halo is the most one group holds.
 DEFAULT_BLOCK_ROWS = 200_000
 
@@ -42,8 +42,26 @@ def valid_ticks(ticks: DataFrame, value: str = "close") -> DataFrame:
     return ticks.filter(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & is_finite(value))
 
 
-def time_bucket(ts: str = "ts", seconds: int = DEFAULT_BUCKET_SECONDS) -> Column:
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(seconds * 1_000_000))
+def time_bucket(ts: str = "ts", seconds: float = 60.0) -> Column:
+    """Fixed-width time buckets of `seconds`."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(float(seconds) * 1_000_000))
+
+
+def density_bucket(df: DataFrame, by: Sequence[str] = DEFAULT_BY, ts: str = "ts",
+                   rows: int = DEFAULT_BUCKET_ROWS) -> Column:
+    """Time buckets sized from the data: the width is the time span times
+    `rows` over the tick count of the densest series, so that series puts
+    about `rows` ticks in a bucket however dense the data grows.  The width
+    is an uncorrelated scalar subquery (one small aggregation, run once)."""
+    micros = F.unix_micros(F.col(ts))
+    per_series = (df.filter(F.col(ts).isNotNull())
+                    .groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min(micros).alias("_lo"),
+                                      F.max(micros).alias("_hi")))
+    span = F.max("_hi") - F.min("_lo") + F.lit(1)
+    width = per_series.select(
+        F.greatest(F.lit(1.0), F.ceil(span.cast("double") * F.lit(float(rows)) / F.max("_n")).cast("double"))
+    ).scalar()
+    return F.floor(micros / width)
 
 
 def value_bucket(column: str, width: int) -> Column:
@@ -62,7 +80,7 @@ def number_series(df: DataFrame, by: Sequence[str] = DEFAULT_BY,
     """
     by, order = list(by), list(order)
     if bucket is None:
-        bucket = time_bucket(order[0])
+        bucket = density_bucket(df, by, order[0])
     in_bucket = Window.partitionBy(*by, _BUCKET).orderBy(*order)
     ranked = (df.withColumn(_BUCKET, bucket)
                 .withColumn(_COPY, F.lag(key).over(in_bucket).eqNullSafe(F.col(key)))
