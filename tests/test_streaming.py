@@ -121,3 +121,21 @@ def test_upsert_replay_replaces_rows(spark, scratch):
     write(batch.withColumn("close", batch.close + 1), 1)
     rows = J.read_upserted(spark, f"{scratch}/t").collect()
     assert len(rows) == 1 and rows[0].close == 2.0
+
+
+def test_stream_landing_equals_batch_landing(spark, topic_parts, scratch):
+    src = f"{scratch}/in"
+    feed(topic_parts[:2], src)
+    for _ in range(2):
+        for q in J.tick_landing(topic_files_stream(spark, src, 1), f"{scratch}/ticks",
+                                f"{scratch}/quarantine", f"{scratch}/ckpt"):
+            q.awaitTermination()
+        feed(topic_parts[2:], src)
+    got = spark.read.parquet(f"{scratch}/ticks")
+    exp = J.landed_ticks(tables.tick_messages(spark, data_dir("sf0.01")))
+    key = ["partition", "seq"]
+    assert got.count() == got.select(*key).distinct().count()
+    assert sorted(tuple(r) for r in got.select(*key).collect()) == sorted(
+        tuple(r) for r in exp.select(*key).collect())
+    quarantined = spark.read.parquet(f"{scratch}/quarantine")
+    assert quarantined.count() == G.quarantine(tables.tick_messages(spark, data_dir("sf0.01"))).count()

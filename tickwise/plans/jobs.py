@@ -66,17 +66,20 @@ def tick_landing_job(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def publish_to_files(messages: DataFrame, path: str) -> None:
-    """Write topic messages as Kafka-shaped files: one output partition per
-    key hash, each sorted by fetch time, so a symbol's messages stay in one
-    partition and in fetch order, as a Kafka sink would receive them."""
-    (messages.repartition("key").sortWithinPartitions("key", "fetched_at", "response_id")
+    """Write topic messages as files ordered by (key, fetch time): range
+    partitioning gives each file a contiguous, sorted slice of that order, so
+    reading the files in name order replays every symbol in fetch order, and
+    a busy symbol is spread over several files instead of one task."""
+    (messages.repartitionByRange("key", "fetched_at", "response_id")
+     .sortWithinPartitions("key", "fetched_at", "response_id")
      .select("key", "value", "topic", "response_id", "symbol", "fetched_at")
      .write.mode("overwrite").parquet(path))
 
 
 def publish_to_kafka(messages: DataFrame, servers: str) -> None:
     """Produce topic messages with Spark's Kafka sink (needs its connector),
-    each symbol's messages in fetch order."""
+    each symbol's messages in fetch order.  Order per key needs one writer per
+    key, as the key's topic partition is itself one ordered log."""
     (messages.repartition("key").sortWithinPartitions("key", "fetched_at", "response_id")
      .select("key", "value", "topic")
      .write.format("kafka").option("kafka.bootstrap.servers", servers).save())

@@ -17,8 +17,8 @@ from tickwise.operators import ingest as G
 from tickwise.operators import summary as SU
 from tickwise.streaming.indicators import INDICATOR_FIELDS, Periods, stream_indicators
 
-# Broker-time horizon within which a producer retry is recognised as a copy;
-# it bounds the de-duplication state.
+# Processing-time horizon within which a producer retry is recognised as a
+# copy; it bounds the de-duplication state.
 RETRY_HORIZON = "1 hour"
 
 INDICATOR_RECORD_COLUMNS = ("symbol", "price", "open", "high", "low", "close", "volume", "timestamp",
@@ -58,11 +58,19 @@ def stream_sink(messages: DataFrame, table: str, checkpoint: str,
 
 
 def landed_ticks(messages: DataFrame) -> DataFrame:
-    """Valid first deliveries as canonical ticks with their UTC day.  On a
-    stream, retries are recognised within RETRY_HORIZON of broker time."""
+    """Valid first deliveries as canonical ticks with their UTC day.
+
+    On a stream, copies are recognised within RETRY_HORIZON of processing
+    time.  The watermark runs on the micro-batch time rather than on message
+    times, so no message is ever dropped as late, however far one topic
+    partition lags another; a copy arriving after the horizon is kept.  The
+    first copy seen is kept: a retry shares its original's topic partition,
+    which a Kafka source reads in offset order."""
     if messages.isStreaming:
-        firsts = (messages.withWatermark("timestamp", RETRY_HORIZON)
-                  .dropDuplicatesWithinWatermark(["partition", "key", "value"]))
+        firsts = (messages.withColumn("_landed_at", F.current_timestamp())
+                  .withWatermark("_landed_at", RETRY_HORIZON)
+                  .dropDuplicatesWithinWatermark(["partition", "key", "value"])
+                  .drop("_landed_at"))
     else:
         firsts = G.first_deliveries(messages)
     ticks = typed_ticks(firsts).filter(F.col("is_valid"))
