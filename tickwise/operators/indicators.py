@@ -101,6 +101,26 @@ def tick_positions(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY,
     return S.number_series(S.valid_ticks(ticks), by, S.DEFAULT_ORDER, bucket)
 
 
+def with_previous(ticks: DataFrame, cols: Sequence[str] = ("close", "ts"), by: Sequence[str] = S.DEFAULT_BY,
+                  block_rows: int = S.DEFAULT_BLOCK_ROWS, bucket: Column | None = None) -> DataFrame:
+    """Valid distinct ticks with ``prev_<col>``: each column's value on the
+    previous tick of the series (NULL on the first)."""
+    def step(d, w):
+        for c in cols:
+            d = d.withColumn(f"prev_{c}", F.lag(c).over(w))
+        return d
+    return _run(ticks, 1, by, block_rows, bucket, [step])
+
+
+def log_returns(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY,
+                block_rows: int = S.DEFAULT_BLOCK_ROWS, bucket: Column | None = None) -> DataFrame:
+    """``log_return`` = ln(close / previous close) per valid tick; NULL on a
+    series' first tick or when either close is not positive."""
+    prev = with_previous(ticks, ("close",), by, block_rows, bucket)
+    ok = (F.col("close") > 0) & (F.col("prev_close") > 0)
+    return prev.withColumn("log_return", F.when(ok, F.log(F.col("close") / F.col("prev_close"))))
+
+
 def price_delta(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY,
                 block_rows: int = S.DEFAULT_BLOCK_ROWS, bucket: Column | None = None) -> DataFrame:
     """Close minus the previous close of the series; NULL on its first tick."""

@@ -100,11 +100,12 @@ def decode_value(value: str | Column = "value") -> Column:
     return F.from_json(v.cast("string"), schemas.WIRE_TICK, {"allowNonNumericNumbers": "false"})
 
 
-def tick_decode(messages: DataFrame) -> DataFrame:
-    """partition, seq = offset and the eight wire fields per message;
-    undecodable values give all-NULL fields and keep their row."""
+def tick_decode(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """partition, seq = offset and the eight wire fields per message (plus
+    the message columns named in `keep`); undecodable values give all-NULL
+    fields and keep their row."""
     return (messages.withColumn("_w", decode_value("value"))
-            .select("partition", F.col("offset").alias("seq"),
+            .select("partition", F.col("offset").alias("seq"), *keep,
                     *[F.col(f"_w.{c}").alias(c) for c in schemas.WIRE_FIELDS]))
 
 

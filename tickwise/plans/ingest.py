@@ -84,3 +84,22 @@ def rejected_tick_quarantine(spark: SparkSession, root: str, path: str | None =
     target = path or fresh_dir(spark, "quarantine")
     q.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# Rank accuracy of the latency percentiles: 1/ACCURACY of the count.
+LATENCY_ACCURACY = 1000
+
+
+def feed_latency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol: how long valid ticks took from their event time to the
+    broker's append time, in seconds: count, mean, approximate median and
+    95th percentile (mergeable sketch) and the worst delay."""
+    messages = tables.tick_messages(spark, root).withColumnRenamed("timestamp", "appended_at")
+    typed = G.cast_wire(G.tick_decode(messages, keep=("appended_at",))).filter(F.col("is_valid"))
+    lat = typed.withColumn("latency", (F.unix_micros("appended_at") - F.unix_micros("ts")) / F.lit(1e6))
+    q = F.percentile_approx("latency", [0.5, 0.95], LATENCY_ACCURACY)
+    return (lat.groupBy("symbol")
+            .agg(F.count(F.lit(1)).alias("n_ticks"), F.avg("latency").alias("mean_seconds"), q.alias("_q"),
+                 F.max("latency").alias("max_seconds"))
+            .select("symbol", "n_ticks", "mean_seconds", F.col("_q")[0].alias("p50_seconds"),
+                    F.col("_q")[1].alias("p95_seconds"), "max_seconds"))

@@ -1,0 +1,26 @@
+-- Per symbol: delay from event time to broker append time of valid ticks (count, mean, max).
+WITH m AS (
+  SELECT "partition", "offset" AS seq, "timestamp" AS appended_at, decode("value") AS v FROM tick_messages
+), j AS (
+  SELECT "partition", seq, appended_at, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS v FROM m
+), d AS (
+  SELECT "partition", seq, appended_at, json_extract_string(v, '$.symbol') AS symbol,
+         CASE WHEN json_type(v, '$.timestamp') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+              THEN CAST(json_extract(v, '$.timestamp') AS DOUBLE) END AS t,
+         TRY_CAST(json_extract_string(v, '$.price') AS DOUBLE) AS price,
+         TRY_CAST(json_extract_string(v, '$.open') AS DOUBLE) AS open,
+         TRY_CAST(json_extract_string(v, '$.high') AS DOUBLE) AS high,
+         TRY_CAST(json_extract_string(v, '$.low') AS DOUBLE) AS low,
+         TRY_CAST(json_extract_string(v, '$.close') AS DOUBLE) AS close,
+         TRY_CAST(json_extract_string(v, '$.volume') AS DOUBLE) AS volume
+  FROM j
+), c AS (
+  SELECT *, CASE WHEN isfinite(t) THEN make_timestamp(CAST(round(t * 1e6) AS BIGINT)) END AS ts FROM d
+), l AS (
+  SELECT symbol, (epoch_us(appended_at) - epoch_us(ts)) / 1e6 AS latency
+  FROM c WHERE symbol IS NOT NULL AND ts IS NOT NULL AND coalesce(isfinite(close), false)
+)
+SELECT symbol, count(*) AS n_ticks, avg(latency) AS mean_seconds,
+       quantile_disc(latency, 0.5) AS p50_seconds, quantile_disc(latency, 0.95) AS p95_seconds,
+       max(latency) AS max_seconds
+FROM l GROUP BY symbol

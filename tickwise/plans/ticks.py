@@ -162,3 +162,30 @@ def latest_indicator_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return (I.indicators(_history(spark, root)).groupBy("symbol")
             .agg(latest.alias("_last"), F.count(F.lit(1)).alias("n_ticks"))
             .select("symbol", *[F.col(f"_last.{c}").alias(c) for c in cols], "n_ticks"))
+
+
+def daily_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and UTC day: realized volatility, the sample standard
+    deviation of log returns between consecutive valid ticks (a return
+    belongs to the day of its later tick, and returns cross midnight), with
+    the number of returns and the day's net log return."""
+    r = I.log_returns(_history(spark, root)).filter(F.col("log_return").isNotNull())
+    return (r.withColumn("day", utc_day("ts")).groupBy("symbol", "day")
+            .agg(F.count(F.lit(1)).alias("n_returns"),
+                 F.stddev_samp("log_return").alias("volatility"),
+                 F.sum("log_return").alias("net_log_return")))
+
+
+# Silence on a symbol longer than this is reported as a feed gap.
+DEFAULT_GAP_SECONDS = 3600.0
+
+
+def tick_gap_report(spark: SparkSession, root: str, min_gap_seconds: float = DEFAULT_GAP_SECONDS) -> DataFrame:
+    """Stale-feed report: consecutive valid ticks of a symbol (event order)
+    more than `min_gap_seconds` apart, with the gap's start, end and length."""
+    prev = I.with_previous(_history(spark, root), ("ts",))
+    gap = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / F.lit(1e6)
+    return (prev.withColumn("gap_seconds", gap)
+            .filter(F.col("gap_seconds") > F.lit(float(min_gap_seconds)))
+            .select("symbol", "seq", F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"),
+                    "gap_seconds"))
