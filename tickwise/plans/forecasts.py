@@ -22,7 +22,8 @@ FORECAST_RECORD_COLUMNS = ("symbol", "price", "volume", "open", "high", "low", "
                            "predicted_price", "seq", "ts")
 
 
-def _ticks(spark: SparkSession, root: str) -> DataFrame:
+def distinct_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stored ticks, one row per seq."""
     return distinct_ticks(tables.tick_history(spark, root))
 
 
@@ -31,7 +32,7 @@ def _models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def supported_symbols_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return FC.supported_symbols(_ticks(spark, root), _models(spark, root))
+    return FC.supported_symbols(distinct_history(spark, root), _models(spark, root))
 
 
 def supported_symbols(spark: SparkSession, root: str, dropped_path: str | None = None) -> DataFrame:
@@ -51,37 +52,38 @@ def unsupported_symbol_report(spark: SparkSession, root: str) -> DataFrame:
 
 def model_route(spark: SparkSession, root: str) -> DataFrame:
     """Each tick with its symbol's model."""
-    return (FC.model_route(_ticks(spark, root), _models(spark, root))
+    return (FC.model_route(distinct_history(spark, root), _models(spark, root))
             .select("symbol", "seq", "model_id", "weights", "bias"))
 
 
 def feature_sequence(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Each tick's model input: the last k of [open, high, low, close, price]."""
-    return _ticks(spark, root).select("symbol", "seq", sequence_of(k).alias("features"))
+    return distinct_history(spark, root).select("symbol", "seq", sequence_of(k).alias("features"))
 
 
 def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
     """Each tick's [low, close, price] scaled by its own minimum and range."""
-    return FC.with_scaling(_ticks(spark, root)).select("symbol", "seq", "seq_min", "seq_range", "scaled")
+    return FC.with_scaling(distinct_history(spark, root)).select("symbol", "seq", "seq_min", "seq_range", "scaled")
 
 
-def _forecast(spark: SparkSession, root: str) -> DataFrame:
-    return FC.forecast(_ticks(spark, root), _models(spark, root))
+def scored_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct tick with a model, routed, scaled, scored and unscaled."""
+    return FC.forecast(distinct_history(spark, root), _models(spark, root))
 
 
 def model_score(spark: SparkSession, root: str) -> DataFrame:
     """Model output per routed tick."""
-    return _forecast(spark, root).select("symbol", "seq", "model_id", "model_output")
+    return scored_ticks(spark, root).select("symbol", "seq", "model_id", "model_output")
 
 
 def minmax_inverse(spark: SparkSession, root: str) -> DataFrame:
     """Model output mapped back to a price."""
-    return _forecast(spark, root).select("symbol", "seq", "model_output", "predicted_price")
+    return scored_ticks(spark, root).select("symbol", "seq", "model_output", "predicted_price")
 
 
 def forecast(spark: SparkSession, root: str) -> DataFrame:
     """Predicted price of every tick whose symbol has a model."""
-    return _forecast(spark, root).select("symbol", "seq", "ts", "price", "predicted_price", "model_id")
+    return scored_ticks(spark, root).select("symbol", "seq", "ts", "price", "predicted_price", "model_id")
 
 
 def forecast_records(scored: DataFrame) -> DataFrame:
@@ -90,11 +92,11 @@ def forecast_records(scored: DataFrame) -> DataFrame:
 
 def forecast_record(spark: SparkSession, root: str) -> DataFrame:
     """The nine published forecast fields per scored tick, plus seq and ts."""
-    return forecast_records(_forecast(spark, root))
+    return forecast_records(scored_ticks(spark, root))
 
 
 def _errors(spark: SparkSession, root: str) -> DataFrame:
-    return _forecast(spark, root).withColumn("error_pct", error_pct("price", "predicted_price"))
+    return scored_ticks(spark, root).withColumn("error_pct", error_pct("price", "predicted_price"))
 
 
 def prediction_error(spark: SparkSession, root: str) -> DataFrame:
@@ -129,7 +131,7 @@ def forecast_error_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def price_envelope(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol, the joint range of actual and predicted prices, padded by 10."""
-    return D.price_envelope(_forecast(spark, root))
+    return D.price_envelope(scored_ticks(spark, root))
 
 
 def dashboard_frame(spark: SparkSession, root: str) -> DataFrame:
