@@ -10,6 +10,7 @@ from tickwise.functions.core import utc_readable_from_epoch
 from tickwise.operators import ingest as G
 from tickwise.session import fresh_dir
 from tickwise.sources import tables
+from tickwise.sources.topic import publish_to_files, publish_to_kafka
 
 RESPONSE_COLUMNS = ("response_id", "poll_id", "symbol", "status", "body", "fetched_at")
 WIRE_COLUMNS = ("response_id",) + schemas.WIRE_FIELDS
@@ -44,9 +45,17 @@ def tick_encode(spark: SparkSession, root: str) -> DataFrame:
     return w.select("response_id", G.tick_encode(w).alias("value"))
 
 
-def kafka_publish(spark: SparkSession, root: str, topic: str = G.DEFAULT_TOPIC) -> DataFrame:
-    """Topic messages for accepted quotes: symbol key, JSON value, topic."""
-    return G.topic_messages(_wire(spark, root), topic).select("response_id", "key", "value", "topic")
+def kafka_publish(spark: SparkSession, root: str, topic: str = G.DEFAULT_TOPIC, out: str | None = None,
+                  kafka_servers: str | None = None) -> DataFrame:
+    """Topic messages for accepted quotes (symbol key, JSON value, topic),
+    produced to Kafka when servers are given and written as topic files
+    under `out` (default: a new work folder), each symbol in fetch order."""
+    messages = G.topic_messages(_wire(spark, root), topic)
+    if kafka_servers:
+        publish_to_kafka(messages, kafka_servers)
+    target = out or fresh_dir(spark, "topic")
+    publish_to_files(messages, target)
+    return spark.read.parquet(target).select("response_id", "key", "value", "topic")
 
 
 def response_reject_report(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tickwise.plans import forecasts, ticks
 from tickwise.plans.records import DEFAULT_SYMBOL
 from tickwise.session import fresh_dir
 from tickwise.sources import tables
+from tickwise.sources.topic import publish_to_files, publish_to_kafka
 from tickwise.streaming.jobs import landed_ticks
 
 LANDED_COLUMNS = ("partition", "seq", "symbol", "ts", "price", "open", "high", "low", "close", "volume",
@@ -65,26 +66,6 @@ def tick_landing_job(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/ticks").select(*LANDED_COLUMNS)
 
 
-def publish_to_files(messages: DataFrame, path: str) -> None:
-    """Write topic messages as files ordered by (key, fetch time): range
-    partitioning gives each file a contiguous, sorted slice of that order, so
-    reading the files in name order replays every symbol in fetch order, and
-    a busy symbol is spread over several files instead of one task."""
-    (messages.repartitionByRange("key", "fetched_at", "response_id")
-     .sortWithinPartitions("key", "fetched_at", "response_id")
-     .select("key", "value", "topic", "response_id", "symbol", "fetched_at")
-     .write.mode("overwrite").parquet(path))
-
-
-def publish_to_kafka(messages: DataFrame, servers: str) -> None:
-    """Produce topic messages with Spark's Kafka sink (needs its connector),
-    each symbol's messages in fetch order.  Order per key needs one writer per
-    key, as the key's topic partition is itself one ordered log."""
-    (messages.repartition("key").sortWithinPartitions("key", "fetched_at", "response_id")
-     .select("key", "value", "topic")
-     .write.format("kafka").option("kafka.bootstrap.servers", servers).save())
-
-
 def quote_publish_job(spark: SparkSession, root: str, out: str | None = None,
                       kafka_servers: str | None = None) -> DataFrame:
     """Producer job: accepted responses become JSON wire ticks keyed by
