@@ -4,12 +4,14 @@ Every indicator looks at a series (by default one symbol) in (ts, seq) order.
 A plain ``Window.partitionBy("symbol")`` would send a whole symbol to one task,
 and one symbol may hold a large share of all ticks.  Instead:
 
-1. **Numbering.**  Rows are cut into coarse time buckets per series.  A window
-   over (series, bucket) ranks rows inside a bucket and drops exact copies of
-   a ``seq``; a small table of per-bucket row counts gives each bucket's
-   starting offset through a running sum.  ``pos`` = offset + rank.  The count
-   table has at most (time span / bucket width) rows per series, however dense
-   the data, and it shares its shuffle with the ranked rows.
+1. **Numbering.**  Rows are cut into time buckets per series, with a width
+   chosen so that the densest series holds about ``DEFAULT_BUCKET_ROWS`` rows
+   per bucket.  A window over (series, bucket) ranks rows inside a bucket and
+   drops exact copies of a ``seq``; a small table of per-bucket row counts
+   gives each bucket's starting offset through a running sum, and
+   ``pos`` = offset + rank.  The count table has one row per non-empty
+   bucket, far fewer than the ticks; adaptive execution broadcasts it back
+   when it is small and shuffles it otherwise.
 2. **Blocks.**  Rows are grouped into blocks of ``block_rows`` consecutive
    positions.  Each block also receives copies of the ``halo`` rows just
    before it, so trailing frames and recursions can be evaluated block by
@@ -74,7 +76,7 @@ def number_series(df: DataFrame, by: Sequence[str] = DEFAULT_BY,
     """Add ``pos``, the 1-based position of each row in its series in `order`.
 
     Rows repeating a `key` (exact copies) are kept once.  `bucket` must be a
-    coarse, non-decreasing function of the order (default: one-minute buckets
+    coarse, non-decreasing function of the order (default: ``density_bucket``
     of the first order column, a timestamp).  The last order column must make
     the order total within a series.
     """
