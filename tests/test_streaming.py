@@ -121,6 +121,8 @@ def test_upsert_replay_replaces_rows(spark, scratch):
     write(batch.withColumn("close", batch.close + 1), 1)
     rows = J.read_upserted(spark, f"{scratch}/t").collect()
     assert len(rows) == 1 and rows[0].close == 2.0
+    J.compact_upserted(spark, f"{scratch}/t", f"{scratch}/c")
+    assert [r.close for r in J.read_upserted(spark, f"{scratch}/c").collect()] == [2.0]
 
 
 def test_stream_landing_equals_batch_landing(spark, topic_parts, scratch):

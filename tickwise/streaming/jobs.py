@@ -205,6 +205,14 @@ def read_upserted(spark: SparkSession, table: str) -> DataFrame:
                 .select(*UPSERT_COLUMNS))
 
 
+def compact_upserted(spark: SparkSession, table: str, out: str) -> None:
+    """Rewrite the current rows of an upserted table as one batch folder
+    under `out` (a new table), dropping superseded versions."""
+    (read_upserted(spark, table).withColumn(BATCH_ID, F.lit(0).cast("long"))
+     .withColumn("day", utc_day("ts")).hint("rebalance", "day")
+     .write.mode("overwrite").partitionBy(BATCH_ID, "day").parquet(out))
+
+
 def results_upsert(messages: DataFrame, models: DataFrame, table: str, checkpoint: str,
                    periods: Periods = Periods(), trigger: dict | None = None) -> StreamingQuery:
     """Merge indicator and forecast results per message into one table,
