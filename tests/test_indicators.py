@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -149,3 +150,29 @@ def test_block_size_does_not_change_stored_results(spark, sf001):
     assert whole.keys() == blocked.keys()
     for seq in whole:
         assert all(close_to(a, b, 1e-9) for a, b in zip(whole[seq], blocked[seq])), seq
+
+
+def test_results_ignore_order_partitions_and_arrow_batches(spark, sf001):
+    cols = ("rsi", "bb_high", "ema_short", "ema_long", "macd_signal")
+    base = by_seq(I.indicators(sf001), *cols)
+    shuffled = sf001.repartition(7).orderBy(F.rand(3))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                           "spark.sql.execution.arrow.maxRecordsPerBatch")}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        other = by_seq(I.indicators(shuffled, block_rows=50), *cols)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert base.keys() == other.keys()
+    for seq in base:
+        assert all(close_to(a, b, 1e-9) for a, b in zip(base[seq], other[seq])), seq
+
+
+def test_other_symbols_do_not_change_a_series(spark):
+    alone = by_seq(I.indicators(ticks(spark, series_rows("A", LONG_CLOSES))), *COLS)
+    rows = series_rows("A", LONG_CLOSES) + series_rows("B", list(reversed(LONG_CLOSES)), seq0=1000)
+    mixed = by_seq(I.indicators(ticks(spark, rows)).filter("symbol = 'A'"), *COLS)
+    assert alone.keys() == mixed.keys()
+    assert all(all(close_to(a, b, 1e-12) for a, b in zip(alone[k], mixed[k])) for k in alone)

@@ -44,3 +44,10 @@ def test_summary_aggregates_partially_before_shuffle(spark, sf001):
     from tickwise.operators.summary import market_summary
     p = plan(market_summary(sf001))
     assert "partial_min_by" in p or "partial_max_by" in p
+
+
+def test_model_routing_broadcasts_the_registry(spark):
+    from tests.conftest import data_dir
+    df = forecasts.model_route(spark, data_dir("sf0.001"))
+    df.collect()
+    assert "BroadcastHashJoin" in plan(df)
