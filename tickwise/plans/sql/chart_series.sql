@@ -9,7 +9,7 @@ SELECT record_id, received_at,
        CASE WHEN json_exists(j, '$.predicted_price') THEN 'forecast' ELSE 'indicator' END AS kind,
        json_extract_string(j, '$.symbol') AS symbol,
        json_extract_string(j, '$.timestamp') AS timestamp,
-       try_strptime(json_extract_string(j, '$.timestamp'), '%Y-%m-%d %H:%M:%S') AS ts,
+       try_strptime(json_extract_string(j, '$.timestamp'), '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC' AS ts,
        CASE WHEN isfinite(TRY_CAST(json_extract_string(j, '$.price') AS DOUBLE))
             THEN TRY_CAST(json_extract_string(j, '$.price') AS DOUBLE) END AS price,
        CASE WHEN isfinite(TRY_CAST(json_extract_string(j, '$.open') AS DOUBLE))

@@ -3,7 +3,9 @@ row shape when no broker is at hand."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def publish_to_kafka(messages: DataFrame, servers: str) -> None:
@@ -24,3 +26,24 @@ def publish_to_files(messages: DataFrame, path: str) -> None:
      .sortWithinPartitions("key", "fetched_at", "response_id")
      .select("key", "value", "topic", "response_id", "symbol", "fetched_at")
      .write.mode("overwrite").parquet(path))
+
+
+def offsets_json(topic: str, offsets: dict[int, int] | None, default: str) -> str:
+    """Kafka source offsets option: per-partition offsets, or -2/-1 (earliest/latest)."""
+    if not offsets:
+        return default
+    return json.dumps({topic: {str(p): int(o) for p, o in sorted(offsets.items())}})
+
+
+def read_topic(spark: SparkSession, servers: str, topic: str, starting: dict[int, int] | None = None,
+               ending: dict[int, int] | None = None) -> DataFrame:
+    """Replay a Kafka topic as a batch between per-partition offsets (needs
+    Spark's Kafka connector).  Kafka's ending offsets are exclusive, so the
+    given inclusive ends are passed on plus one."""
+    ends = {p: o + 1 for p, o in ending.items()} if ending else None
+    return (spark.read.format("kafka")
+            .option("kafka.bootstrap.servers", servers)
+            .option("subscribe", topic)
+            .option("startingOffsets", offsets_json(topic, starting, "earliest"))
+            .option("endingOffsets", offsets_json(topic, ends, "latest"))
+            .load())
