@@ -176,3 +176,15 @@ def test_other_symbols_do_not_change_a_series(spark):
     mixed = by_seq(I.indicators(ticks(spark, rows)).filter("symbol = 'A'"), *COLS)
     assert alone.keys() == mixed.keys()
     assert all(all(close_to(a, b, 1e-12) for a, b in zip(alone[k], mixed[k])) for k in alone)
+
+
+def test_single_series_over_all_symbols(spark):
+    # Two symbols interleaved in time, read as one series when `by` is empty.
+    a = series_rows("A", [10, 12, 11, 14, 13, 15], step_seconds=2)
+    b = [("B", 100 + r[1], r[2].replace(microsecond=500), r[3] + 1, 1.0, 1.0, 1.0, r[7] + 1, 1.0) for r in a]
+    rows = a + b
+    merged = sorted(rows, key=lambda r: (r[2], r[1]))
+    out = by_seq(I.indicators(ticks(spark, rows), rsi_n=3, bands_n=4, short=3, long=5, signal=2, by=(),
+                              block_rows=3), *COLS)
+    for r, exp in zip(merged, brute_force([r[7] for r in merged], 3, 4, 3, 5, 2)):
+        assert all(close_to(g, e, 1e-9) for g, e in zip(out[r[1]], exp)), r[1]
