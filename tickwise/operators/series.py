@@ -6,8 +6,9 @@ and one symbol may hold a large share of all ticks.  Instead:
 
 1. **Numbering.**  Rows are cut into time buckets per series, with a width
    chosen so that the densest series holds about ``DEFAULT_BUCKET_ROWS`` rows
-   per bucket.  A window over (series, bucket) ranks rows inside a bucket and
-   drops exact copies of a ``seq``; a small table of per-bucket row counts
+   per bucket.  Exact copies of a ``seq`` are dropped first, by an
+   aggregation that combines copies before its shuffle.  A window over
+   (series, bucket) ranks rows inside a bucket; a small table of per-bucket row counts
    gives each bucket's starting offset through a running sum, and
    ``pos`` = offset + rank.  The count table has one row per non-empty
    bucket, far fewer than the ticks; adaptive execution broadcasts it back
@@ -35,7 +36,7 @@ DEFAULT_BUCKET_ROWS = 50_000
 DEFAULT_BLOCK_ROWS = 200_000
 
 POS = "pos"
-_BUCKET, _RANK, _COPY, _BEFORE, _COUNT = "_bucket", "_rank", "_copy", "_before", "_count"
+_BUCKET, _RANK, _BEFORE, _COUNT = "_bucket", "_rank", "_before", "_count"
 BLOCK, OWN = "_blk", "_own"
 
 
@@ -75,24 +76,24 @@ def number_series(df: DataFrame, by: Sequence[str] = DEFAULT_BY,
                   key: str = "seq") -> DataFrame:
     """Add ``pos``, the 1-based position of each row in its series in `order`.
 
-    Rows repeating a `key` (exact copies) are kept once.  `bucket` must be a
-    coarse, non-decreasing function of the order (default: ``density_bucket``
-    of the first order column, a timestamp).  The last order column must make
-    the order total within a series.
+    Rows repeating a `key` are exact copies and are kept once.  Copies are
+    removed by an aggregation whose partial step runs before the shuffle, so
+    even a huge group of copies shrinks to one row per task before it moves.
+    `bucket` must be a coarse, non-decreasing function of the order (default:
+    ``density_bucket`` of the first order column, a timestamp).  The last
+    order column must make the order total within a series.
     """
     by, order = list(by), list(order)
+    uniq = df.dropDuplicates([key])
     if bucket is None:
+        # Only a density estimate: copies may count, so no de-duplication here.
         bucket = density_bucket(df, by, order[0])
-    in_bucket = Window.partitionBy(*by, _BUCKET).orderBy(*order)
-    ranked = (df.withColumn(_BUCKET, bucket)
-                .withColumn(_COPY, F.lag(key).over(in_bucket).eqNullSafe(F.col(key)))
-                .withColumn(_RANK, F.dense_rank().over(in_bucket))
-                .filter(~F.col(_COPY))
-                .drop(_COPY))
+    bucketed = uniq.withColumn(_BUCKET, bucket)
+    ranked = bucketed.withColumn(_RANK, F.row_number().over(Window.partitionBy(*by, _BUCKET).orderBy(*order)))
     earlier = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranked.groupBy(*by, _BUCKET).agg(F.max(_RANK).alias(_COUNT))
-                     .withColumn(_BEFORE, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)))
-                     .drop(_COUNT))
+    offsets = (bucketed.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias(_COUNT))
+                       .withColumn(_BEFORE, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)))
+                       .drop(_COUNT))
     return (ranked.join(offsets, on=[*by, _BUCKET], how="inner")
                   .withColumn(POS, (F.col(_BEFORE) + F.col(_RANK)).cast("long"))
                   .drop(_BUCKET, _RANK, _BEFORE))

@@ -15,7 +15,9 @@ DEFAULT_SEQ_BUCKET = 100_000
 
 def distinct_ticks(ticks: DataFrame, key: str = "seq") -> DataFrame:
     """One row per `key`.  Rows sharing a key are exact copies, so which copy
-    survives does not matter; rows that differ in key are all kept."""
+    survives does not matter; rows that differ in key are all kept.  Spark
+    plans this as an aggregation whose partial step combines copies before
+    the shuffle, so a large group of copies never reaches one task whole."""
     return ticks.dropDuplicates([key])
 
 
@@ -47,20 +49,17 @@ def late_ticks(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY, arrival: str
     present = F.col("ts").isNotNull()
     for c in by:
         present = present & F.col(c).isNotNull()
-    rows = ticks.filter(present).withColumn("_abkt", S.value_bucket(arrival, seq_bucket))
-    in_bucket = Window.partitionBy(*by, "_abkt").orderBy(arrival)
-    inside = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    # Copies are combined by a partial aggregation before any shuffle.
+    rows = distinct_ticks(ticks.filter(present), arrival).withColumn("_abkt", S.value_bucket(arrival, seq_bucket))
+    inside = Window.partitionBy(*by, "_abkt").orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(*by).orderBy("_abkt").rowsBetween(Window.unboundedPreceding, -1)
     bucket_max = (rows.groupBy(*by, "_abkt").agg(F.max("ts").alias("_bmax"))
                       .withColumn("_before_max", F.max("_bmax").over(earlier))
                       .drop("_bmax"))
-    # Copies of an arrival key are adjacent in arrival order; keep the first.
     prior = (rows.withColumn("_in_max", F.max("ts").over(inside))
-                 .withColumn("_copy", F.lag(arrival).over(in_bucket).eqNullSafe(F.col(arrival)))
-                 .filter(~F.col("_copy"))
                  .join(bucket_max, on=[*by, "_abkt"], how="inner")
                  .withColumn("prior_max_ts", F.greatest("_in_max", "_before_max")))
     return (prior.filter(F.col("ts") < F.col("prior_max_ts"))
                  .withColumn("lateness_seconds",
                              (F.unix_micros("prior_max_ts") - F.unix_micros("ts")) / F.lit(1e6))
-                 .drop("_abkt", "_in_max", "_before_max", "_copy"))
+                 .drop("_abkt", "_in_max", "_before_max"))
