@@ -8,8 +8,6 @@ from collections.abc import Sequence
 
 import duckdb
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 TABLES = ("tick_history", "tick_messages", "quote_responses", "models", "published_records", "symbols")
 REL_TOL = 1e-6
