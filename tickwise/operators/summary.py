@@ -89,3 +89,21 @@ def latest_volume(ticks: DataFrame, price: str = "price") -> DataFrame:
     order = event_order()
     return (rows.groupBy("symbol")
             .agg(F.max_by("volume", order).alias("volume"), F.max_by("ts", order).alias("as_of")))
+
+
+def ohlc_bars(ticks: DataFrame, interval_seconds: int = 60, price: str = "price") -> DataFrame:
+    """Candlesticks per symbol and fixed UTC interval: open and close are the
+    first and last price by (ts, seq), high and low the extremes, volume the
+    interval's latest finite snapshot volume, n_ticks its distinct ticks."""
+    if interval_seconds < 1:
+        raise ValueError("interval_seconds must be at least 1")
+    width = interval_seconds * 1_000_000
+    start = F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(width)) * F.lit(width))
+    order = event_order()
+    vol_ok = is_finite("volume")
+    return (priced_ticks(ticks, price).withColumn("bar_start", start)
+            .groupBy("symbol", "bar_start")
+            .agg(F.min_by(price, order).alias("open"), F.max(price).alias("high"),
+                 F.min(price).alias("low"), F.max_by(price, order).alias("close"),
+                 F.max_by("volume", F.when(vol_ok, order)).alias("volume"),
+                 F.count_distinct("seq").alias("n_ticks")))

@@ -185,3 +185,9 @@ def daily_market_summary(spark: SparkSession, root: str) -> DataFrame:
     """Summary cards per symbol and UTC day."""
     return (SU.daily_market_summary(tables.tick_history(spark, root))
             .select("symbol", "day", *SUMMARY_COLUMNS[1:]))
+
+
+def ohlc_bars(spark: SparkSession, root: str, interval_seconds: int = 60) -> DataFrame:
+    """One-minute candlesticks per symbol from stored ticks."""
+    return SU.ohlc_bars(tables.tick_history(spark, root), interval_seconds).select(
+        "symbol", "bar_start", "open", "high", "low", "close", "volume", "n_ticks")
