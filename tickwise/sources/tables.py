@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise import schemas
@@ -24,12 +23,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table `name` under `root`, projected to its declared schema."""
-    df = spark.read.parquet(table_path(root, name))
+    """Read table `name` under `root` with its declared schema (no schema
+    discovery pass; columns are matched by name and pruned at the scan)."""
     schema = TABLE_SCHEMAS.get(name)
     if schema is None:
-        return df
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+        return spark.read.parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
 def tick_history(spark: SparkSession, root: str) -> DataFrame:
