@@ -188,3 +188,13 @@ def test_single_series_over_all_symbols(spark):
                               block_rows=3), *COLS)
     for r, exp in zip(merged, brute_force([r[7] for r in merged], 3, 4, 3, 5, 2)):
         assert all(close_to(g, e, 1e-9) for g, e in zip(out[r[1]], exp)), r[1]
+
+
+def test_numbering_methods_agree(spark, sf001):
+    from tickwise.operators import series as S
+    valid = S.valid_ticks(sf001)
+    by_sort = {r.seq: r.pos for r in S.number_series(valid, method="sort").collect()}
+    by_buckets = {r.seq: r.pos for r in S.number_series(valid, method="buckets").collect()}
+    tiny = {r.seq: r.pos for r in S.number_series(valid, bucket=S.time_bucket("ts", 1.0),
+                                                   method="buckets").collect()}
+    assert by_sort == by_buckets == tiny

@@ -2,7 +2,7 @@
 filters reach the scan, and no row-at-a-time Python runs."""
 
 from tickwise.operators import indicators as I
-from tickwise.plans import forecasts, ticks
+from tickwise.plans import forecasts
 
 
 def plan(df):
@@ -36,7 +36,7 @@ def test_scan_prunes_columns(spark):
     from tests.conftest import data_dir
     p = plan(forecasts.price_extremes(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<symbol:string,ts:timestamp,price:double>" in p
-    p = plan(ticks.rsi(spark, data_dir("sf0.001")))
+    p = plan(forecasts.market_summary(spark, data_dir("sf0.001")))
     assert "IsNotNull(symbol)" in p and "IsNotNull(ts)" in p
 
 

@@ -98,7 +98,8 @@ def _run(ticks: DataFrame, halo: int, by: Sequence[str], block_rows: int, bucket
 def tick_positions(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY,
                    bucket: Column | None = None) -> DataFrame:
     """Valid, distinct ticks with ``pos``, their 1-based position in their series."""
-    return S.number_series(S.valid_ticks(ticks), by, S.DEFAULT_ORDER, bucket)
+    return S.number_series(S.valid_ticks(ticks), by, S.DEFAULT_ORDER, bucket,
+                           method="buckets" if bucket is not None else "sort")
 
 
 def with_previous(ticks: DataFrame, cols: Sequence[str] = ("close", "ts"), by: Sequence[str] = S.DEFAULT_BY,

@@ -4,15 +4,17 @@ Every indicator looks at a series (by default one symbol) in (ts, seq) order.
 A plain ``Window.partitionBy("symbol")`` would send a whole symbol to one task,
 and one symbol may hold a large share of all ticks.  Instead:
 
-1. **Numbering.**  Rows are cut into time buckets per series, with a width
-   chosen so that the densest series holds about ``DEFAULT_BUCKET_ROWS`` rows
-   per bucket.  Exact copies of a ``seq`` are dropped first, by an
-   aggregation that combines copies before its shuffle.  A window over
-   (series, bucket) ranks rows inside a bucket; a small table of per-bucket row counts
-   gives each bucket's starting offset through a running sum, and
-   ``pos`` = offset + rank.  The count table has one row per non-empty
-   bucket, far fewer than the ticks; adaptive execution broadcasts it back
-   when it is small and shuffles it otherwise.
+1. **Numbering.**  Exact copies of a ``seq`` are dropped first, by an
+   aggregation that combines copies before its shuffle.  By default
+   (``method="sort"``) the rows are then sorted globally by (series, ts,
+   seq): Spark range-partitions them from a sample, so any dense stretch,
+   a burst or a run of equal times, is split over many tasks.  Each row gets
+   an id from its sorted partition and index, the result is checkpointed so
+   the ids are fixed, and a small table of per-(series, partition) counts
+   gives each row's offset; ``pos`` = offset + index.  ``method="buckets"``
+   is a lazy alternative without the checkpoint: rows are ranked inside
+   time buckets sized from the densest series, and per-bucket counts give
+   the offsets; it assumes no single bucket holds an outsized burst.
 2. **Blocks.**  Rows are grouped into blocks of ``block_rows`` consecutive
    positions.  Each block also receives copies of the ``halo`` rows just
    before it, so trailing frames and recursions can be evaluated block by
@@ -27,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickwise.functions.core import is_finite
+from tickwise.session import work_dir
 
 DEFAULT_BY = ("symbol",)
 DEFAULT_ORDER = ("ts", "seq")
@@ -71,20 +74,44 @@ def value_bucket(column: str, width: int) -> Column:
     return F.floor(F.col(column) / F.lit(width))
 
 
+_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+
+
+def sorted_positions(uniq: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``pos`` from a global sort; see the module notes (``method="sort"``)."""
+    work_dir(uniq.sparkSession)  # a checkpoint folder must exist
+    ids = uniq.orderBy(*by, *order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
+    ids = (ids.withColumn("_part", F.shiftright("_rid", _ROW_BITS))
+              .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (ids.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias(_COUNT), F.min("_idx").alias("_first"))
+                 .withColumn(_BEFORE, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)))
+                 .drop(_COUNT))
+    return (ids.join(counts, on=[*by, "_part"], how="inner")
+               .withColumn(POS, (F.col(_BEFORE) + F.col("_idx") - F.col("_first") + 1).cast("long"))
+               .drop("_rid", "_part", "_idx", "_first", _BEFORE))
+
+
 def number_series(df: DataFrame, by: Sequence[str] = DEFAULT_BY,
                   order: Sequence[str] = DEFAULT_ORDER, bucket: Column | None = None,
-                  key: str = "seq") -> DataFrame:
+                  key: str = "seq", method: str = "sort") -> DataFrame:
     """Add ``pos``, the 1-based position of each row in its series in `order`.
 
     Rows repeating a `key` are exact copies and are kept once.  Copies are
     removed by an aggregation whose partial step runs before the shuffle, so
     even a huge group of copies shrinks to one row per task before it moves.
+    The last order column must make the order total within a series.
+    ``method="sort"`` (default) numbers through a checkpointed global sort;
+    ``method="buckets"`` stays lazy, ranking within time buckets, where
     `bucket` must be a coarse, non-decreasing function of the order (default:
-    ``density_bucket`` of the first order column, a timestamp).  The last
-    order column must make the order total within a series.
+    ``density_bucket`` of the first order column, a timestamp).
     """
     by, order = list(by), list(order)
     uniq = df.dropDuplicates([key])
+    if method == "sort":
+        return sorted_positions(uniq, by, order)
+    if method != "buckets":
+        raise ValueError("method must be 'sort' or 'buckets'")
     if bucket is None:
         # Only a density estimate: copies may count, so no de-duplication here.
         bucket = density_bucket(df, by, order[0])
@@ -135,6 +162,8 @@ def own_rows(blocked: DataFrame) -> DataFrame:
 
 def prepare(ticks: DataFrame, halo: int, by: Sequence[str] = DEFAULT_BY,
             order: Sequence[str] = DEFAULT_ORDER, block_rows: int = DEFAULT_BLOCK_ROWS,
-            bucket: Column | None = None) -> DataFrame:
-    """Number valid ticks and split them into halo blocks."""
-    return with_blocks(number_series(ticks, by, order, bucket), halo, block_rows, by)
+            bucket: Column | None = None, method: str | None = None) -> DataFrame:
+    """Number valid ticks and split them into halo blocks.  The numbering
+    method defaults to "sort", or "buckets" when a `bucket` is given."""
+    method = method or ("buckets" if bucket is not None else "sort")
+    return with_blocks(number_series(ticks, by, order, bucket, method=method), halo, block_rows, by)
