@@ -95,3 +95,27 @@ def test_replay_bounds_and_retries(spark):
     assert G.replay(msgs).count() == 4
     firsts = {r.offset for r in G.first_deliveries(msgs).collect()}
     assert firsts == {0, 3}
+
+
+def test_published_values_round_trip_to_wire_ticks(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_dir
+    from tickwise.plans import ingest, jobs
+    root = data_dir("sf0.01")
+    wire = {r.response_id: r for r in ingest.quote_normalize(spark, root).collect()}
+    encoded = ingest.tick_encode(spark, root)
+    published = ingest.kafka_publish(spark, root, out=f"{scratch}/topic")
+    job = jobs.quote_publish_job(spark, root, out=f"{scratch}/job")
+    for df, text in ((encoded, F.col("value")), (published, F.col("value").cast("string")),
+                     (job, F.col("value"))):
+        back = df.select("response_id", G.decode_value(text).alias("w")).collect()
+        assert {r.response_id for r in back} == set(wire)
+        for r in back:
+            w = wire[r.response_id]
+            for c in schemas.WIRE_FIELDS[:-1]:
+                a, b = getattr(r.w, c), getattr(w, c)
+                assert a == b or float(a) == float(b), (r.response_id, c, a, b)
+            assert r.w.timestamp == w.timestamp
+    keys = {r.response_id: r.key for r in published.collect()}
+    assert all(keys[i] == (None if w.symbol is None else w.symbol.encode("utf-8")) for i, w in wire.items())
