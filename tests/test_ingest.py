@@ -119,3 +119,15 @@ def test_published_values_round_trip_to_wire_ticks(spark, scratch):
             assert r.w.timestamp == w.timestamp
     keys = {r.response_id: r.key for r in published.collect()}
     assert all(keys[i] == (None if w.symbol is None else w.symbol.encode("utf-8")) for i, w in wire.items())
+
+
+def test_out_of_range_epochs_give_null_not_errors(spark):
+    from tickwise.functions.core import ts_from_epoch, utc_readable_from_epoch
+    # Made-up epoch values far outside any real clock.
+    df = spark.createDataFrame([(1e300,), (-1e300,), (9.3e12,), (1704067200.5,)], "t double")
+    got = df.select(ts_from_epoch("t").alias("ts"), utc_readable_from_epoch("t").alias("s")).collect()
+    assert [r.ts is None for r in got] == [True, True, True, False]
+    assert [r.s for r in got] == [None, None, None, "2024-01-01 00:00:00"]
+    msgs = messages(spark, [json.dumps(dict(VALID, timestamp=1e300))])
+    assert G.tick_cast(msgs).first().is_valid is False
+    assert G.quarantine(msgs).first().reason == "no_time"

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
+# Epoch seconds outside +/- this bound (about year 9900) are not a usable time;
+# it keeps every conversion inside the range of Spark's timestamps.
+MAX_EPOCH_SECONDS = 250_000_000_000.0
 
 
 def as_column(c: str | Column) -> Column:
@@ -35,12 +38,19 @@ def epoch_seconds(ts: str | Column) -> Column:
     return F.unix_micros(as_column(ts)) / F.lit(float(MICROS_PER_SECOND))
 
 
+def usable_epoch(seconds: str | Column) -> Column:
+    """True for finite epoch seconds within +/- MAX_EPOCH_SECONDS."""
+    s = as_column(seconds)
+    return is_finite(s) & (F.abs(s) < F.lit(MAX_EPOCH_SECONDS))
+
+
 def ts_from_epoch(seconds: str | Column) -> Column:
     """Epoch seconds (double) to a timestamp, rounded to the microsecond.
-    NULL, NaN and infinite input give NULL."""
+    NULL, NaN, infinite and out-of-range input give NULL (never an error)."""
     s = as_column(seconds)
-    micros = F.round(s * F.lit(float(MICROS_PER_SECOND))).cast("long")
-    return F.when(is_finite(s), F.timestamp_micros(micros))
+    ok = usable_epoch(s)
+    micros = F.round(F.when(ok, s) * F.lit(float(MICROS_PER_SECOND))).cast("long")
+    return F.when(ok, F.timestamp_micros(micros))
 
 
 def utc_day(ts: str | Column) -> Column:
@@ -72,6 +82,7 @@ def utc_readable(ts: str | Column) -> Column:
 
 def utc_readable_from_epoch(seconds: str | Column) -> Column:
     """Epoch seconds as 'yyyy-MM-dd HH:mm:ss' in UTC, the fraction cut off
-    (never rounded up).  NULL or non-finite input gives NULL."""
+    (never rounded up).  NULL, non-finite or out-of-range input gives NULL."""
     s = as_column(seconds)
-    return F.when(is_finite(s), _readable_from_whole_seconds(F.floor(s)))
+    ok = usable_epoch(s)
+    return F.when(ok, _readable_from_whole_seconds(F.floor(F.when(ok, s))))
