@@ -72,11 +72,12 @@ def score_with(loader: ModelLoader) -> Callable[[Column, Column], Column]:
         cache = score.__dict__.setdefault("_models", {})
         out = np.full(len(model_id), np.nan)
         present = scaled.notna().to_numpy()
-        for mid in pd.unique(model_id[present]):
-            rows = np.flatnonzero(present & (model_id.to_numpy() == mid))
+        ids, seqs = model_id.to_numpy(), scaled.to_numpy()
+        for mid in pd.unique(ids[present]):
+            rows = np.flatnonzero(present & (ids == mid))
             if mid not in cache:
                 cache[mid] = loader(int(mid))
-            batch = np.stack([np.asarray(scaled.iloc[i], dtype="float64") for i in rows])
+            batch = np.stack(seqs[rows]).astype("float64")
             out[rows] = np.asarray(cache[mid](batch[:, :, None]), dtype="float64").reshape(-1)
         return pd.Series(out).where(present, None)
 
