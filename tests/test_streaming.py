@@ -141,3 +141,59 @@ def test_stream_landing_equals_batch_landing(spark, topic_parts, scratch):
         tuple(r) for r in exp.select(*key).collect())
     quarantined = spark.read.parquet(f"{scratch}/quarantine")
     assert quarantined.count() == G.quarantine(tables.tick_messages(spark, data_dir("sf0.01"))).count()
+
+
+def test_short_series_replay_with_restart_and_a_late_repeat(spark, scratch):
+    import datetime as dt
+    import json as _json
+
+    import pyarrow as pa
+
+    from tests.test_indicators import SHORT_CLOSES, SHORT_EXPECTED
+    from tickwise.streaming.indicators import Periods
+
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def message(offset, i):
+        value = {"symbol": "AAA", "price": str(SHORT_CLOSES[i - 1]), "open": "1", "high": "1", "low": "1",
+                 "close": str(SHORT_CLOSES[i - 1]), "volume": str(i), "timestamp": 1704067200.0 + i}
+        return {"key": b"AAA", "value": _json.dumps(value).encode(), "topic": "t", "partition": 0,
+                "offset": offset, "timestamp": t0 + dt.timedelta(seconds=offset), "timestampType": 0}
+
+    topic_schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                              ("partition", pa.int32()), ("offset", pa.int64()),
+                              ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+    files = [[1, 2, 3], [4, 5], [6, 7, 8], [4]]  # the last file repeats tick 4 at a later offset
+    src = f"{scratch}/in"
+    os.makedirs(src)
+    offset = 0
+    paths = []
+    for n, ticks_in_file in enumerate(files):
+        rows = []
+        for i in reversed(ticks_in_file):  # rows shuffled within a file
+            rows.append(message(offset + ticks_in_file.index(i), i))
+        offset += len(ticks_in_file)
+        path = f"{scratch}/part{n}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema=topic_schema), path)
+        os.utime(path, (1_700_000_000 + n * 100, 1_700_000_000 + n * 100))
+        paths.append(path)
+    periods = Periods(rsi=2, bands=2, short=2, long=3, signal=2)
+
+    def run():
+        J.append_to(J.indicator_rows(topic_files_stream(spark, src, 1), periods), f"{scratch}/out",
+                    f"{scratch}/ckpt").awaitTermination()
+    feed(paths[:2], src)
+    run()
+    feed(paths[2:], src)
+    run()
+    rows = sorted(spark.read.parquet(f"{scratch}/out").collect(), key=lambda r: r.seq)
+    assert len(rows) == 9
+    cols = ("rsi", "bb_mid", "bb_high", "bb_low", "ema_short", "ema_long", "macd", "macd_signal", "macd_hist")
+    assert all(r.late is False for r in rows[:8])
+    by_time = {r.ts: r for r in rows[:8]}
+    for i, exp in SHORT_EXPECTED.items():
+        r = by_time[dt.datetime(2024, 1, 1, 0, 0, i)]
+        for c, e in zip(cols, exp):
+            assert close_to(r[c], e), (i, c, r[c], e)
+    extra = rows[8]
+    assert extra.late is True and all(extra[c] is None for c in cols)
