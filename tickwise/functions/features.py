@@ -16,12 +16,16 @@ from tickwise.functions.core import as_column, is_finite
 SEQUENCE_FIELDS = ("open", "high", "low", "close", "price")
 
 
+def _check_k(k: int) -> int:
+    if not isinstance(k, int) or isinstance(k, bool) or not 1 <= k <= len(SEQUENCE_FIELDS):
+        raise ValueError(f"k must be an integer from 1 to {len(SEQUENCE_FIELDS)}, got {k!r}")
+    return k
+
+
 def feature_sequence(k: int = 3) -> Column:
     """The last k of [open, high, low, close, price]; k = 3 gives [low, close, price].
     NULL and non-finite values stay in place."""
-    if not isinstance(k, int) or not 1 <= k <= len(SEQUENCE_FIELDS):
-        raise ValueError(f"k must be an integer from 1 to {len(SEQUENCE_FIELDS)}, got {k!r}")
-    return F.array(*[F.col(name).cast("double") for name in SEQUENCE_FIELDS[-k:]])
+    return F.array(*[F.col(name).cast("double") for name in SEQUENCE_FIELDS[-_check_k(k):]])
 
 
 def _all_finite(seq: Column) -> Column:
@@ -59,6 +63,31 @@ def minmax_inverse(output: str | Column, seq_min: str | Column, seq_range: str |
     return as_column(seq_min) + as_column(seq_range) * as_column(output)
 
 
+def field_scaling(k: int = 3) -> tuple[list[Column], Column, Column]:
+    """Column-wise form of the scaling for the last k tick fields:
+    (scaled element columns, minimum, range), all plain arithmetic that stays
+    in generated code.  Everything is NULL unless all k fields are finite."""
+    fields = [F.col(name).cast("double") for name in SEQUENCE_FIELDS[-_check_k(k):]]
+    ok = is_finite(fields[0])
+    for f in fields[1:]:
+        ok = ok & is_finite(f)
+    lo = F.least(*fields) if len(fields) > 1 else fields[0]
+    hi = F.greatest(*fields) if len(fields) > 1 else fields[0]
+    mn = F.when(ok, lo)
+    rng = F.when(ok, F.when(hi - lo == 0, F.lit(1.0)).otherwise(hi - lo))
+    return [(f - mn) / rng for f in fields], mn, rng
+
+
+def linear_output_of(scaled: list[Column], weights: str | Column, bias: str | Column) -> Column:
+    """bias + sum(weights[j] * scaled[j]) over element columns; NULL when the
+    weights do not have one entry per element or any element is NULL."""
+    w, b = as_column(weights), as_column(bias)
+    total = b
+    for j, x in enumerate(scaled, 1):
+        total = total + F.try_element_at(w, F.lit(j)) * x
+    return F.when(F.size(w) == F.lit(len(scaled)), total)
+
+
 def prediction_error(price: str | Column, predicted: str | Column) -> Column:
     """100 * |price - predicted| / price against the same tick's price; NULL
     when price is 0 or NULL or the prediction is NULL; never infinite."""

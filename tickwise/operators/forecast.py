@@ -44,16 +44,20 @@ def model_route(ticks: DataFrame, models: DataFrame) -> DataFrame:
 
 def with_scaling(df: DataFrame, k: int = 3) -> DataFrame:
     """Add ``features`` (the last k of [open, high, low, close, price]),
-    ``seq_min``, ``seq_range`` and ``scaled``."""
-    df = df.withColumn("features", X.feature_sequence(k))
-    mn, rng = X.minmax_range(F.col("features"))
-    df = df.withColumn("seq_min", mn).withColumn("seq_range", rng)
-    return df.withColumn("scaled", X.minmax_scaled(F.col("features"), F.col("seq_min"),
-                                                   F.col("seq_range")))
+    ``seq_min``, ``seq_range``, ``scaled`` and the element columns
+    ``_scaled_1`` .. ``_scaled_k`` that scoring reads."""
+    elems, mn, rng = X.field_scaling(k)
+    df = (df.withColumn("features", X.feature_sequence(k))
+            .withColumn("seq_min", mn).withColumn("seq_range", rng))
+    for j, e in enumerate(elems, 1):
+        df = df.withColumn(f"_scaled_{j}", e)
+    parts = [F.col(f"_scaled_{j}") for j in range(1, len(elems) + 1)]
+    return df.withColumn("scaled", F.when(F.col("seq_min").isNotNull(), F.array(*parts)))
 
 
-def linear_output() -> Column:
-    return X.linear_model_output("weights", "bias", "scaled")
+def linear_output(k: int = 3) -> Column:
+    """The registry's linear model on the scaled element columns."""
+    return X.linear_output_of([F.col(f"_scaled_{j}") for j in range(1, k + 1)], "weights", "bias")
 
 
 ModelLoader = Callable[[int], Callable[[np.ndarray], np.ndarray]]
@@ -102,7 +106,7 @@ def forecast(ticks: DataFrame, models: DataFrame, k: int = 3,
     scaled, model_output and predicted_price to every tick with a model.
     Each row depends only on itself and its model."""
     scored = with_scaling(model_route(ticks, models), k)
-    out = scorer(F.col("model_id"), F.col("scaled")) if scorer else linear_output()
+    out = scorer(F.col("model_id"), F.col("scaled")) if scorer else linear_output(k)
     scored = scored.withColumn("model_output", F.when(F.col("scaled").isNotNull(), out))
-    return scored.withColumn("predicted_price",
-                             X.minmax_inverse("model_output", "seq_min", "seq_range"))
+    return (scored.withColumn("predicted_price", X.minmax_inverse("model_output", "seq_min", "seq_range"))
+                  .drop(*[f"_scaled_{j}" for j in range(1, k + 1)]))
