@@ -197,3 +197,22 @@ def test_short_series_replay_with_restart_and_a_late_repeat(spark, scratch):
             assert close_to(r[c], e), (i, c, r[c], e)
     extra = rows[8]
     assert extra.late is True and all(extra[c] is None for c in cols)
+
+
+def test_blocked_stream_equals_state_stream(spark, topic_parts, scratch):
+    from tickwise.streaming import blocked as B
+    src = f"{scratch}/in"
+    feed(topic_parts[:2], src)
+    B.blocked_indicator_stream(topic_files_stream(spark, src, 1), f"{scratch}/res", f"{scratch}/state",
+                               f"{scratch}/ckpt", block_rows=97).awaitTermination()
+    feed(topic_parts[2:], src)
+    B.blocked_indicator_stream(topic_files_stream(spark, src, 1), f"{scratch}/res", f"{scratch}/state",
+                               f"{scratch}/ckpt", block_rows=97).awaitTermination()
+    got = {(r.partition, r.seq): r for r in B.read_results(spark, f"{scratch}/res").collect()}
+    exp = expected_indicators(spark)
+    assert got.keys() == exp.keys()
+    for key, e in exp.items():
+        g = got[key]
+        assert g.late == e["late"], key
+        for c in COLS:
+            assert close_to(g[c], e.get(c), 1e-8), (key, c, g[c], e.get(c))

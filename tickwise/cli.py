@@ -15,6 +15,7 @@ import argparse
 from tickwise.plans import jobs as batch_jobs
 from tickwise.session import build_session
 from tickwise.sources import tables
+from tickwise.streaming import blocked
 from tickwise.streaming import jobs as stream_jobs
 from tickwise.streaming.sources import kafka_stream, topic_files_stream
 
@@ -37,6 +38,9 @@ def _messages(spark, args):
 def _start_stream(spark, args):
     trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
     msgs, out = _messages(spark, args), args.out
+    if args.job == "indicator-stream" and args.busy_symbols:
+        return [blocked.blocked_indicator_stream(msgs, f"{out}/rows", f"{out}/state", f"{out}/checkpoint",
+                                                 trigger=trigger)]
     if args.job == "indicator-stream":
         return stream_jobs.indicator_stream(msgs, f"{out}/records", f"{out}/quarantine", f"{out}/checkpoints",
                                             trigger=trigger)
@@ -63,6 +67,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--max-files-per-trigger", type=int, default=None)
     p.add_argument("--trigger", default="10 seconds")
     p.add_argument("--once", action="store_true", help="consume what is available, then stop")
+    p.add_argument("--busy-symbols", action="store_true",
+                   help="indicator-stream: spread each symbol's share of a micro-batch over tasks")
     p.add_argument("--master", default=None)
     args = p.parse_args(argv)
     spark = build_session(f"tickwise-{args.job}", master=args.master)

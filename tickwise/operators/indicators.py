@@ -87,6 +87,11 @@ def _run(ticks: DataFrame, halo: int, by: Sequence[str], block_rows: int, bucket
     """Number and block valid ticks, apply window `steps`, then the EMA scan
     (last, so that all frames share the block shuffle), keep own rows."""
     blocked = S.prepare(S.valid_ticks(ticks), halo, by, S.DEFAULT_ORDER, block_rows, bucket)
+    return _run_blocked(blocked, by, steps, ema_periods, signal, previous)
+
+
+def _run_blocked(blocked: DataFrame, by: Sequence[str], steps, ema_periods: dict[str, int] | None,
+                 signal: int | None, previous: Sequence[str]) -> DataFrame:
     w = S.block_window(by)
     for step in steps:
         blocked = step(blocked, w)
@@ -216,13 +221,31 @@ def macd_crossovers(ticks: DataFrame, short: int = MACD_SHORT, long: int = MACD_
     return m.withColumn("direction", direction).filter(F.col("direction").isNotNull())
 
 
+def indicator_halo(rsi_n: int = RSI_PERIOD, bands_n: int = BANDS_PERIOD, short: int = MACD_SHORT,
+                   long: int = MACD_LONG, signal: int = MACD_SIGNAL) -> int:
+    """Rows of history every indicator of a tick needs (EMA to double precision)."""
+    return max(rsi_n + 1, bands_n, ema_halo(max(short, long)) + signal)
+
+
+def indicators_numbered(numbered: DataFrame, rsi_n: int = RSI_PERIOD, bands_n: int = BANDS_PERIOD,
+                        bands_k: float = BANDS_WIDTH, short: int = MACD_SHORT, long: int = MACD_LONG,
+                        signal: int = MACD_SIGNAL, by: Sequence[str] = S.DEFAULT_BY,
+                        block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """``indicators`` on rows that already carry their series position ``pos``."""
+    halo = indicator_halo(rsi_n, bands_n, short, long, signal)
+    steps = [lambda d, w: add_rsi(d, w, rsi_n),
+             lambda d, w: add_bollinger(d, w, bands_n, bands_k)]
+    blocked = S.with_blocks(numbered, halo, block_rows, by)
+    return _run_blocked(blocked, by, steps, {"ema_short": short, "ema_long": long}, signal, ())
+
+
 def indicators(ticks: DataFrame, rsi_n: int = RSI_PERIOD, bands_n: int = BANDS_PERIOD,
                bands_k: float = BANDS_WIDTH, short: int = MACD_SHORT, long: int = MACD_LONG,
                signal: int = MACD_SIGNAL, by: Sequence[str] = S.DEFAULT_BY,
                block_rows: int = S.DEFAULT_BLOCK_ROWS, bucket: Column | None = None) -> DataFrame:
     """RSI, Bollinger Bands and MACD on every valid tick, in one pass: one
     numbering, one block shuffle, one EMA scan and windows sharing one spec."""
-    halo = max(rsi_n + 1, bands_n, ema_halo(max(short, long)) + signal)
+    halo = indicator_halo(rsi_n, bands_n, short, long, signal)
     steps = [lambda d, w: add_rsi(d, w, rsi_n),
              lambda d, w: add_bollinger(d, w, bands_n, bands_k)]
     return _run(ticks, halo, by, block_rows, bucket, steps,

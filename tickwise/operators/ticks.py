@@ -34,11 +34,11 @@ def tick_ordinal(ticks: DataFrame, n: int = 14, by: Sequence[str] = S.DEFAULT_BY
             .withColumn("warmup", F.col(S.POS) <= F.lit(n)))
 
 
-def late_ticks(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY, arrival: str = "seq",
-               seq_bucket: int = DEFAULT_SEQ_BUCKET) -> DataFrame:
-    """Ticks whose ts is earlier than the greatest ts of an earlier-arriving
-    tick (smaller `arrival`) of the same series, with ``prior_max_ts`` and
-    ``lateness_seconds``.
+def prior_max_ts(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY, arrival: str = "seq",
+                 seq_bucket: int = DEFAULT_SEQ_BUCKET) -> DataFrame:
+    """Distinct ticks with a time, each with ``prior_max_ts``: the greatest
+    ts among earlier-arriving ticks (smaller `arrival`) of its series, NULL
+    for the first.
 
     The running maximum is a prefix scan over arrival order.  It is split the
     same way as positions: a window inside (series, arrival bucket) gives the
@@ -56,10 +56,18 @@ def late_ticks(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY, arrival: str
     bucket_max = (rows.groupBy(*by, "_abkt").agg(F.max("ts").alias("_bmax"))
                       .withColumn("_before_max", F.max("_bmax").over(earlier))
                       .drop("_bmax"))
-    prior = (rows.withColumn("_in_max", F.max("ts").over(inside))
-                 .join(bucket_max, on=[*by, "_abkt"], how="inner")
-                 .withColumn("prior_max_ts", F.greatest("_in_max", "_before_max")))
+    return (rows.withColumn("_in_max", F.max("ts").over(inside))
+                .join(bucket_max, on=[*by, "_abkt"], how="inner")
+                .withColumn("prior_max_ts", F.greatest("_in_max", "_before_max"))
+                .drop("_abkt", "_in_max", "_before_max"))
+
+
+def late_ticks(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY, arrival: str = "seq",
+               seq_bucket: int = DEFAULT_SEQ_BUCKET) -> DataFrame:
+    """Ticks whose ts is earlier than the greatest ts of an earlier-arriving
+    tick (smaller `arrival`) of the same series, with ``prior_max_ts`` and
+    ``lateness_seconds``."""
+    prior = prior_max_ts(ticks, by, arrival, seq_bucket)
     return (prior.filter(F.col("ts") < F.col("prior_max_ts"))
                  .withColumn("lateness_seconds",
-                             (F.unix_micros("prior_max_ts") - F.unix_micros("ts")) / F.lit(1e6))
-                 .drop("_abkt", "_in_max", "_before_max"))
+                             (F.unix_micros("prior_max_ts") - F.unix_micros("ts")) / F.lit(1e6)))

@@ -1,0 +1,118 @@
+"""Stream indicators for very busy symbols, one micro-batch at a time with
+the batch block machinery.
+
+The per-symbol state operator (``streaming.indicators``) handles one
+symbol's rows of a micro-batch in one task.  When a single symbol carries a
+large share of the feed, this variant spreads it instead: each micro-batch
+is processed in ``foreachBatch`` as a batch job over its new ticks plus a
+stored *tail*, the last ``indicator_halo`` valid ticks of every symbol.  The
+tail gives every new tick the history its frames need and lets the EMA seed
+decay below double precision, so positions are numbered, blocked and
+evaluated in parallel exactly as for stored history.
+
+The tail is a table versioned by batch id (``state/batch_id=N``), and
+results go to ``results/batch_id=N``; a replayed batch reads the tail of the
+batch before it and overwrites its own folders, so restarts neither lose
+nor repeat rows.  Values equal ``streaming.indicators``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from tickwise.operators import indicators as I
+from tickwise.operators import ingest as G
+from tickwise.operators import series as S
+from tickwise.operators.ticks import prior_max_ts
+from tickwise.streaming.indicators import INDICATOR_FIELDS, KEY_FIELDS, Periods
+
+TAIL_SCHEMA = T.StructType([
+    T.StructField("symbol", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("pos", T.LongType()),
+])
+OUTPUT_COLUMNS = KEY_FIELDS + ("late",) + INDICATOR_FIELDS
+# Offsets stay below 2**40 in one topic partition; (partition, offset) packs into one arrival key.
+_OFFSET_BITS = 40
+
+
+def arrival_key() -> Column:
+    return F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("seq")
+
+
+def read_tail(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
+    if batch_id == 0:
+        return spark.createDataFrame([], TAIL_SCHEMA)
+    return spark.read.schema(TAIL_SCHEMA).parquet(f"{state}/batch_id={batch_id - 1}")
+
+
+def indicators_for_batch(spark: SparkSession, messages: DataFrame, tail: DataFrame,
+                         periods: Periods = Periods(),
+                         block_rows: int = S.DEFAULT_BLOCK_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(rows, next tail, cached intermediate) for one micro-batch of topic
+    messages; unpersist the third once both are written."""
+    halo = I.indicator_halo(periods.rsi, periods.bands, periods.short, periods.long, periods.signal)
+    ticks = G.tick_cast(messages).filter(F.col("is_valid")).withColumn("_arrival", arrival_key())
+    known = tail.groupBy("symbol").agg(F.max("pos").alias("_count"), F.max("ts").alias("_max_ts"),
+                                       F.count(F.lit(1)).alias("_tail_n"))
+    flagged = (prior_max_ts(ticks, ("symbol",), "_arrival").join(known, "symbol", "left")
+               .withColumn("late", F.coalesce(F.col("ts") < F.greatest("prior_max_ts", "_max_ts"),
+                                              F.lit(False))))
+    cols = ["symbol", "partition", "seq", "ts", "close"]
+    union = (flagged.filter(~F.col("late")).select(*cols, F.lit(False).alias("_tail"))
+             .unionByName(tail.select(*cols, F.lit(True).alias("_tail")))
+             .withColumn("_arrival", arrival_key()))
+    numbered = S.number_series(union, ("symbol",), ("ts", "seq", "partition"), key="_arrival",
+                               method="buckets")
+    base = known.select("symbol", (F.col("_count") - F.col("_tail_n")).alias("_base"))
+    numbered = (numbered.join(base, "symbol", "left")
+                        .withColumn(S.POS, F.col(S.POS) + F.coalesce(F.col("_base"), F.lit(0)))
+                        .drop("_base"))
+    # Read twice below (new rows and next tail): keep it for the batch.
+    ind = I.indicators_numbered(numbered, periods.rsi, periods.bands, periods.bands_k, periods.short,
+                                periods.long, periods.signal, block_rows=block_rows).persist()
+    fresh = (ind.filter(~F.col("_tail")).withColumn("late", F.lit(False))
+                .select(*OUTPUT_COLUMNS))
+    late = flagged.filter(F.col("late")).select(
+        *KEY_FIELDS, "late", *[F.lit(None).cast("double").alias(c) for c in INDICATOR_FIELDS])
+    newest = ind.groupBy("symbol").agg(F.max(S.POS).alias("_last"))
+    next_tail = (ind.join(newest, "symbol")
+                    .filter(F.col(S.POS) > F.col("_last") - F.lit(halo))
+                    .select(*TAIL_SCHEMA.fieldNames()))
+    return fresh.unionByName(late), next_tail, ind
+
+
+def blocked_batches(results: str, state: str, periods: Periods = Periods(),
+                    block_rows: int = S.DEFAULT_BLOCK_ROWS) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function: results and the next tail of each micro-batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows, next_tail, cached = indicators_for_batch(spark, batch, read_tail(spark, state, batch_id),
+                                                       periods, block_rows)
+        try:
+            rows.write.mode("overwrite").parquet(f"{results}/batch_id={batch_id}")
+            next_tail.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        finally:
+            cached.unpersist()
+    return write
+
+
+def blocked_indicator_stream(messages: DataFrame, results: str, state: str, checkpoint: str,
+                             periods: Periods = Periods(), trigger: dict | None = None,
+                             block_rows: int = S.DEFAULT_BLOCK_ROWS) -> StreamingQuery:
+    """Run the micro-batch indicator job; read results with ``read_results``."""
+    writer = (messages.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(blocked_batches(results, state, periods, block_rows)))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_results(spark: SparkSession, results: str) -> DataFrame:
+    return spark.read.parquet(results).select(*OUTPUT_COLUMNS)
