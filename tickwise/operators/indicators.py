@@ -178,7 +178,7 @@ def ema(ticks: DataFrame, n: int = MACD_SHORT, by: Sequence[str] = S.DEFAULT_BY,
     valid = _run(ticks, ema_halo(n), by, block_rows, bucket, [], {"ema": n})
     skipped = (ticks.filter(F.col("symbol").isNotNull() & F.col("ts").isNotNull()
                             & ~is_finite("close"))
-                    .dropDuplicates(["seq"])
+                    .distinct()
                     .withColumn(S.POS, F.lit(None).cast("long"))
                     .withColumn("ema", F.lit(None).cast("double")))
     return valid.unionByName(skipped)

@@ -160,9 +160,10 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     """Drop producer retries: a message whose partition, key and value repeat
     an earlier offset.  Grouped with map-side partial aggregation, so many
     retries of one message never meet in one task unaggregated."""
-    return (messages.groupBy("partition", "key", "value")
-            .agg(F.min("offset").alias("offset"), F.min_by("timestamp", F.col("offset")).alias("timestamp"),
-                 F.first("topic").alias("topic"), F.first("timestampType").alias("timestampType")))
+    # Topic and timestamp type are the same for copies; grouping on them keeps
+    # every aggregate buffer fixed-width, so the aggregation is hash based.
+    return (messages.groupBy("topic", "partition", "key", "value", "timestampType")
+            .agg(F.min("offset").alias("offset"), F.min_by("timestamp", F.col("offset")).alias("timestamp")))
 
 
 def replay(messages: DataFrame, starting: dict[int, int] | None = None,

@@ -97,9 +97,10 @@ def number_series(df: DataFrame, by: Sequence[str] = DEFAULT_BY,
                   key: str = "seq", method: str = "sort") -> DataFrame:
     """Add ``pos``, the 1-based position of each row in its series in `order`.
 
-    Rows repeating a `key` are exact copies and are kept once.  Copies are
-    removed by an aggregation whose partial step runs before the shuffle, so
-    even a huge group of copies shrinks to one row per task before it moves.
+    Rows repeating a `key` are exact copies (identical rows) and are kept
+    once.  Copies are removed by a hash aggregation whose partial step runs
+    before the shuffle, so even a huge group of copies shrinks to one row per
+    task before it moves.
     The last order column must make the order total within a series.
     ``method="sort"`` (default) numbers through a checkpointed global sort;
     ``method="buckets"`` stays lazy, ranking within time buckets, where
@@ -107,7 +108,8 @@ def number_series(df: DataFrame, by: Sequence[str] = DEFAULT_BY,
     ``density_bucket`` of the first order column, a timestamp).
     """
     by, order = list(by), list(order)
-    uniq = df.dropDuplicates([key])
+    # Copies are identical rows: a hash aggregation on the whole row removes them.
+    uniq = df.distinct()
     if method == "sort":
         return sorted_positions(uniq, by, order)
     if method != "buckets":

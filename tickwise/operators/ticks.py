@@ -13,12 +13,13 @@ from tickwise.operators import series as S
 DEFAULT_SEQ_BUCKET = 100_000
 
 
-def distinct_ticks(ticks: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per `key`.  Rows sharing a key are exact copies, so which copy
-    survives does not matter; rows that differ in key are all kept.  Spark
-    plans this as an aggregation whose partial step combines copies before
-    the shuffle, so a large group of copies never reaches one task whole."""
-    return ticks.dropDuplicates([key])
+def distinct_ticks(ticks: DataFrame) -> DataFrame:
+    """One row per seq.  Rows sharing a seq are exact copies, so removing
+    repeated rows keeps one of each; rows that differ in seq are all kept.
+    Spark plans this as a hash aggregation on the row whose partial step
+    combines copies before the shuffle, so a large group of copies never
+    reaches one task whole."""
+    return ticks.distinct()
 
 
 def tick_order(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY) -> DataFrame:
@@ -50,7 +51,7 @@ def prior_max_ts(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY, arrival: st
     for c in by:
         present = present & F.col(c).isNotNull()
     # Copies are combined by a partial aggregation before any shuffle.
-    rows = distinct_ticks(ticks.filter(present), arrival).withColumn("_abkt", S.value_bucket(arrival, seq_bucket))
+    rows = distinct_ticks(ticks.filter(present)).withColumn("_abkt", S.value_bucket(arrival, seq_bucket))
     inside = Window.partitionBy(*by, "_abkt").orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(*by).orderBy("_abkt").rowsBetween(Window.unboundedPreceding, -1)
     bucket_max = (rows.groupBy(*by, "_abkt").agg(F.max("ts").alias("_bmax"))

@@ -40,7 +40,7 @@ def indicator_backfill_job(spark: SparkSession, root: str, out: str | None = Non
     records = ticks.indicator_records(I.indicators(history)).withColumn("day", utc_day("ts"))
     write_by_day(records, f"{out}/records")
     usable = F.col("symbol").isNotNull() & F.col("ts").isNotNull() & is_finite("close")
-    history.filter(~usable).dropDuplicates(["seq"]).write.mode("overwrite").parquet(f"{out}/invalid")
+    history.filter(~usable).distinct().write.mode("overwrite").parquet(f"{out}/invalid")
     return spark.read.parquet(f"{out}/records").select(*ticks.INDICATOR_RECORD_COLUMNS, "day")
 
 
