@@ -24,8 +24,21 @@ def priced_ticks(ticks: DataFrame, price: str = "price") -> DataFrame:
     return ticks.filter(F.col("symbol").isNotNull() & F.col("ts").isNotNull() & is_finite(price))
 
 
+# DECIMAL(38,0) factors of the event-order key: 10**20 leaves room for the
+# tie-breaker, and 2**63 shifts any long tie-breaker to be non-negative.
+_TIME_SCALE = "100000000000000000000"
+_TIE_SHIFT = "9223372036854775808"
+_KEY_TYPE = "decimal(38,0)"
+
+
 def event_order(ts: str = "ts", tie: str = "seq") -> Column:
-    return F.struct(F.col(ts), F.col(tie))
+    """Order key for (ts, tie) as one DECIMAL(38,0): ts in microseconds times
+    10**20 plus the tie-breaker shifted to be non-negative.  It keeps the
+    (ts, tie) order exactly for every timestamp Spark holds, and being fixed
+    width it lets min_by / max_by run as hash aggregations in generated code
+    (a struct key would force a sort-based aggregation)."""
+    scale, shift = F.lit(_TIME_SCALE).cast(_KEY_TYPE), F.lit(_TIE_SHIFT).cast(_KEY_TYPE)
+    return F.unix_micros(F.col(ts)).cast(_KEY_TYPE) * scale + (F.col(tie).cast(_KEY_TYPE) + shift)
 
 
 def change_pct(first: Column, last: Column) -> Column:
