@@ -106,13 +106,16 @@ def prediction_error(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_accuracy_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     """Per symbol: forecasts counted, mean and worst error, share within 1 %."""
-    e = _errors(spark, root).filter(F.col("error_pct").isNotNull())
-    return e.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_forecasts"),
-        F.avg("error_pct").alias("mean_error_pct"),
-        F.max("error_pct").alias("max_error_pct"),
-        F.avg(F.when(F.col("error_pct") <= 1.0, F.lit(1.0)).otherwise(F.lit(0.0))).alias("within_1pct"),
+    # Aggregates skip NULL errors themselves.  A filter here would be pushed
+    # into the registry join as a condition and evaluate the forecast twice.
+    e = F.col("error_pct")
+    out = _errors(spark, root).groupBy("symbol").agg(
+        F.count(e).alias("n_forecasts"),
+        F.avg(e).alias("mean_error_pct"),
+        F.max(e).alias("max_error_pct"),
+        F.avg(F.when(e <= 1.0, F.lit(1.0)).when(e > 1.0, F.lit(0.0))).alias("within_1pct"),
     )
+    return out.filter(F.col("n_forecasts") > 0)
 
 
 # Rank accuracy of the error quantiles: 1/ACCURACY of the count, well inside 1 %.
@@ -122,9 +125,10 @@ QUANTILE_ACCURACY = 1000
 def forecast_error_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate p50, p90 and p99 of forecast error per symbol, from a
     mergeable quantile sketch (partial aggregation, no sort of a symbol)."""
-    e = _errors(spark, root).filter(F.col("error_pct").isNotNull())
     q = F.percentile_approx("error_pct", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (e.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_forecasts"), q.alias("_q"))
+    return (_errors(spark, root).groupBy("symbol")
+            .agg(F.count("error_pct").alias("n_forecasts"), q.alias("_q"))
+            .filter(F.col("n_forecasts") > 0)
             .select("symbol", "n_forecasts", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
                     F.col("_q")[2].alias("p99")))
 
