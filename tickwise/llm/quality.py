@@ -113,7 +113,10 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def apply_policy(docs: DataFrame, policy: Policy = DEFAULT_POLICY, text: str = "text") -> DataFrame:
     """The documents that pass `policy`, with their own columns only."""
-    return ledger(docs, text).where(policy.keeps(F.col("failures"))).select("doc.*")
+    # A filter would be moved below the measurements, which it would then repeat
+    # within its condition; a row for each kept document stays above them.
+    once = F.when(policy.keeps(F.col("failures")), F.array(F.lit(1))).otherwise(F.array().cast("array<int>"))
+    return ledger(docs, text).select("doc", F.explode(once)).select("doc.*")
 
 
 def ablation(rows: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
