@@ -22,8 +22,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = regex.compile(PATTERN).findall
 SPACE_RUN = regex.compile(r" \s|\s ").search
-CACHED_WORDS = 400_000
-GROUP_CHARS = 4_000_000
+CACHED_WORDS = 150_000
+GROUP_CHARS = 1_000_000
 LONG_WORD = 64
 NO_RANK = np.iinfo(np.int64).max
 
