@@ -9,7 +9,6 @@ pairs, the shingles themselves decide, and linked texts form groups."""
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,7 @@ from tickwise.llm.common import BLANKS, saved, small_side
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-BANDS, BAND_ROWS = 24, 5        # a pair at 0.8 meets in a band with probability 0.9999
+BANDS, BAND_ROWS = 32, 6        # a pair at 0.8 meets in a band with probability 0.9999
 GROUP_CHARS = 4_000_000
 FEATURES = "id long, content binary, bands array<long>"
 _BREAKS = str.maketrans(dict.fromkeys(BLANKS, " "))
@@ -158,41 +157,47 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "similarity": [_jaccard(x, y) for x, y in zip(rows["x"], rows["y"])]})
 
 
-def links(features: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between different texts of similarity MIN_SIMILARITY or more.
+def linked_groups(features: DataFrame, texts: DataFrame) -> DataFrame:
+    """Groups of different texts linked by a similarity of MIN_SIMILARITY or more:
+    id and group, for every id that has a link.
 
     Within a bucket of texts that agree in a band, all are compared with one center,
-    the text that meets most others anywhere.  Those unlike it are compared with
-    eight further centers, then with 64, and so on until none is left.  So a bucket
-    of n copies takes about n pairs, and no bucket is cut short.
+    the text that meets most others anywhere, and those unlike it with the next eight.
+    The few that then belong to no center's group are compared among themselves, with
+    64 of them as centers, then 512, until none is left.  So a bucket of n copies
+    takes about n pairs, and no bucket is cut short.
     """
     members = features.select("id", F.explode("bands").alias("bucket"))
-    found: list[DataFrame] = []
-    sets, centers = None, 1
-    while True:
-        sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-        members = saved(members.join(sizes, "bucket"))
-        if members.isEmpty():
-            break
-        weight = members.groupBy("id").agg(F.sum("n").alias("met"))
-        if sets is None:
-            sets = saved(texts.join(small_side(saved(weight.select("id"))), "id", "left_semi")
-                         .mapInPandas(_packed_shingles, "id long, set binary"))
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "id"))
-        chosen = saved(members.join(weight, "id").select("bucket", F.col("id").alias("center"), rank.alias("rank"))
-                       .where(F.col("rank") <= centers).select("bucket", "center"))
-        around = members.join(chosen, "bucket").where("id != center").select(
-            "bucket", "id", F.greatest("id", "center").alias("a"), F.least("id", "center").alias("b"))
+    members = saved(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
+    weight = saved(members.groupBy("id").agg(F.sum("n").alias("met")))
+    sets = saved(texts.join(small_side(weight.select("id")), "id", "left_semi")
+                 .mapInPandas(_packed_shingles, "id long, set binary"))
+    ranked = saved(members.join(weight, "id").select("bucket", "id", "met"))
+    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "id"))
+    open_, groups, before, width = members.select("bucket", "id"), None, 0, 1
+    while not open_.isEmpty():
+        among_open = before > 1
+        pool = ranked.join(small_side(open_), ["bucket", "id"], "left_semi") if among_open else ranked
+        skip = 0 if among_open else before
+        centers = saved(pool.select("bucket", F.col("id").alias("center"), rank.alias("rank"))
+                        .where(F.col("rank") <= skip + width).where(F.col("rank") > skip).drop("rank"))
+        around = saved(open_.join(centers, "bucket").where("id != center").select(
+            "bucket", "id", F.greatest("id", "center").alias("a"), F.least("id", "center").alias("b")))
         x, y = (sets.select(F.col("id").alias(i), F.col("set").alias(s)) for i, s in (("a", "x"), ("b", "y")))
         compared = saved(around.select("a", "b").distinct().join(x, "a").join(y, "b")
                          .mapInPandas(_compare, "a long, b long, similarity double"))
         like = F.col("similarity") >= MIN_SIMILARITY
-        found.append(compared.where(like).select("a", "b"))
-        members = (around.join(compared, ["a", "b"]).groupBy("bucket", "id").agg(F.max("similarity").alias("similarity"))
-                   .where(~like).join(chosen.withColumnRenamed("center", "id"), ["bucket", "id"], "left_anti")
-                   .select("id", "bucket"))
-        centers *= 8
-    return reduce(DataFrame.unionByName, found) if found else members.select(F.col("id").alias("a"), F.col("id").alias("b"))
+        edges = compared.where(like).select("a", "b")
+        groups = components(edges if groups is None else edges.unionByName(groups.toDF("a", "b")))
+        x, y = (small_side(groups).toDF(i, g) for i, g in (("a", "x"), ("b", "y")))
+        apart = saved(compared.where(~like).select("a", "b").join(x, "a", "left").join(y, "b", "left")
+                      .where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b", F.lit(1).alias("apart")))
+        waiting = (around.join(small_side(apart), ["a", "b"], "left").groupBy("bucket", "id")
+                   .agg(F.min(F.coalesce("apart", F.lit(0))).alias("apart")).where("apart = 1").select("bucket", "id"))
+        open_ = saved(waiting.join(centers.withColumnRenamed("center", "id"), ["bucket", "id"], "left_anti")
+                      if among_open else waiting)
+        before, width = before + width, width * 8
+    return members.select("id", F.col("id").alias("group")) if groups is None else groups
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -213,7 +218,8 @@ def components(edges: DataFrame) -> DataFrame:
             .select("e.*").where("u != v").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == state:
-            return edges.select(F.col("u").alias("id"), F.col("v").alias("group"))
+            roots = edges.select(F.col("v").alias("id"), F.col("v").alias("group")).distinct()
+            return saved(edges.select(F.col("u").alias("id"), F.col("v").alias("group")).unionByName(roots))
         state = now
 
 
@@ -228,7 +234,7 @@ def duplicate_groups(docs: DataFrame, text: str = "text", ident: str = "doc_id")
     ids = docs.select(F.col(ident).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id IS NOT NULL")
     features = saved(ids.mapInPandas(_features, FEATURES))
     texts = saved(features.groupBy("content").agg(F.min(F.struct("id", "bands")).alias("first")).select("content", "first.*"))
-    groups = components(links(texts, ids)).withColumnRenamed("id", "text_id")
+    groups = linked_groups(texts, ids).withColumnRenamed("id", "text_id")
     copies = features.select("id", "content").join(texts.select("content", F.col("id").alias("text_id")), "content")
     grouped = saved(copies.join(groups, "text_id", "left").select("id", F.coalesce("group", "text_id").alias("group"))
                     .where("id != group").distinct())
