@@ -131,3 +131,17 @@ def test_out_of_range_epochs_give_null_not_errors(spark):
     msgs = messages(spark, [json.dumps(dict(VALID, timestamp=1e300))])
     assert G.tick_cast(msgs).first().is_valid is False
     assert G.quarantine(msgs).first().reason == "no_time"
+
+
+def test_number_text_takes_no_typed_literals(spark):
+    from tickwise.functions.core import text_to_double
+    texts = ["12d", "1.5f", "0x1p3", "abc", "", "1e3", " 7 ", "Infinity", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", text_to_double("t").alias("x"))
+    assert [r.x for r in rows.orderBy("i").collect()] == [None] * 5 + [1000.0, 7.0, float("inf"), None]
+
+
+def test_times_cover_the_years_1_to_9999(spark):
+    from tickwise.functions.core import utc_readable_from_epoch
+    rows = spark.createDataFrame([(-62135596801.0,), (-62135596800.0,), (253402300799.0,), (253402300800.0,)], "s double")
+    got = {r.s: r.t for r in rows.select("s", utc_readable_from_epoch("s").alias("t")).collect()}
+    assert list(got.values()) == [None, "0001-01-01 00:00:00", "9999-12-31 23:59:59", None]

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
-# Epoch seconds outside +/- this bound (about year 9900) are not a usable time;
-# it keeps every conversion inside the range of Spark's timestamps.
-MAX_EPOCH_SECONDS = 250_000_000_000.0
+# Epoch seconds of the years 1 to 9999, the range of Spark's timestamps.
+FIRST_SECOND, END_SECOND = -62_135_596_800.0, 253_402_300_800.0
+# Forms that a cast takes for numbers although they only mark a literal's type or base.
+TYPED_LITERAL = r"(?i)[0-9.][df]\s*$|^\s*[+-]?0x"
 
 
 def as_column(c: str | Column) -> Column:
@@ -29,8 +30,10 @@ def finite_or_null(c: str | Column) -> Column:
 
 def text_to_double(c: str | Column) -> Column:
     """Number text to double; text that is not a number gives NULL, never an error.
-    'NaN' and 'Infinity' give the non-finite doubles."""
-    return as_column(c).try_cast("double")
+    'NaN' and 'Infinity' give the non-finite doubles; typed literals such as '12d',
+    '1.5f' and '0x1p3' are not numbers."""
+    c = as_column(c)
+    return F.when(~c.cast("string").rlike(TYPED_LITERAL), c.try_cast("double"))
 
 
 def epoch_seconds(ts: str | Column) -> Column:
@@ -39,9 +42,9 @@ def epoch_seconds(ts: str | Column) -> Column:
 
 
 def usable_epoch(seconds: str | Column) -> Column:
-    """True for finite epoch seconds within +/- MAX_EPOCH_SECONDS."""
+    """True for finite epoch seconds in the years 1 to 9999."""
     s = as_column(seconds)
-    return is_finite(s) & (F.abs(s) < F.lit(MAX_EPOCH_SECONDS))
+    return is_finite(s) & (s >= F.lit(FIRST_SECOND)) & (s < F.lit(END_SECOND))
 
 
 def ts_from_epoch(seconds: str | Column) -> Column:

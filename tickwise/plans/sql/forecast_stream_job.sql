@@ -15,7 +15,7 @@ WITH RECURSIVE m AS (
          TRY_CAST(json_extract_string(v, '$.volume') AS DOUBLE) AS volume
   FROM j
 ), c AS (
-  SELECT *, CASE WHEN isfinite(t) AND abs(t) < 250000000000 THEN make_timestamp(CAST(round(t * 1e6) AS BIGINT)) AT TIME ZONE 'UTC' END AS ts FROM d
+  SELECT *, CASE WHEN isfinite(t) AND t >= -62135596800 AND t < 253402300800 THEN make_timestamp(CAST(round(t * 1e6) AS BIGINT)) AT TIME ZONE 'UTC' END AS ts FROM d
 ), typed AS (
   SELECT "partition", seq, symbol, ts, price, open, high, low, close, volume,
          symbol IS NOT NULL AND ts IS NOT NULL AND coalesce(isfinite(close), false) AS is_valid

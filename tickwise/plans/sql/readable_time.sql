@@ -10,6 +10,6 @@ WITH m AS (
   FROM j
 )
 SELECT "partition", seq, t AS "timestamp",
-       CASE WHEN isfinite(t) AND abs(t) < 250000000000
+       CASE WHEN isfinite(t) AND t >= -62135596800 AND t < 253402300800
             THEN strftime(make_timestamp(CAST(floor(t) AS BIGINT) * 1000000), '%Y-%m-%d %H:%M:%S') END AS readable
 FROM d

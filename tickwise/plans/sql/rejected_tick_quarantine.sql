@@ -9,7 +9,7 @@ WITH m AS (
          WHEN json_extract_string(o, '$.symbol') IS NULL THEN 'no_symbol'
          WHEN json_type(o, '$.timestamp') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
               OR json_type(o, '$.timestamp') IS NULL
-              OR NOT (abs(CAST(json_extract(o, '$.timestamp') AS DOUBLE)) < 250000000000) THEN 'no_time'
+              OR NOT (CAST(json_extract(o, '$.timestamp') AS DOUBLE) >= -62135596800 AND CAST(json_extract(o, '$.timestamp') AS DOUBLE) < 253402300800) THEN 'no_time'
          WHEN NOT coalesce(isfinite(TRY_CAST(json_extract_string(o, '$.close') AS DOUBLE)), false) THEN 'bad_close'
     END AS reason
   FROM j

@@ -176,7 +176,7 @@ def upsert_rows(messages: DataFrame, models: DataFrame, periods: Periods = Perio
     stateful = stream_indicators(scored.filter(F.col("is_valid")), periods, carry=("predicted_price",))
     unscored = [F.lit(None).cast("double").alias(c) for c in INDICATOR_FIELDS]
     others = (scored.filter(~F.col("is_valid") & F.col("model_id").isNotNull())
-                    .select(*[c for c in ("partition", "seq", "symbol", "ts", "close")],
+                    .select("partition", "seq", "symbol", "ts", F.lit(None).cast("double").alias("close"),
                             "predicted_price", F.lit(None).cast("boolean").alias("late"), *unscored))
     return stateful.unionByName(others).select(*UPSERT_COLUMNS)
 
