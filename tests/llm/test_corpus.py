@@ -85,6 +85,40 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert all(got[i] == i for i in range(40)) and got[202] == 202 and got[203] == 203
 
 
+def test_texts_with_a_common_passage_are_grouped_by_what_else_they_share(spark, monkeypatch):
+    rng = random.Random(8)
+    passage, rows = words(rng, 100), []
+    for i in range(60):             # about 0.7 alike, so all meet in buckets
+        rest = words(rng, 20)
+        rows.append((i, f"{passage} {rest}"))
+        if i % 5 == 0:
+            rows += [(100 + i, f"{passage} {rest} end"), (200 + i, f"{passage[passage.index(' ') + 1:]} {rest} end")]
+
+    def grams(text):
+        w = text.split()
+        return {tuple(w[k:k + 5]) for k in range(len(w) - 4)}
+
+    sets = {i: grams(t) for i, t in rows}
+    want = {i: i for i in sets}
+    for i in sorted(sets):
+        for k in sets:
+            if k > i and len(sets[i] & sets[k]) >= 0.8 * len(sets[i] | sets[k]):
+                want[k] = min(want[k], want[i])
+    monkeypatch.setattr(neardup, "MORE_CENTERS", 1)
+    got = neardup.duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc.doc_id: r.group for r in got} == want
+
+
+def test_rare_pairs_lose_no_similar_pair(spark):
+    rng = random.Random(3)
+    base = [rng.sample(range(500), 60) for _ in range(6)]
+    sets = {i: np.unique(rng.sample(base[i % 6], 56) + rng.sample(range(500), rng.randrange(8))).astype("<u4") for i in range(80)}
+    frame = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in sets.items()], "id long, set binary")
+    got = {(r.a, r.b) for r in neardup.rare_pairs(frame, frame.select("id").where("id < 30")).collect()}
+    like = {(a, b) for a in sets for b in sets if a > b and b < 30 and neardup._jaccard(sets[a].tobytes(), sets[b].tobytes()) >= 0.8}
+    assert like and like <= got and all(b < 30 for a, b in got)
+
+
 def test_signatures_estimate_weighted_similarity():
     texts = ["a b c d e f g h i j k l m n o p q r s t", "a b c d e f g h i j k l m n o p q r s x"]
     shingle, count = neardup.shingles(texts)

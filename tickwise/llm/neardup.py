@@ -20,6 +20,8 @@ from tickwise.llm.common import BLANKS, saved, small_side
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6        # a pair at 0.8 meets in a band with probability 0.9999
+MORE_CENTERS = 8
+UNPACKED_TEXTS = 100
 GROUP_CHARS = 4_000_000
 FEATURES = "id long, content binary, bands array<long>"
 _BREAKS = str.maketrans(dict.fromkeys(BLANKS, " "))
@@ -157,47 +159,88 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "similarity": [_jaccard(x, y) for x, y in zip(rows["x"], rows["y"])]})
 
 
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The similarity of each pair of texts: a, b and similarity."""
+    x, y = (sets.select(F.col("id").alias(i), F.col("set").alias(s)) for i, s in (("a", "x"), ("b", "y")))
+    return saved(pairs.select("a", "b").distinct().join(x, "a").join(y, "b")
+                 .mapInPandas(_compare, "a long, b long, similarity double"))
+
+
+def _unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), UNPACKED_TEXTS):
+            rows = batch.iloc[start:start + UNPACKED_TEXTS]
+            size = rows["set"].str.len().to_numpy() // 4
+            yield pd.DataFrame({"id": np.repeat(rows["id"].to_numpy(), size), "size": np.repeat(size, size),
+                                "shingle": np.frombuffer(b"".join(rows["set"]), "<i4")})
+
+
+def rare_pairs(sets: DataFrame, some: DataFrame) -> DataFrame:
+    """Pairs a > b, one of them in `some`, that may be MIN_SIMILARITY alike by their
+    rare shingles; no pair that is gets lost.
+
+    With the shingles of every text in one order, the rarest first, two texts that
+    are so much alike share one among the first fifth of both.  Where the first that
+    they share stands also bounds how many more they can share.  So texts that have
+    only a common passage in common are never paired.
+    """
+    shingle = saved(sets.mapInPandas(_unpacked, "id long, size int, shingle int"))
+    often = shingle.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    texts = shingle.join(often, "shingle").groupBy("id", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
+    alone = F.col("size") - F.size("shared")        # shingles of no other text come first
+    first = F.floor((1 - MIN_SIMILARITY) * F.col("size") + 1e-6).cast("int") + 1
+    rare = saved(texts.select("id", "size", alone.alias("alone"), F.posexplode(
+        F.slice("shared", F.lit(1), F.greatest(first - alone, F.lit(0)))).alias("at", "x")).select(
+        "id", "size", F.col("x.shingle").alias("shingle"), (F.col("size") - F.col("alone") - F.col("at")).alias("rest")))
+    x, y = rare.join(small_side(some), "id", "left_semi").alias("x"), rare.alias("y")
+    enough = (1 + MIN_SIMILARITY) * F.least("x.rest", "y.rest") >= MIN_SIMILARITY * (F.col("x.size") + F.col("y.size")) - 1e-6
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") != F.col("y.id")) & enough).select(
+        F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
+
+
 def linked_groups(features: DataFrame, texts: DataFrame) -> DataFrame:
     """Groups of different texts linked by a similarity of MIN_SIMILARITY or more:
     id and group, for every id that has a link.
 
     Within a bucket of texts that agree in a band, all are compared with one center,
     the text that meets most others anywhere, and those unlike it with the next eight.
-    The few that then belong to no center's group are compared among themselves, with
-    64 of them as centers, then 512, until none is left.  So a bucket of n copies
-    takes about n pairs, and no bucket is cut short.
+    So a bucket of n copies takes about n pairs.  The few texts that then belong to no
+    center's group are compared with those of their buckets that share a rare shingle.
     """
     members = features.select("id", F.explode("bands").alias("bucket"))
     members = saved(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
     weight = saved(members.groupBy("id").agg(F.sum("n").alias("met")))
     sets = saved(texts.join(small_side(weight.select("id")), "id", "left_semi")
                  .mapInPandas(_packed_shingles, "id long, set binary"))
-    ranked = saved(members.join(weight, "id").select("bucket", "id", "met"))
-    rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("met"), "id"))
-    open_, groups, before, width = members.select("bucket", "id"), None, 0, 1
-    while not open_.isEmpty():
-        among_open = before > 1
-        pool = ranked.join(small_side(open_), ["bucket", "id"], "left_semi") if among_open else ranked
-        skip = 0 if among_open else before
-        centers = saved(pool.select("bucket", F.col("id").alias("center"), rank.alias("rank"))
-                        .where(F.col("rank") <= skip + width).where(F.col("rank") > skip).drop("rank"))
-        around = saved(open_.join(centers, "bucket").where("id != center").select(
+    ranked = members.join(weight, "id").select("bucket", F.col("id").alias("center"), F.row_number().over(
+        Window.partitionBy("bucket").orderBy(F.desc("met"), "id")).alias("rank"))
+    centers = saved(ranked.where(F.col("rank") <= 1 + MORE_CENTERS))
+    like = F.col("similarity") >= MIN_SIMILARITY
+    open_, groups = members.select("bucket", "id"), None
+    for now in ("rank = 1", "rank > 1"):
+        around = saved(open_.join(centers.where(now), "bucket").where("id != center").select(
             "bucket", "id", F.greatest("id", "center").alias("a"), F.least("id", "center").alias("b")))
-        x, y = (sets.select(F.col("id").alias(i), F.col("set").alias(s)) for i, s in (("a", "x"), ("b", "y")))
-        compared = saved(around.select("a", "b").distinct().join(x, "a").join(y, "b")
-                         .mapInPandas(_compare, "a long, b long, similarity double"))
-        like = F.col("similarity") >= MIN_SIMILARITY
-        edges = compared.where(like).select("a", "b")
-        groups = components(edges if groups is None else edges.unionByName(groups.toDF("a", "b")))
+        compared = _compared(around, sets)
+        groups = _joined(compared.where(like), groups)
         x, y = (small_side(groups).toDF(i, g) for i, g in (("a", "x"), ("b", "y")))
         apart = saved(compared.where(~like).select("a", "b").join(x, "a", "left").join(y, "b", "left")
                       .where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b", F.lit(1).alias("apart")))
-        waiting = (around.join(small_side(apart), ["a", "b"], "left").groupBy("bucket", "id")
-                   .agg(F.min(F.coalesce("apart", F.lit(0))).alias("apart")).where("apart = 1").select("bucket", "id"))
-        open_ = saved(waiting.join(centers.withColumnRenamed("center", "id"), ["bucket", "id"], "left_anti")
-                      if among_open else waiting)
-        before, width = before + width, width * 8
-    return members.select("id", F.col("id").alias("group")) if groups is None else groups
+        open_ = saved(around.join(small_side(apart), ["a", "b"], "left").groupBy("bucket", "id")
+                      .agg(F.min(F.coalesce("apart", F.lit(0))).alias("apart")).where("apart = 1").select("bucket", "id"))
+    # All texts of a bucket without more centers have been compared with each other.
+    open_ = saved(open_.join(members.where(F.col("n") > 1 + MORE_CENTERS).select("bucket").distinct(), "bucket", "left_semi"))
+    if open_.isEmpty():
+        return groups
+    near = saved(members.join(open_.select("bucket").distinct(), "bucket", "left_semi").select("id").distinct())
+    pairs = rare_pairs(sets.join(small_side(near), "id", "left_semi"), saved(open_.select("id").distinct()))
+    return _joined(_compared(pairs, sets).where(like), groups)
+
+
+def _joined(links: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The groups after more links."""
+    edges = links.select("a", "b")
+    return components(edges if groups is None else edges.unionByName(groups.toDF("a", "b")))
 
 
 def components(edges: DataFrame) -> DataFrame:
