@@ -143,6 +143,31 @@ def test_stream_landing_equals_batch_landing(spark, topic_parts, scratch):
     assert quarantined.count() == G.quarantine(tables.tick_messages(spark, data_dir("sf0.01"))).count()
 
 
+def test_landing_keeps_the_lowest_offset_of_a_retried_message(spark, scratch):
+    def messages(*rows):
+        # Made-up messages: (offset, key, close); equal key and close make a retry.
+        return spark.createDataFrame(
+            [(key, bytearray(f'{{"symbol":"AAA","close":"{close}","timestamp":1704067200.5}}'.encode()), "t", 0, offset, None, 0)
+             for offset, key, close in rows],
+            "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+
+    def landed():
+        return sorted(r.seq for r in spark.read.parquet(f"{scratch}/landed").collect())
+
+    land = J.land_each_batch(f"{scratch}/landed")
+    key = bytearray(b"AAA")
+    land(messages((7, key, 1), (3, key, 1), (4, None, 1), (5, bytearray(), 1)).repartition(3), 0)
+    assert landed() == [3, 4, 5]
+    second = messages((8, key, 1), (9, None, 1), (10, key, 2), (11, key, 2))
+    land(second, 1)
+    assert landed() == [3, 4, 5, 10]
+    land(second, 1)
+    assert landed() == [3, 4, 5, 10]
+    land(messages((12, key, 2)), 2)
+    land(messages((13, key, "none")), 3)
+    assert landed() == [3, 4, 5, 10]
+
+
 def test_short_series_replay_with_restart_and_a_late_repeat(spark, scratch):
     import datetime as dt
     import json as _json

@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.functions.core import utc_day, utc_readable
@@ -17,9 +18,7 @@ from tickwise.operators import ingest as G
 from tickwise.operators import summary as SU
 from tickwise.streaming.indicators import INDICATOR_FIELDS, Periods, stream_indicators
 
-# Processing-time horizon within which a producer retry is recognised as a
-# copy; it bounds the de-duplication state.
-RETRY_HORIZON = "1 hour"
+BATCH_ID = "batch_id"
 
 INDICATOR_RECORD_COLUMNS = ("symbol", "price", "open", "high", "low", "close", "volume", "timestamp",
                             "rsi", "bb_high", "bb_low", "bb_mid", "macd", "macd_signal", "macd_hist",
@@ -57,32 +56,54 @@ def stream_sink(messages: DataFrame, table: str, checkpoint: str,
     return append_to(typed_ticks(messages), table, checkpoint, trigger)
 
 
-def landed_ticks(messages: DataFrame) -> DataFrame:
-    """Valid first deliveries as canonical ticks with their UTC day.
+def message_digest() -> Column:
+    """Names a message's key and value; a NULL key differs from an empty one."""
+    return F.sha2(F.concat(F.coalesce(F.sha2("key", 256), F.lit("")), F.sha2("value", 256)), 256)
+
+
+def landed_ticks(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid first deliveries of stored messages as canonical ticks with their
+    UTC day, the lowest offset of each retried message (plus `message`, its
+    digest, if named in `keep`)."""
+    firsts = G.first_deliveries(messages).withColumn("message", message_digest())
+    ticks = G.cast_wire(G.tick_decode(firsts, keep)).select(*G.TICK_CAST_COLUMNS, *keep)
+    return ticks.filter(F.col("is_valid")).withColumn("day", utc_day("ts")).drop("is_valid")
+
+
+def land_each_batch(table: str) -> Callable[[DataFrame, int], None]:
+    """foreachBatch writer that lands each message once.
 
-    On a stream, copies are recognised within RETRY_HORIZON of processing
-    time.  The watermark runs on the micro-batch time rather than on message
-    times, so no message is ever dropped as late, however far one topic
-    partition lags another; a copy arriving after the horizon is kept.  The
-    first copy seen is kept: a retry shares its original's topic partition,
-    which a Kafka source reads in offset order."""
-    if messages.isStreaming:
-        firsts = (messages.withColumn("_landed_at", F.current_timestamp())
-                  .withWatermark("_landed_at", RETRY_HORIZON)
-                  .dropDuplicatesWithinWatermark(["partition", "key", "value"])
-                  .drop("_landed_at"))
-    else:
-        firsts = G.first_deliveries(messages)
-    ticks = typed_ticks(firsts).filter(F.col("is_valid"))
-    return ticks.withColumn("day", utc_day("ts")).drop("is_valid")
+    A retry repeats its original's value, so its event time and its day.  Each
+    micro-batch therefore drops copies among its own messages and those that
+    earlier batches landed on the same days, however long ago.  It writes
+    ``day=<day>/batch_id=<id>``, so a replayed batch replaces its own rows."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ticks = landed_ticks(batch, keep=("message",)).persist()
+        try:
+            fresh = ticks
+            if batch_id > 0:
+                days = [r.day for r in ticks.select("day").distinct().collect()]
+                schema = T.StructType([*ticks.schema.fields, T.StructField(BATCH_ID, T.LongType())])
+                earlier = (batch.sparkSession.read.schema(schema).parquet(table)
+                           .filter(F.col("day").isin(days) & (F.col(BATCH_ID) < batch_id)))
+                fresh = ticks.join(earlier.select("day", "partition", "message"),
+                                   ["day", "partition", "message"], "left_anti")
+            (fresh.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                  .partitionBy("day", BATCH_ID).parquet(table))
+        finally:
+            ticks.unpersist()
+    return write
 
 
 def tick_landing(messages: DataFrame, ticks_table: str, quarantine_table: str, checkpoint_root: str,
                  trigger: dict | None = None) -> list[StreamingQuery]:
     """Land the topic as canonical ticks partitioned by day, with invalid
     messages quarantined with a reason, each sink with its own checkpoint."""
+    ticks = (messages.writeStream.option("checkpointLocation", f"{checkpoint_root}/ticks")
+             .foreachBatch(land_each_batch(ticks_table)))
     return [
-        append_to(landed_ticks(messages), ticks_table, f"{checkpoint_root}/ticks", trigger, ("day",)),
+        _trigger(ticks, trigger).start(),
         append_to(G.quarantine(messages), quarantine_table, f"{checkpoint_root}/quarantine", trigger),
     ]
 
@@ -181,9 +202,6 @@ def upsert_rows(messages: DataFrame, models: DataFrame, periods: Periods = Perio
     return stateful.unionByName(others).select(*UPSERT_COLUMNS)
 
 
-BATCH_ID = "batch_id"
-
-
 def upsert_each_batch(table: str) -> Callable[[DataFrame, int], None]:
     """foreachBatch writer that upserts by (partition, seq) on Parquet.
 
