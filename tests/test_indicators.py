@@ -198,3 +198,14 @@ def test_numbering_methods_agree(spark, sf001):
     tiny = {r.seq: r.pos for r in S.number_series(valid, bucket=S.time_bucket("ts", 1.0),
                                                    method="buckets").collect()}
     assert by_sort == by_buckets == tiny
+
+
+def test_passed_columns_and_far_off_times_stay_as_they_are(spark):
+    when = "timestamp'2300-01-01 00:00:00'"
+    rows = spark.range(1, 41).selectExpr(
+        "'A' symbol", "id seq", f"{when} + make_interval(0, 0, 0, 0, 0, 0, id) ts", "double(id) close",
+        "if(id % 2 = 0, double('NaN'), null) volume")
+    got = I.indicators(rows).selectExpr("seq", "year(ts) y", "isnan(volume) nan", "volume is null missing", "macd").collect()
+    assert len(got) == 40
+    for r in got:
+        assert (r.y, r.nan, r.missing) == (2300, r.seq % 2 == 0, r.seq % 2 == 1) and r.macd is not None

@@ -109,6 +109,18 @@ def test_stream_sink_restart_has_no_loss_or_duplicates(spark, topic_parts, scrat
     assert rows.count() == total == rows.select("partition", "seq").distinct().count()
 
 
+def test_stream_keeps_nan_volumes_and_far_off_times(spark, scratch):
+    # Made-up messages with times in the year 2300 and volumes that are no number.
+    (spark.range(20).selectExpr(
+        "cast('A' as binary) key", "'t' topic", "0 partition", "id offset", "timestamp'2026-01-01 00:00:00' timestamp",
+        "cast(concat('{\"symbol\":\"A\",\"close\":\"', id, '\",\"volume\":\"NaN\",\"timestamp\":', 10413792000 + id, '}') as binary) value",
+        "0 timestampType").write.parquet(f"{scratch}/far"))
+    rows = J.indicator_rows(topic_files_stream(spark, f"{scratch}/far"))
+    J.append_to(rows, f"{scratch}/far_rows", f"{scratch}/far_ckpt").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/far_rows").selectExpr("year(ts) y", "isnan(volume) nan", "price is null missing", "macd").collect()
+    assert len(got) == 20 and all((r.y, r.nan, r.missing) == (2300, True, True) and r.macd is not None for r in got)
+
+
 def test_upsert_replay_replaces_rows(spark, scratch):
     batch = spark.createDataFrame(
         [(0, 1, "A", None, 1.0, False) + (None,) * 7 + (2.0,)],

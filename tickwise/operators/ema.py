@@ -4,7 +4,7 @@ e[i] = x[i] for positions i <= n, then e[i] = a*x[i] + (1-a)*e[i-1] with
 a = 2/(n+1): raw values through warm-up, seeded by x[n].
 
 No finite window frame computes a recursion, so each halo block is scanned
-with pandas (``groupBy(series, block).applyInPandas``).  A block that starts
+as an Arrow table (``groupBy(series, block).applyInArrow``).  A block that starts
 after warm-up seeds its scan with the first halo value; the seed's error is
 multiplied by (1-a) at every step, and the halo is long enough
 (``ema_halo``) for it to fall below 2**-64 of the value range before the
@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -59,21 +60,22 @@ MACD_COLUMNS = ("macd", "macd_signal", "macd_hist")
 
 def _block_scan(periods: dict[str, int], value: str, signal: int | None,
                 previous: Sequence[str]):
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(POS, kind="stable").reset_index(drop=True)
-        x = pdf[value].to_numpy(dtype="float64")
-        pos = pdf[POS].to_numpy()
-        for name, n in periods.items():
-            pdf[name] = ema_values(x, pos, n)
+    def scan(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by(POS)
+        x = rows[value].to_numpy().astype("float64")
+        pos = rows[POS].to_numpy()
+        new = {name: ema_values(x, pos, n) for name, n in periods.items()}
         if signal is not None:
-            line = pdf["ema_short"].to_numpy() - pdf["ema_long"].to_numpy()
-            pdf["macd"] = line
-            pdf["macd_signal"] = trailing_mean(line, signal)
-            pdf["macd_hist"] = line - pdf["macd_signal"].to_numpy()
+            line = new["ema_short"] - new["ema_long"]
+            mean = trailing_mean(line, signal)
+            new |= {"macd": line, "macd_signal": mean, "macd_hist": line - mean}
         for name in previous:
-            # NaN in a returned pandas column reaches Spark as NULL.
-            pdf["prev_" + name] = np.concatenate([[np.nan], pdf[name].to_numpy(dtype="float64")[:-1]])
-        return pdf
+            now = new[name] if name in new else rows[name].to_numpy().astype("float64")
+            new["prev_" + name] = np.concatenate([[np.nan], now[:-1]])
+        for name, values in new.items():
+            # Only new columns turn NaN into NULL; the block's own stay as they are.
+            rows = rows.append_column(name, pa.array(values, pa.float64(), from_pandas=True))
+        return rows
     return scan
 
 
@@ -95,4 +97,4 @@ def add_ema(blocked: DataFrame, periods: Mapping[str, int], by: Sequence[str],
     schema = T.StructType(list(blocked.schema.fields)
                           + [T.StructField(name, T.DoubleType()) for name in extra])
     return (blocked.groupBy(*by, BLOCK)
-                   .applyInPandas(_block_scan(periods, value, signal, tuple(previous)), schema=schema))
+                   .applyInArrow(_block_scan(periods, value, signal, tuple(previous)), schema=schema))
