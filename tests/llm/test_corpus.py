@@ -114,7 +114,8 @@ def test_rare_pairs_lose_no_similar_pair(spark):
     base = [rng.sample(range(500), 60) for _ in range(6)]
     sets = {i: np.unique(rng.sample(base[i % 6], 56) + rng.sample(range(500), rng.randrange(8))).astype("<u4") for i in range(80)}
     frame = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in sets.items()], "id long, set binary")
-    got = {(r.a, r.b) for r in neardup.rare_pairs(frame, frame.select("id").where("id < 30")).collect()}
+    none = spark.createDataFrame([], "id long, group long")
+    got = {(r.a, r.b) for r in neardup.rare_pairs(frame, frame.select("id").where("id < 30"), none).collect()}
     like = {(a, b) for a in sets for b in sets if a > b and b < 30 and neardup._jaccard(sets[a].tobytes(), sets[b].tobytes()) >= 0.8}
     assert like and like <= got and all(b < 30 for a, b in got)
 

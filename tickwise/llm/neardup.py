@@ -175,9 +175,9 @@ def _unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                 "shingle": np.frombuffer(b"".join(rows["set"]), "<i4")})
 
 
-def rare_pairs(sets: DataFrame, some: DataFrame) -> DataFrame:
+def rare_pairs(sets: DataFrame, some: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs a > b, one of them in `some`, that may be MIN_SIMILARITY alike by their
-    rare shingles; no pair that is gets lost.
+    rare shingles; no pair that is gets lost, but for those already in one of `groups`.
 
     With the shingles of every text in one order, the rarest first, two texts that
     are so much alike share one among the first fifth of both.  Where the first that
@@ -193,9 +193,10 @@ def rare_pairs(sets: DataFrame, some: DataFrame) -> DataFrame:
     rare = saved(texts.select("id", "size", alone.alias("alone"), F.posexplode(
         F.slice("shared", F.lit(1), F.greatest(first - alone, F.lit(0)))).alias("at", "x")).select(
         "id", "size", F.col("x.shingle").alias("shingle"), (F.col("size") - F.col("alone") - F.col("at")).alias("rest")))
+    rare = rare.join(small_side(groups), "id", "left").withColumn("group", F.coalesce("group", "id"))
     x, y = rare.join(small_side(some), "id", "left_semi").alias("x"), rare.alias("y")
     enough = (1 + MIN_SIMILARITY) * F.least("x.rest", "y.rest") >= MIN_SIMILARITY * (F.col("x.size") + F.col("y.size")) - 1e-6
-    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") != F.col("y.id")) & enough).select(
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & enough).select(
         F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
 
 
@@ -233,7 +234,7 @@ def linked_groups(features: DataFrame, texts: DataFrame) -> DataFrame:
     if open_.isEmpty():
         return groups
     near = saved(members.join(open_.select("bucket").distinct(), "bucket", "left_semi").select("id").distinct())
-    pairs = rare_pairs(sets.join(small_side(near), "id", "left_semi"), saved(open_.select("id").distinct()))
+    pairs = rare_pairs(sets.join(small_side(near), "id", "left_semi"), saved(open_.select("id").distinct()), groups)
     return _joined(_compared(pairs, sets).where(like), groups)
 
 
