@@ -29,7 +29,7 @@ def test_indicator_plan_partitions_by_block_and_uses_no_row_udf(spark, sf001):
     assert "hashpartitioning(symbol" in p and "_blk" in p
     assert "SinglePartition" not in without_subqueries(p)
     assert "BatchEvalPython" not in p
-    assert p.count("FlatMapGroupsInPandas") == 1
+    assert p.count("FlatMapGroupsInArrow") == 1
 
 
 def test_scan_prunes_columns(spark):
@@ -51,3 +51,29 @@ def test_model_routing_broadcasts_the_registry(spark):
     df = forecasts.model_route(spark, data_dir("sf0.001"))
     df.collect()
     assert "BroadcastHashJoin" in plan(df)
+
+
+def test_forecast_inputs_are_pruned_before_copies_are_removed(spark):
+    from tests.conftest import data_dir
+    p = plan(forecasts.unsupported_symbol_report(spark, data_dir("sf0.001")))
+    assert "ReadSchema: struct<symbol:string,seq:bigint>" in p
+    assert "volume" not in plan(forecasts.forecast(spark, data_dir("sf0.001")))
+
+
+def test_tick_counts_shuffle_only_group_and_key(spark, sf001):
+    from tickwise.operators.summary import market_summary
+    p = plan(market_summary(sf001))
+    keyed = [line for line in p.splitlines() if "hashpartitioning(symbol" in line and "seq" in line]
+    assert keyed and "partial_count(distinct" not in p and "merge_min_by" not in p
+
+
+def test_series_positions_join_without_moving_the_ticks(spark, sf001):
+    from tickwise.operators import series as S
+    p = plan(S.number_series(S.valid_ticks(sf001)))
+    assert "BroadcastHashJoin" in p and "hashpartitioning" not in p
+
+
+def test_block_tasks_grow_with_the_rows(spark, sf001):
+    from tickwise.operators import series as S
+    n = S.valid_ticks(sf001).distinct().count()
+    assert f", {n // 50 + 1}), " in plan(S.prepare(S.valid_ticks(sf001), halo=5, block_rows=50))

@@ -239,6 +239,16 @@ def indicators_numbered(numbered: DataFrame, rsi_n: int = RSI_PERIOD, bands_n: i
     return _run_blocked(blocked, by, steps, {"ema_short": short, "ema_long": long}, signal, ())
 
 
+def latest_indicators(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY) -> DataFrame:
+    """The last valid tick of each series with its indicators and ``n_ticks``, the
+    series' number of valid ticks.  Only the rows that this tick's indicators
+    look back on are evaluated."""
+    numbered = S.number_series(S.valid_ticks(ticks), by)
+    length = numbered.groupBy(*by).agg(F.max(S.POS).alias("n_ticks"))
+    recent = numbered.join(length, list(by)).filter(F.col(S.POS) >= F.col("n_ticks") - F.lit(indicator_halo()))
+    return indicators_numbered(recent, by=by).filter(F.col(S.POS) == F.col("n_ticks"))
+
+
 def indicators(ticks: DataFrame, rsi_n: int = RSI_PERIOD, bands_n: int = BANDS_PERIOD,
                bands_k: float = BANDS_WIDTH, short: int = MACD_SHORT, long: int = MACD_LONG,
                signal: int = MACD_SIGNAL, by: Sequence[str] = S.DEFAULT_BY,

@@ -74,11 +74,14 @@ def value_bucket(column: str, width: int) -> Column:
     return F.floor(F.col(column) / F.lit(width))
 
 
+# Per-(series, partition) counts up to this many rows, a few MB, are broadcast.
+BROADCAST_ROWS = 100_000
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-def sorted_positions(uniq: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``pos`` from a global sort; see the module notes (``method="sort"``)."""
+def sorted_positions(uniq: DataFrame, by: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int]:
+    """``pos`` from a global sort, see the module notes (``method="sort"``), and
+    the number of rows."""
     work_dir(uniq.sparkSession)  # a checkpoint folder must exist
     ids = uniq.orderBy(*by, *order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint()
     ids = (ids.withColumn("_part", F.shiftright("_rid", _ROW_BITS))
@@ -86,10 +89,15 @@ def sorted_positions(uniq: DataFrame, by: Sequence[str], order: Sequence[str]) -
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     counts = (ids.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias(_COUNT), F.min("_idx").alias("_first"))
                  .withColumn(_BEFORE, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)))
-                 .drop(_COUNT))
-    return (ids.join(counts, on=[*by, "_part"], how="inner")
-               .withColumn(POS, (F.col(_BEFORE) + F.col("_idx") - F.col("_first") + 1).cast("long"))
-               .drop("_rid", "_part", "_idx", "_first", _BEFORE))
+                 .checkpoint())
+    # The planner's estimate of this small table can exceed its broadcast limit,
+    # and all ticks would be shuffled for the join; its true size decides instead.
+    size, rows = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum(_COUNT), F.lit(0))).first()
+    counts = F.broadcast(counts.drop(_COUNT)) if size <= BROADCAST_ROWS else counts.drop(_COUNT)
+    positions = (ids.join(counts, on=[*by, "_part"], how="inner")
+                    .withColumn(POS, (F.col(_BEFORE) + F.col("_idx") - F.col("_first") + 1).cast("long"))
+                    .drop("_rid", "_part", "_idx", "_first", _BEFORE))
+    return positions, rows
 
 
 def number_series(df: DataFrame, by: Sequence[str] = DEFAULT_BY,
@@ -111,7 +119,7 @@ def number_series(df: DataFrame, by: Sequence[str] = DEFAULT_BY,
     # Copies are identical rows: a hash aggregation on the whole row removes them.
     uniq = df.distinct()
     if method == "sort":
-        return sorted_positions(uniq, by, order)
+        return sorted_positions(uniq, by, order)[0]
     if method != "buckets":
         raise ValueError("method must be 'sort' or 'buckets'")
     if bucket is None:
@@ -129,13 +137,13 @@ def number_series(df: DataFrame, by: Sequence[str] = DEFAULT_BY,
 
 
 def with_blocks(numbered: DataFrame, halo: int, block_rows: int = DEFAULT_BLOCK_ROWS,
-                by: Sequence[str] = DEFAULT_BY) -> DataFrame:
+                by: Sequence[str] = DEFAULT_BY, rows: int = 0) -> DataFrame:
     """Assign each row to its block and copy it into the following blocks
     whose halo (the `halo` positions before the block) contains it.
     ``_own`` marks the copy that belongs to the row's own block.
 
-    The rows are hash partitioned by (series, block) into
-    ``spark.sql.shuffle.partitions`` parts.  The count is set explicitly
+    The rows are hash partitioned by (series, block) into one part per block
+    that `rows` fill, and at least ``spark.sql.shuffle.partitions``.  The count is set explicitly
     because the work per block (window frames and the pandas EMA scan) is
     CPU-bound: adaptive coalescing, which sizes partitions by bytes, would
     merge small inputs into one Python task."""
@@ -144,7 +152,7 @@ def with_blocks(numbered: DataFrame, halo: int, block_rows: int = DEFAULT_BLOCK_
     p = F.col(POS) - 1
     first = F.floor(p / F.lit(block_rows))
     last = F.floor((p + F.lit(halo)) / F.lit(block_rows))
-    parts = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // block_rows + 1)
     return (numbered.withColumn("_first_blk", first)
                     .withColumn(BLOCK, F.explode(F.sequence(first, last)))
                     .withColumn(OWN, F.col(BLOCK) == F.col("_first_blk"))
@@ -168,4 +176,8 @@ def prepare(ticks: DataFrame, halo: int, by: Sequence[str] = DEFAULT_BY,
     """Number valid ticks and split them into halo blocks.  The numbering
     method defaults to "sort", or "buckets" when a `bucket` is given."""
     method = method or ("buckets" if bucket is not None else "sort")
-    return with_blocks(number_series(ticks, by, order, bucket, method=method), halo, block_rows, by)
+    if method == "sort":
+        numbered, rows = sorted_positions(ticks.distinct(), list(by), list(order))
+    else:
+        numbered, rows = number_series(ticks, by, order, bucket, method=method), 0
+    return with_blocks(numbered, halo, block_rows, by, rows)

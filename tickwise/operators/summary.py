@@ -1,8 +1,9 @@
 """Summary cards per symbol (and per symbol and day): change, direction,
 extremes, latest snapshot volume and tick counts.
 
-All are single aggregations with map-side partial aggregation, so a symbol
-holding many ticks costs one partial row per task, not a hot reducer.  First
+All are aggregations with map-side partial aggregation, so a symbol holding
+many ticks costs one partial row per task, not a hot reducer.  Distinct ticks
+are counted apart, since that count shuffles every (group, seq) once.  First
 and last prices are taken by the (ts, seq) order with min_by / max_by, so a
 late tick counts at its event time.  Volumes are day-to-date snapshots and
 are never summed.
@@ -66,14 +67,21 @@ def _finish(df: DataFrame) -> DataFrame:
               .withColumn("direction", change_direction("price_change_pct")))
 
 
+def with_tick_counts(groups: DataFrame, rows: DataFrame, by: Sequence[str], key: str = "seq") -> DataFrame:
+    """Add n_ticks, the distinct `key` values that each group has in `rows`.
+    Columns of `by` are not NULL."""
+    counts = rows.select(*by, key).distinct().groupBy(*by).agg(F.count(key).alias("n_ticks"))
+    return groups.join(counts, list(by))
+
+
 def market_summary(ticks: DataFrame, by: Sequence[str] = ("symbol",), count_key: str = "seq",
                    price: str = "price") -> DataFrame:
     """One row per group of `by`: first_price, last_price, price_change_pct,
     direction, lowest_price, highest_price, latest finite volume (as_of its
     ts) and n_ticks (distinct `count_key`)."""
     rows = priced_ticks(ticks, price)
-    aggs = summary_aggs(price, tie=count_key) + [F.count_distinct(count_key).alias("n_ticks")]
-    return _finish(rows.groupBy(*by).agg(*aggs))
+    cards = rows.groupBy(*by).agg(*summary_aggs(price, tie=count_key))
+    return _finish(with_tick_counts(cards, rows, by, count_key))
 
 
 def daily_market_summary(ticks: DataFrame, price: str = "price") -> DataFrame:
@@ -114,9 +122,9 @@ def ohlc_bars(ticks: DataFrame, interval_seconds: int = 60, price: str = "price"
     start = F.timestamp_micros(F.floor(F.unix_micros("ts") / F.lit(width)) * F.lit(width))
     order = event_order()
     vol_ok = is_finite("volume")
-    return (priced_ticks(ticks, price).withColumn("bar_start", start)
-            .groupBy("symbol", "bar_start")
+    rows = priced_ticks(ticks, price).withColumn("bar_start", start)
+    bars = (rows.groupBy("symbol", "bar_start")
             .agg(F.min_by(price, order).alias("open"), F.max(price).alias("high"),
                  F.min(price).alias("low"), F.max_by(price, order).alias("close"),
-                 F.max_by("volume", F.when(vol_ok, order)).alias("volume"),
-                 F.count_distinct("seq").alias("n_ticks")))
+                 F.max_by("volume", F.when(vol_ok, order)).alias("volume")))
+    return with_tick_counts(bars, rows, ("symbol", "bar_start"))

@@ -35,24 +35,27 @@ def tick_ordinal(ticks: DataFrame, n: int = 14, by: Sequence[str] = S.DEFAULT_BY
             .withColumn("warmup", F.col(S.POS) <= F.lit(n)))
 
 
-def prior_max_ts(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY, arrival: str = "seq",
+def prior_max_ts(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY, arrival: str | Sequence[str] = "seq",
                  seq_bucket: int = DEFAULT_SEQ_BUCKET) -> DataFrame:
     """Distinct ticks with a time, each with ``prior_max_ts``: the greatest
     ts among earlier-arriving ticks (smaller `arrival`) of its series, NULL
-    for the first.
+    for the first.  `arrival` names one or more columns; the last is a number.
 
     The running maximum is a prefix scan over arrival order.  It is split the
     same way as positions: a window inside (series, arrival bucket) gives the
     maximum of earlier rows of the bucket, and a small table of per-bucket
     maxima gives the maximum of all earlier buckets.
     """
-    by = list(by)
+    by, arrival = list(by), [arrival] if isinstance(arrival, str) else list(arrival)
     present = F.col("ts").isNotNull()
     for c in by:
         present = present & F.col(c).isNotNull()
     # Copies are combined by a partial aggregation before any shuffle.
-    rows = distinct_ticks(ticks.filter(present)).withColumn("_abkt", S.value_bucket(arrival, seq_bucket))
-    inside = Window.partitionBy(*by, "_abkt").orderBy(arrival).rowsBetween(Window.unboundedPreceding, -1)
+    bucket = S.value_bucket(arrival[-1], seq_bucket)
+    if len(arrival) > 1:
+        bucket = F.struct(*arrival[:-1], bucket.alias("_n"))
+    rows = distinct_ticks(ticks.filter(present)).withColumn("_abkt", bucket)
+    inside = Window.partitionBy(*by, "_abkt").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(*by).orderBy("_abkt").rowsBetween(Window.unboundedPreceding, -1)
     bucket_max = (rows.groupBy(*by, "_abkt").agg(F.max("ts").alias("_bmax"))
                       .withColumn("_before_max", F.max("_bmax").over(earlier))

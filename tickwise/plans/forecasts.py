@@ -3,10 +3,13 @@ summary cards the dashboard derives from stored ticks."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.core import utc_readable
+from tickwise.functions.features import SEQUENCE_FIELDS
 from tickwise.functions.features import feature_sequence as sequence_of
 from tickwise.functions.features import prediction_error as error_pct
 from tickwise.operators import dashboard as D
@@ -22,17 +25,23 @@ FORECAST_RECORD_COLUMNS = ("symbol", "price", "volume", "open", "high", "low", "
                            "predicted_price", "seq", "ts")
 
 
-def distinct_history(spark: SparkSession, root: str) -> DataFrame:
-    """Stored ticks, one row per seq."""
-    return distinct_ticks(tables.tick_history(spark, root))
+# What a forecast reads of a tick, and what names the tick.
+FORECAST_INPUT = ("symbol", "seq", "ts", "low", "close", "price")
+
+
+def distinct_history(spark: SparkSession, root: str, columns: Sequence[str] = TICK_COLUMNS) -> DataFrame:
+    """Stored ticks, one row per seq.  Copies are removed by comparing rows, so
+    only the named `columns`, which must include seq, are read and shuffled."""
+    return distinct_ticks(tables.tick_history(spark, root).select(*columns))
 
 
 def _models(spark: SparkSession, root: str) -> DataFrame:
     return tables.models(spark, root)
 
 
-def supported_symbols_split(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    return FC.supported_symbols(distinct_history(spark, root), _models(spark, root))
+def supported_symbols_split(spark: SparkSession, root: str,
+                            columns: Sequence[str] = TICK_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    return FC.supported_symbols(distinct_history(spark, root, columns), _models(spark, root))
 
 
 def supported_symbols(spark: SparkSession, root: str, dropped_path: str | None = None) -> DataFrame:
@@ -46,29 +55,31 @@ def supported_symbols(spark: SparkSession, root: str, dropped_path: str | None =
 
 def unsupported_symbol_report(spark: SparkSession, root: str) -> DataFrame:
     """Symbols with stored ticks but no model, with their distinct tick counts."""
-    _, dropped = supported_symbols_split(spark, root)
+    _, dropped = supported_symbols_split(spark, root, ("symbol", "seq"))
     return dropped.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_ticks"))
 
 
 def model_route(spark: SparkSession, root: str) -> DataFrame:
     """Each tick with its symbol's model."""
-    return (FC.model_route(distinct_history(spark, root), _models(spark, root))
+    return (FC.model_route(distinct_history(spark, root, ("symbol", "seq")), _models(spark, root))
             .select("symbol", "seq", "model_id", "weights", "bias"))
 
 
 def feature_sequence(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Each tick's model input: the last k of [open, high, low, close, price]."""
-    return distinct_history(spark, root).select("symbol", "seq", sequence_of(k).alias("features"))
+    ticks = distinct_history(spark, root, ("symbol", "seq", *SEQUENCE_FIELDS))
+    return ticks.select("symbol", "seq", sequence_of(k).alias("features"))
 
 
 def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
     """Each tick's [low, close, price] scaled by its own minimum and range."""
-    return FC.with_scaling(distinct_history(spark, root)).select("symbol", "seq", "seq_min", "seq_range", "scaled")
+    ticks = distinct_history(spark, root, FORECAST_INPUT)
+    return FC.with_scaling(ticks).select("symbol", "seq", "seq_min", "seq_range", "scaled")
 
 
-def scored_ticks(spark: SparkSession, root: str) -> DataFrame:
+def scored_ticks(spark: SparkSession, root: str, columns: Sequence[str] = FORECAST_INPUT) -> DataFrame:
     """Every distinct tick with a model, routed, scaled, scored and unscaled."""
-    return FC.forecast(distinct_history(spark, root), _models(spark, root))
+    return FC.forecast(distinct_history(spark, root, columns), _models(spark, root))
 
 
 def model_score(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +103,7 @@ def forecast_records(scored: DataFrame) -> DataFrame:
 
 def forecast_record(spark: SparkSession, root: str) -> DataFrame:
     """The nine published forecast fields per scored tick, plus seq and ts."""
-    return forecast_records(scored_ticks(spark, root))
+    return forecast_records(scored_ticks(spark, root, TICK_COLUMNS))
 
 
 def _errors(spark: SparkSession, root: str) -> DataFrame:

@@ -48,7 +48,7 @@ def forecast_backfill_job(spark: SparkSession, root: str, out: str | None = None
     """Score the whole stored history with the registry and write forecast
     records by day (a NULL day for ticks without a time); overwritten on re-run."""
     out = out or fresh_dir(spark, "forecast_backfill")
-    scored = forecasts.scored_ticks(spark, root)
+    scored = forecasts.scored_ticks(spark, root, forecasts.TICK_COLUMNS)
     records = (scored.withColumn("timestamp", utc_readable("ts"))
                .select(*forecasts.FORECAST_RECORD_COLUMNS, "model_id")
                .withColumn("day", utc_day("ts")))

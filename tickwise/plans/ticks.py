@@ -9,7 +9,6 @@ from tickwise.functions.core import utc_day, utc_readable
 from tickwise.functions.labels import rsi_zone
 from tickwise.operators import indicators as I
 from tickwise.operators import ticks as K
-from tickwise.operators.summary import event_order
 from tickwise.sources import tables
 
 INDICATOR_RECORD_COLUMNS = ("symbol", "price", "open", "high", "low", "close", "volume", "timestamp",
@@ -165,10 +164,7 @@ def macd_crossovers(spark: SparkSession, root: str) -> DataFrame:
 def latest_indicator_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's latest indicator values and its number of valid ticks."""
     cols = ("seq", "ts", "close", "rsi", "bb_high", "bb_low", "bb_mid", "macd", "macd_signal", "macd_hist")
-    latest = event_order("ts", "seq")
-    return (I.indicators(_closes(spark, root)).groupBy("symbol")
-            .agg(*[F.max_by(c, latest).alias(c) for c in cols], F.count(F.lit(1)).alias("n_ticks"))
-            .select("symbol", *cols, "n_ticks"))
+    return I.latest_indicators(_closes(spark, root)).select("symbol", *cols, "n_ticks")
 
 
 def daily_volatility(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ tail gives every new tick the history its frames need and lets the EMA seed
 decay below double precision, so positions are numbered, blocked and
 evaluated in parallel exactly as for stored history.
 
-The tail is a table versioned by batch id (``state/batch_id=N``), and
+Tails alternate between two folders (``state/0`` and ``state/1``), and
 results go to ``results/batch_id=N``; a replayed batch reads the tail of the
 batch before it and overwrites its own folders, so restarts neither lose
 nor repeat rows.  Values equal ``streaming.indicators``.
@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -40,18 +40,18 @@ TAIL_SCHEMA = T.StructType([
     T.StructField("pos", T.LongType()),
 ])
 OUTPUT_COLUMNS = KEY_FIELDS + ("late",) + INDICATOR_FIELDS
-# Offsets stay below 2**40 in one topic partition; (partition, offset) packs into one arrival key.
-_OFFSET_BITS = 40
+ARRIVAL = ("partition", "seq")
 
 
-def arrival_key() -> Column:
-    return F.shiftleft(F.col("partition").cast("long"), _OFFSET_BITS) + F.col("seq")
+def tail_path(state: str, batch_id: int) -> str:
+    """Where a batch leaves its tail; only the next batch reads it."""
+    return f"{state}/{batch_id % 2}"
 
 
 def read_tail(spark: SparkSession, state: str, batch_id: int) -> DataFrame:
     if batch_id == 0:
         return spark.createDataFrame([], TAIL_SCHEMA)
-    return spark.read.schema(TAIL_SCHEMA).parquet(f"{state}/batch_id={batch_id - 1}")
+    return spark.read.schema(TAIL_SCHEMA).parquet(tail_path(state, batch_id - 1))
 
 
 def indicators_for_batch(spark: SparkSession, messages: DataFrame, tail: DataFrame,
@@ -60,18 +60,16 @@ def indicators_for_batch(spark: SparkSession, messages: DataFrame, tail: DataFra
     """(rows, next tail, cached intermediate) for one micro-batch of topic
     messages; unpersist the third once both are written."""
     halo = I.indicator_halo(periods.rsi, periods.bands, periods.short, periods.long, periods.signal)
-    ticks = G.tick_cast(messages).filter(F.col("is_valid")).withColumn("_arrival", arrival_key())
+    ticks = G.tick_cast(messages).filter(F.col("is_valid"))
     known = tail.groupBy("symbol").agg(F.max("pos").alias("_count"), F.max("ts").alias("_max_ts"),
                                        F.count(F.lit(1)).alias("_tail_n"))
-    flagged = (prior_max_ts(ticks, ("symbol",), "_arrival").join(known, "symbol", "left")
+    flagged = (prior_max_ts(ticks, ("symbol",), ARRIVAL).join(known, "symbol", "left")
                .withColumn("late", F.coalesce(F.col("ts") < F.greatest("prior_max_ts", "_max_ts"),
                                               F.lit(False))))
     cols = ["symbol", "partition", "seq", "ts", "close"]
     union = (flagged.filter(~F.col("late")).select(*cols, F.lit(False).alias("_tail"))
-             .unionByName(tail.select(*cols, F.lit(True).alias("_tail")))
-             .withColumn("_arrival", arrival_key()))
-    numbered = S.number_series(union, ("symbol",), ("ts", "seq", "partition"), key="_arrival",
-                               method="buckets")
+             .unionByName(tail.select(*cols, F.lit(True).alias("_tail"))))
+    numbered = S.number_series(union, ("symbol",), ("ts", "seq", "partition"), method="buckets")
     base = known.select("symbol", (F.col("_count") - F.col("_tail_n")).alias("_base"))
     numbered = (numbered.join(base, "symbol", "left")
                         .withColumn(S.POS, F.col(S.POS) + F.coalesce(F.col("_base"), F.lit(0)))
@@ -99,7 +97,7 @@ def blocked_batches(results: str, state: str, periods: Periods = Periods(),
                                                        periods, block_rows)
         try:
             rows.write.mode("overwrite").parquet(f"{results}/batch_id={batch_id}")
-            next_tail.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+            next_tail.write.mode("overwrite").parquet(tail_path(state, batch_id))
         finally:
             cached.unpersist()
     return write
