@@ -1,14 +1,19 @@
 """Quote polling and the HTTP sink with in-process transports (no network)."""
 
 import json
+import uuid
+from functools import partial
+from pathlib import Path
 
 import pytest
 
+from tickwise.plans import jobs
 from tickwise.sources import http, quotes
+from tickwise.streaming.jobs import post_records
 
 
 def fake_quotes():
-    # A made-up quote service: one symbol fails, one is rate limited.
+    # Quote service made up for the tests: one symbol fails, one is rate limited.
     def get(symbol):
         if symbol == "DOWN":
             raise OSError("unreachable")
@@ -58,3 +63,28 @@ def test_http_sink_posts_every_row_as_json(spark):
     assert [json.loads(r.body) for r in http.json_rows(df).orderBy("body").collect()] == [
         {"id": 1, "s": None}, {"id": 2, "s": "x"}]
     http.http_sink(df, lambda: Flaky(0), backoff=0)
+
+
+def test_polled_quotes_become_messages(spark, scratch):
+    symbols = spark.createDataFrame([("AAA",), ("BBB",), ("DOWN",), ("SLOW",)], "symbol string")
+    sent = jobs.quote_poll_job(symbols, fake_quotes, 7, f"{scratch}/poll").collect()
+    assert sorted(r.symbol for r in sent) == ["AAA", "BBB"]
+    assert all(float(json.loads(r.value)["price"]) == 1.5 for r in sent)
+    assert spark.read.parquet(f"{scratch}/poll/rejects").count() == 2
+
+
+def to_folder(folder):
+    """Stands in for an endpoint: every body it gets becomes a file."""
+    def post(body):
+        (Path(folder) / uuid.uuid4().hex).write_text(body)
+        return 200
+    return post
+
+
+def test_appended_records_are_posted_once(spark, scratch):
+    received = Path(scratch) / "received"
+    received.mkdir()
+    for first in (0, 10):           # the second run starts where the first ended
+        spark.range(first, first + 5).write.mode("append").parquet(f"{scratch}/records")
+        post_records(spark, f"{scratch}/records", partial(to_folder, str(received)), f"{scratch}/posts").awaitTermination()
+    assert sorted(json.loads(f.read_text())["id"] for f in received.iterdir()) == [*range(5), *range(10, 15)]

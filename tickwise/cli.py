@@ -1,7 +1,9 @@
 """Run a tickwise job from the command line.
 
     python -m tickwise.cli indicator-stream --topic-files /landing/topic --out /shared/live
-    python -m tickwise.cli indicator-stream --kafka broker:9092 --topic market.ticks --out /shared/live
+    python -m tickwise.cli indicator-stream --kafka broker:9092 --out /shared/live
+    python -m tickwise.cli results-post --records /shared/live/records --post-to http://api/results --out /shared/posts
+    python -m tickwise.cli quote-poll --root /data/market --quotes-url http://api/ticker --kafka broker:9092 --out /shared/polls
     python -m tickwise.cli indicator-backfill --root /data/market --out /shared/backfill
 
 Stream jobs run until stopped (or, with --once, until the input available at
@@ -11,10 +13,16 @@ start is consumed) and resume from their checkpoints under --out.
 from __future__ import annotations
 
 import argparse
+import time
+from functools import partial
 
+from tickwise.operators import ingest
 from tickwise.plans import jobs as batch_jobs
+from tickwise.plans.records import DEFAULT_SYMBOL
 from tickwise.session import build_session
 from tickwise.sources import tables
+from tickwise.sources.http import http_poster
+from tickwise.sources.quotes import http_transport
 from tickwise.streaming import blocked
 from tickwise.streaming import jobs as stream_jobs
 from tickwise.streaming.sources import kafka_stream, topic_files_stream
@@ -26,7 +34,7 @@ BATCH = {
     "quote-publish": batch_jobs.quote_publish_job,
     "dashboard-refresh": batch_jobs.dashboard_refresh_job,
 }
-STREAMS = ("indicator-stream", "forecast-stream", "summary-stream", "results-upsert", "landing-stream")
+STREAMS = ("results-post", "indicator-stream", "forecast-stream", "summary-stream", "results-upsert", "landing-stream")
 
 
 def _messages(spark, args):
@@ -35,12 +43,35 @@ def _messages(spark, args):
     return topic_files_stream(spark, args.topic_files, args.max_files_per_trigger)
 
 
+def _batch_options(args) -> dict:
+    if args.job == "quote-publish":
+        return {"kafka_servers": args.kafka, "topic": args.topic}
+    return {"symbol": args.symbol} if args.job == "dashboard-refresh" else {}
+
+
+def _poll_quotes(spark, args) -> None:
+    """Poll all listed symbols again and again, each poll in its own folder."""
+    while True:
+        started = time.time()
+        poll_id = int(started * 1000)
+        batch_jobs.quote_poll_job(tables.symbols(spark, args.root), partial(http_transport, args.quotes_url), poll_id,
+                                  f"{args.out}/{poll_id}", args.kafka, args.topic)
+        if args.once:
+            return
+        time.sleep(max(0.0, started + args.poll_seconds - time.time()))
+
+
 def _start_stream(spark, args):
     trigger = {"availableNow": True} if args.once else {"processingTime": args.trigger}
+    if args.job == "results-post":
+        return [stream_jobs.post_records(spark, args.records, partial(http_poster, args.post_to),
+                                         f"{args.out}/checkpoint", trigger)]
     msgs, out = _messages(spark, args), args.out
     if args.job == "indicator-stream" and args.busy_symbols:
         return [blocked.blocked_indicator_stream(msgs, f"{out}/rows", f"{out}/state", f"{out}/checkpoint",
-                                                 trigger=trigger)]
+                                                 trigger=trigger),
+                stream_jobs.append_to(ingest.quarantine(msgs), f"{out}/quarantine", f"{out}/quarantine-checkpoint",
+                                      trigger)]
     if args.job == "indicator-stream":
         return stream_jobs.indicator_stream(msgs, f"{out}/records", f"{out}/quarantine", f"{out}/checkpoints",
                                             trigger=trigger)
@@ -57,11 +88,16 @@ def _start_stream(spark, args):
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="tickwise")
-    p.add_argument("job", choices=sorted(BATCH) + list(STREAMS))
+    p.add_argument("job", choices=[*sorted(BATCH), "quote-poll", *STREAMS])
     p.add_argument("--root", help="folder of the stored tables")
     p.add_argument("--out", required=True, help="folder for the job's tables and checkpoints")
-    p.add_argument("--kafka", help="Kafka bootstrap servers for stream jobs")
-    p.add_argument("--topic", default="market.ticks")
+    p.add_argument("--kafka", help="Kafka bootstrap servers to read from or publish to")
+    p.add_argument("--topic", default=ingest.DEFAULT_TOPIC)
+    p.add_argument("--symbol", default=DEFAULT_SYMBOL, help="dashboard-refresh: the symbol to show")
+    p.add_argument("--quotes-url", help="quote-poll: answers ?symbol=... with a quote")
+    p.add_argument("--poll-seconds", type=float, default=1.0, help="quote-poll: time from one poll to the next")
+    p.add_argument("--records", help="results-post: the table whose new rows are posted")
+    p.add_argument("--post-to", help="results-post: address that takes each row as JSON")
     p.add_argument("--topic-files", help="folder of landed topic files for stream jobs")
     p.add_argument("--max-per-trigger", type=int, default=500_000)
     p.add_argument("--max-files-per-trigger", type=int, default=None)
@@ -73,7 +109,10 @@ def main(argv: list[str] | None = None) -> None:
     args = p.parse_args(argv)
     spark = build_session(f"tickwise-{args.job}", master=args.master)
     if args.job in BATCH:
-        BATCH[args.job](spark, args.root, out=args.out).write.format("noop").mode("overwrite").save()
+        BATCH[args.job](spark, args.root, out=args.out, **_batch_options(args)).write.format("noop").mode("overwrite").save()
+        return
+    if args.job == "quote-poll":
+        _poll_quotes(spark, args)
         return
     queries = _start_stream(spark, args)
     for q in queries:

@@ -5,6 +5,8 @@ table read back."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tickwise.plans import forecasts, ticks
 from tickwise.plans.records import DEFAULT_SYMBOL
 from tickwise.session import fresh_dir
 from tickwise.sources import tables
+from tickwise.sources.quotes import Transport, quote_fetch
 from tickwise.sources.topic import publish_to_files, publish_to_kafka
 from tickwise.streaming.jobs import landed_ticks
 
@@ -66,23 +69,37 @@ def tick_landing_job(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(f"{out}/ticks").select(*LANDED_COLUMNS)
 
 
-def quote_publish_job(spark: SparkSession, root: str, out: str | None = None,
-                      kafka_servers: str | None = None) -> DataFrame:
-    """Producer job: accepted responses become JSON wire ticks keyed by
-    symbol and are published (to Kafka when servers are given, else to topic
-    files); rejected responses are kept in a rejects table.  A poll with no
-    accepted response publishes nothing."""
-    out = out or fresh_dir(spark, "quote_publish")
-    accepted, rejected = G.response_filter(tables.quote_responses(spark, root))
+def publish_quotes(responses: DataFrame, out: str, kafka_servers: str | None = None,
+                   topic: str = G.DEFAULT_TOPIC) -> DataFrame:
+    """Accepted responses become JSON wire ticks keyed by symbol and are
+    published as topic files, and to Kafka when servers are given; rejected
+    responses are kept in a rejects table.  A poll with no accepted response
+    publishes nothing."""
+    accepted, rejected = G.response_filter(responses)
     rejected.write.mode("overwrite").parquet(f"{out}/rejects")
-    messages = G.topic_messages(G.quote_normalize(accepted))
+    messages = G.topic_messages(G.quote_normalize(accepted), topic)
     if kafka_servers:
         publish_to_kafka(messages, kafka_servers)
     publish_to_files(messages.withColumn("value", F.col("value_text")), f"{out}/topic")
-    return (spark.read.parquet(f"{out}/topic")
+    return (responses.sparkSession.read.parquet(f"{out}/topic")
             .select("response_id", "symbol", "key", F.col("value").cast("string").alias("value")))
 
 
+def quote_publish_job(spark: SparkSession, root: str, out: str | None = None,
+                      kafka_servers: str | None = None, topic: str = G.DEFAULT_TOPIC) -> DataFrame:
+    """Producer job over stored quote responses."""
+    return publish_quotes(tables.quote_responses(spark, root), out or fresh_dir(spark, "quote_publish"),
+                          kafka_servers, topic)
+
+
+def quote_poll_job(symbols: DataFrame, make_transport: Callable[[], Transport], poll_id: int, out: str,
+                   kafka_servers: str | None = None, topic: str = G.DEFAULT_TOPIC) -> DataFrame:
+    """Fetch one quote per symbol and publish what was accepted.  The responses
+    are stored before they are used, so every symbol is asked once per poll."""
+    quote_fetch(symbols, make_transport, poll_id).write.mode("overwrite").parquet(f"{out}/responses")
+    return publish_quotes(symbols.sparkSession.read.parquet(f"{out}/responses"), out, kafka_servers, topic)
+
+
 def dashboard_refresh_job(spark: SparkSession, root: str, symbol: str = DEFAULT_SYMBOL,
                           out: str | None = None) -> DataFrame:
     """Dashboard refresh: posted records selected by symbol with fallback;

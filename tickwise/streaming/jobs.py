@@ -16,6 +16,7 @@ from tickwise.functions.core import utc_day, utc_readable
 from tickwise.operators import forecast as FC
 from tickwise.operators import ingest as G
 from tickwise.operators import summary as SU
+from tickwise.sources.http import Poster, http_stream_sink
 from tickwise.streaming.indicators import INDICATOR_FIELDS, Periods, stream_indicators
 
 BATCH_ID = "batch_id"
@@ -132,6 +133,16 @@ def indicator_stream(messages: DataFrame, results_table: str, quarantine_table:
     ]
 
 
+def post_records(spark: SparkSession, records: str, make_poster: Callable[[], Poster], checkpoint: str,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Post every row that another job appends to the table `records`, each as
+    a JSON object.  The checkpoint remembers what was posted before a restart."""
+    rows = spark.readStream.schema(spark.read.parquet(records).schema).parquet(records)
+    writer = (rows.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(http_stream_sink(make_poster)))
+    return _trigger(writer, trigger).start()
+
+
 def forecast_rows(messages: DataFrame, models: DataFrame) -> DataFrame:
     """Stateless scoring of every message with symbol and ts whose symbol has
     a model (a stream-static join with the registry)."""
