@@ -76,7 +76,16 @@ def test_mix_meets_targets_and_repeats_itself(spark, rows):
     for group in by_source.values():
         taken = sum(r["size"] * r.copies for r in group)
         assert abs(taken - group[0].target) <= max(r["size"] for r in group) + 1
-    assert mixing.take(docs, mixing.mix(docs)).count() == sum(r.copies * (2 if r.id == 205 else 1) for r in mixed)
+    assert mixing.take(mixing.mix(docs, whole=True)).count() == sum(r.copies for r in mixed)
+
+
+def test_mix_takes_rows_without_an_id_and_repeated_ids_by_their_own_count(spark):
+    rows = [(None, f"no id {i}", "a") for i in range(6)] + [(7, f"same id {i}", "a") for i in range(6)] + [(8, "b " * 36, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix(docs, weight=F.lit(1), whole=True).collect()
+    taken = Counter((r.doc_id, r.text) for r in mixing.take(mixing.mix(docs.repartition(3), weight=F.lit(1), whole=True)).collect())
+    assert taken == Counter({(r.id, r.doc.text): r.copies for r in mixed if r.copies})
+    assert {r[:2] for r in rows} == set(taken) and set(taken.values()) == {1}
 
 
 def test_near_duplicates_match_all_pairs(spark, rows):

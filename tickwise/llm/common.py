@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.session import work_dir
+from tickwise.session import fresh_dir, work_dir
 
 # Space, tab, line feed, vertical tab, form feed and carriage return part words.
 BLANKS = " \t\n\x0b\f\r"
@@ -30,6 +30,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """`df` written once as Parquet to the work folder; for rows with texts, which
+    take several times the space in a checkpoint."""
+    folder = fresh_dir(df.sparkSession, "rows")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def small_side(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     """`df`, marked for broadcast only if it has at most `max_rows` rows.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import saved, small_side, words
+from tickwise.llm.common import saved, small_side, stored, words
 
 UNIT = 1 << 20          # expected copies are counted in these parts of one
 MAX_REPEATS = 3
@@ -45,13 +45,14 @@ def source_targets(sizes: DataFrame, weight: Column, max_repeats: int = MAX_REPE
 
 
 def _positions(rows: DataFrame) -> DataFrame:
-    """Add `nth`, each row's place from 0 in its source, by size and id hash.
+    """Add `nth`, each row's place from 0 in its source, by size, id hash and text hash.
 
     A global sort deals even one huge source over many tasks; a row's place is
     its place in its partition plus what earlier partitions hold of its source.
     """
-    ordered = rows.repartitionByRange("source", "size", "tie").sortWithinPartitions("source", "size", "tie")
-    ordered = saved(ordered.withColumn("at", F.monotonically_increasing_id()))
+    order = ["source", "size", "tie", "text_tie"]
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id())
+    ordered = stored(ordered) if "doc" in rows.columns else saved(ordered)
     part = F.shiftright("at", 33)
     before = F.coalesce(F.sum("n").over(Window.partitionBy("source").orderBy("part").rowsBetween(
         Window.unboundedPreceding, -1)), F.lit(0))
@@ -63,18 +64,21 @@ def _positions(rows: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, weight: Column | None = None, seed: int = 17, text: str = "text",
-        ident: str = "doc_id", source: str = "source", max_repeats: int = MAX_REPEATS) -> DataFrame:
+        ident: str = "doc_id", source: str = "source", max_repeats: int = MAX_REPEATS,
+        whole: bool = False) -> DataFrame:
     """How often the mix takes each document: columns id, source, size (words),
-    source_size, target (of the source) and copies.
+    source_size, target (of the source) and copies; if `whole`, also doc (the input row).
 
     `weight` is a column expression over one row per source; by default weights
     1, 2, 3 repeat.  Null sources form one source, null texts have size 0, and a
     source without words has target 0 and is not taken.  Equal input gives equal
     output, however it is partitioned.
     """
-    rows = docs.select(F.col(ident).alias("id"), F.col(source).cast("string").alias("source"),
+    doc = [F.struct("*").alias("doc")] if whole else []
+    rows = docs.select(*doc, F.col(ident).alias("id"), F.col(source).cast("string").alias("source"),
                        F.size(words(F.col(text))).cast("long").alias("size"),
-                       F.xxhash64(F.col(ident), F.lit(seed)).alias("tie"))
+                       F.xxhash64(F.col(ident), F.lit(seed)).alias("tie"),
+                       F.xxhash64(F.col(text), F.lit(seed)).alias("text_tie"))
     rows = _positions(rows)
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = saved(source_targets(sizes, weight if weight is not None else cycling_weights(), max_repeats)
@@ -88,12 +92,12 @@ def mix(docs: DataFrame, weight: Column | None = None, seed: int = 17, text: str
         return F.shiftright(start + rate * nth, UNIT.bit_length() - 1)
 
     copies = passed(F.col("nth") + 1) - passed(F.col("nth"))
-    return joined.select("id", "source", "size", "source_size", "target", copies.alias("copies"))
+    return joined.select(*["doc"] * whole, "id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
-def take(docs: DataFrame, mixed: DataFrame, ident: str = "doc_id") -> DataFrame:
-    """The mixed corpus itself: every document as often as `mixed` says."""
-    counts = mixed.where("copies > 0").select(F.col("id").alias("_mix_id"), "copies")
-    rows = docs.select(F.struct("*").alias("doc")).join(
-        counts, F.col("doc").getField(ident) == F.col("_mix_id"))
-    return rows.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
+def take(mixed: DataFrame) -> DataFrame:
+    """The mixed corpus itself: every row of a `whole` mix as often as its copies say.
+
+    Each row brings its own count, so ids may be null or repeated."""
+    times = F.sequence(F.lit(1), F.col("copies").cast("int"))
+    return mixed.where("copies > 0").select("doc", F.explode(times)).select("doc.*")
