@@ -94,6 +94,13 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert all(got[i] == i for i in range(40)) and got[202] == 202 and got[203] == 203
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    same, other, third = ("one two three four five six " + x for x in ("same", "other " * 9, "third " * 30))
+    rows = [(9, same), (4, same), (4, same), (None, same), (None, other), (None, other), (5, third), (5, third), (5, "short"), (6, None)]
+    got = neardup.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert Counter(map(tuple, got)) == Counter([(4, same), (None, other), (5, third), (5, "short"), (6, None)])
+
+
 def test_texts_with_a_common_passage_are_grouped_by_what_else_they_share(spark, monkeypatch):
     rng = random.Random(8)
     passage, rows = words(rng, 100), []

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import BLANKS, saved, small_side
+from tickwise.llm.common import BLANKS, saved, small_side, stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -132,7 +132,8 @@ def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             sums = [np.add.reduceat(np.append(_mix(region, salt), np.uint64(0)), start) if len(start) else start for salt in (3, 4)]
             content = np.stack([*sums, count.astype(np.uint64)], axis=1) if len(start) else np.zeros((0, 3), np.uint64)
             full = count > 0
-            yield pd.DataFrame({"id": ids[full], "content": [x.tobytes() for x in content[full]], "bands": list(bands[full])})
+            if full.any():
+                yield pd.DataFrame({"id": ids[full], "content": [x.tobytes() for x in content[full]], "bands": list(bands[full])})
 
 
 def _packed_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -267,6 +268,17 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def _grouped(ids: DataFrame) -> DataFrame:
+    """The group of each id that is not its group's smallest, from a table of id and text."""
+    ids = ids.select("id", F.coalesce("text", F.lit("")).alias("text"))
+    features = saved(ids.mapInPandas(_features, FEATURES))
+    texts = saved(features.groupBy("content").agg(F.min(F.struct("id", "bands")).alias("first")).select("content", "first.*"))
+    groups = linked_groups(texts, ids).withColumnRenamed("id", "text_id")
+    copies = features.select("id", "content").join(texts.select("content", F.col("id").alias("text_id")), "content")
+    return saved(copies.join(groups, "text_id", "left").select("id", F.coalesce("group", "text_id").alias("group"))
+                 .where("id != group").distinct())
+
+
 def duplicate_groups(docs: DataFrame, text: str = "text", ident: str = "doc_id") -> DataFrame:
     """Each document's group of near-duplicates: `doc` (the input row) and `group`,
     the smallest id in it.
@@ -275,18 +287,22 @@ def duplicate_groups(docs: DataFrame, text: str = "text", ident: str = "doc_id")
     Null, empty and blank texts resemble nothing and are groups of their own, as are
     rows without an id, whose group is null.
     """
-    ids = docs.select(F.col(ident).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).where("id IS NOT NULL")
-    features = saved(ids.mapInPandas(_features, FEATURES))
-    texts = saved(features.groupBy("content").agg(F.min(F.struct("id", "bands")).alias("first")).select("content", "first.*"))
-    groups = linked_groups(texts, ids).withColumnRenamed("id", "text_id")
-    copies = features.select("id", "content").join(texts.select("content", F.col("id").alias("text_id")), "content")
-    grouped = saved(copies.join(groups, "text_id", "left").select("id", F.coalesce("group", "text_id").alias("group"))
-                    .where("id != group").distinct())
+    grouped = _grouped(docs.select(F.col(ident).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL"))
     rows = docs.select(F.struct("*").alias("doc")).withColumn("id", F.col("doc").getField(ident).cast("long"))
     return rows.join(small_side(grouped), "id", "left").select("doc", F.coalesce("group", "id").alias("group"))
 
 
 def one_of_each(docs: DataFrame, text: str = "text", ident: str = "doc_id") -> DataFrame:
-    """The documents whose id names their group: one of each, and all without an id."""
-    return duplicate_groups(docs, text, ident).where(
-        F.col("group").isNull() | (F.col("group") == F.col("doc").getField(ident).cast("long"))).select("doc.*")
+    """One document of each group of near-duplicates, the one with the smallest id.
+
+    Rows are told apart by keys of their own, so ids may be null or repeated; a row
+    without an id stays only if no other in its group has one.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("id")))
+    grouped = _grouped(rows.select("id", F.col("doc").getField(text).alias("text")))
+    members = saved(grouped.unionByName(grouped.select(F.col("group").alias("id"), "group").distinct()))
+    name = F.col("doc").getField(ident)
+    kept = saved(members.join(rows.select("id", name.isNull().alias("unnamed"), name.alias("name")), "id")
+                 .groupBy("group").agg(F.min(F.struct("unnamed", "name", "id")).alias("first")).select("first.id"))
+    others = saved(members.join(small_side(kept), "id", "left_anti").select("id"))
+    return rows.join(small_side(others), "id", "left_anti").select("doc.*")
