@@ -174,6 +174,23 @@ def test_main_text_leaves_out_what_stands_beside_the_article():
     assert extract.main_text(None) == extract.main_text("") == ""
 
 
+STORY = "The story of the fox and the hound is one that was told by many of the old people in this town."
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form id=f><div><p>{}</div></form>",
+    "<div class='content-sidebar-wrap'><article><p>{}</article><div class=sidebar><p>{other}</div></div>",
+    "<div class='has-sidebar'><main><p>{}</main></div><div class=comments><p>{other}<p>{other}<p>{other}</div>",
+    "<html class='has-sidebar'><div class='has-sidebar'><p>{}</div>",
+    "<html><head><title>x</title><meta charset=utf-8><body><p>{}",
+    "<head><title>x</title><script>'<p>'</script><p>{}",
+    "<article><p>{}</article><div class=comments><article><p>{other}</article><article><p>{other}</article></div>",
+    "<article><p>{}</article><div class=related><article><p>{other}</article></div><form><p>{other}</form>",
+])
+def test_main_text_is_found_inside_wrappers_and_after_an_open_head(page):
+    assert extract.main_text(page.format(STORY, other=STORY.replace("fox", "cat"))) == STORY
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_tokens_equal_the_reference_encoder_and_decode(spark, rows):
     tiktoken = pytest.importorskip("tiktoken")

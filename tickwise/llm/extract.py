@@ -24,7 +24,7 @@ le la les de des et un une en est que qui dans pour sur par au aux avec ne pas c
 el los las del y que en un una por con para es se no lo su al como más pero sus le ya o este
 """.split())
 
-DROPPED = "script|style|noscript|template|svg|math|iframe|object|canvas|select|textarea|button|head"
+DROPPED = "script|style|noscript|template|svg|math|iframe|object|canvas|select|textarea|button|title"
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td
 tfoot th thead tr ul""".split())
@@ -38,6 +38,8 @@ ASIDE_NAMES = re.compile(
     r"notices?|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|search|nav|navbar|navigation|menu|menus|"
     r"breadcrumbs?|sidebar|side|aside|widget|related|recommended|share|sharing|social|footer|masthead|site-?header|topbar|"
     r"toolbar|pagination|pager|comments?|commentlist|disqus|replies|respond|complementary|contentinfo|skip-link)s?(?:$|[\s_-])", re.I)
+# Of these, what often outweighs the article that it belongs to.
+REPLIES = re.compile(r"comment|disqus|replies|respond|related|recommended", re.I)
 HIDDEN = re.compile(r"""\shidden(?:[\s=/>]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
 TOKEN = re.compile(
@@ -48,6 +50,9 @@ TOKEN = re.compile(
 
 LONG, SHORT = 200, 70          # characters
 MANY_LINKS, FEW_STOPS, MANY_STOPS = 0.5, 0.05, 0.15
+MOST, ELSEWHERE = 0.5, 0.25
+# What a section says about the text in it.
+PLAIN, UNSEEN, BESIDE, WRAPPER, THREAD, MAIN, ARTICLE, LISTED = range(8)
 
 
 @dataclass
@@ -65,14 +70,14 @@ class Block:
 def blocks(page: str) -> list[Block]:
     """The blocks of a page that hold text, in page order."""
     found: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]      # tag, number, aside, article
-    link, number, now = False, 0, None
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]      # tag, number, article
+    sections = [(0, PLAIN)]                                     # the number of the section around it, kind
+    link, now = False, None
     for m in TOKEN.finditer(page):
         text, tag = m["text"], m["tag"]
         if text is not None:
             if now is None:
-                _, _, aside, article = stack[-1]
-                now = Block(tuple(s[1] for s in stack), aside, article)
+                now = Block(tuple(s[1] for s in stack), False, stack[-1][2])
                 found.append(now)
             now.parts.append(text)
             if link:
@@ -81,6 +86,9 @@ def blocks(page: str) -> list[Block]:
         if tag is None:
             continue
         tag = tag.lower()
+        if tag in ("html", "head"):     # what a head may hold shows no text, and anything else ends it
+            now = None
+            continue
         if tag == "a":
             link = not m["end"]
         elif tag == "br" and now is not None:
@@ -88,8 +96,11 @@ def blocks(page: str) -> list[Block]:
         if tag in BLOCKS:
             now, link = None, False
         rest = m["rest"]
-        marked = bool(rest) and not m["end"] and (
-            bool(HIDDEN.search(rest)) or any(ASIDE_NAMES.search(x.strip("\"'")) for x in NAMES.findall(rest)))
+        hidden, names = False, []
+        if rest and not m["end"]:
+            hidden = bool(HIDDEN.search(rest))
+            names = [x for x in NAMES.findall(rest) if ASIDE_NAMES.search(x.strip("\"'"))]
+        marked = hidden or bool(names)
         if tag not in SECTIONS and not (marked and tag not in VOID):
             if m["end"] and any(s[0] == tag for s in stack):        # a marked element such as a span
                 del stack[max(i for i, s in enumerate(stack) if s[0] == tag):]
@@ -100,17 +111,71 @@ def blocks(page: str) -> list[Block]:
             if open_:
                 del stack[open_[-1]:]
         elif not rest.endswith("/"):
-            _, _, aside, article = stack[-1]
-            number += 1
+            _, around, article = stack[-1]
             article = article or tag in ("article", "main")
+            if tag == "main":
+                kind = MAIN
+            elif tag == "article":
+                kind = LISTED if marked else ARTICLE
+            elif tag == "body":
+                kind = PLAIN
+            elif hidden:
+                kind = UNSEEN
             # A header of the page stands beside the article, one inside it may hold its title.
-            aside = aside or (marked and tag not in ("body", "article", "main")) or tag in ASIDE or (
-                tag == "header" and not article)
-            stack.append((tag, number, aside, article))
+            elif tag in ASIDE and tag != "form" or tag == "header" and not article:
+                kind = BESIDE
+            elif marked or tag == "form":
+                kind = THREAD if any(map(REPLIES.search, names)) else WRAPPER
+            else:
+                kind = PLAIN
+            stack.append((tag, len(sections), article))
+            sections.append((around, kind))
             now = None
     for b in found:
         b.text = " ".join(html.unescape("".join(b.parts)).split())
-    return [b for b in found if b.text]
+    found = [b for b in found if b.text]
+    aside = _asides(found, sections)
+    for b in found:
+        b.aside = aside[b.section[-1]]
+    return found
+
+
+def _asides(found: list[Block], sections: list[tuple[int, int]]) -> list[bool]:
+    """Whether each section stands beside the article.
+
+    Marks hold for all that is inside, but some only name the layout of a wrapper
+    around the article.  So a main element is never beside it, and a form or a named
+    wrapper is not if it holds most of the page's text.  Neither is an article that
+    is the only one in such a wrapper; more of them are a list of teasers or comments.
+    The last two hold unless an article outside of all marks has a fair share of the text.
+    """
+    marks = (UNSEEN, BESIDE, WRAPPER, THREAD)
+    size, articles = [0] * len(sections), [0] * len(sections)
+    marked = [False] * len(sections)
+    for n, (around, kind) in enumerate(sections):
+        marked[n] = kind != MAIN and (marked[around] or kind in marks)
+    elsewhere = 0
+    for b in found:
+        own = max(len(b.text) - b.linked, 0)
+        size[b.section[-1]] += own
+        elsewhere += own * (b.article and not marked[b.section[-1]])
+    for n in range(len(sections) - 1, 0, -1):
+        around, kind = sections[n]
+        size[around] += size[n]
+        articles[around] += 1 if kind in (ARTICLE, LISTED) else articles[n]
+    beside = [0] * len(sections)        # the outermost section that puts this one beside the article
+    for n, (around, kind) in enumerate(sections[1:], 1):
+        alone = elsewhere < ELSEWHERE * size[n]
+        beside[n] = beside[around]
+        outer = sections[beside[n]][1]
+        if outer == UNSEEN:
+            continue
+        if kind == MAIN or kind == ARTICLE and outer == WRAPPER and articles[beside[n]] == 1 and alone:
+            beside[n] = 0
+        elif kind == UNSEEN or not beside[n] and (
+                kind in (BESIDE, THREAD) or kind == WRAPPER and not (alone and size[n] > MOST * size[0])):
+            beside[n] = n
+    return [n > 0 for n in beside]
 
 
 def judge(block: Block) -> bool | None:
