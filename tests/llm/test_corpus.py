@@ -165,6 +165,19 @@ def test_license_notices_across_lines():
     assert scan("") == [] and scan("The right of the people.") == []
 
 
+@pytest.mark.parametrize("text, names", [
+    ("This project is licensed under the MIT License.", ["MIT"]),
+    ("See the file, it is released under the MIT License and all rights reserved by others stay", ["MIT", "proprietary"]),
+    ("It was released under the MIT Press name, or licensed under the Apache License, Version 1.1.", []),
+    *((f"# {licenses._GNU.format('program', ';', kind, ';', version)} See it.", [name]) for kind, version, name in (
+        ("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Lesser General", "2.1", "LGPL-2.1"),
+        ("Lesser General", "3", "LGPL-3.0"), ("Affero General", "3", "AGPL-3.0"))),
+    ("Copyright Jo. " + (licenses._BSD + licenses._AS_IS).replace("COPYRIGHT HOLDER ", "REGENTS "), ["BSD-2-Clause"]),
+])
+def test_license_notices_inside_sentences_and_by_version(text, names):
+    assert [x[0] for x in licenses.Scanner().scan(text)] == names
+
+
 def test_main_text_leaves_out_what_stands_beside_the_article():
     story = "The story of the fox &amp; the hound is one that was told by many of the old people in this town."
     page = f"""<head><title>x</title></head><nav><a href="/">Home</a></nav><div class="ad">Buy the best of the shoes in the town

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -12,27 +13,73 @@ from pyspark.sql import functions as F
 MIN_DICE = 0.8
 FOUND = "array<struct<license:string,dice:double,first_word:int,n_words:int>>"
 
-# SPDX name of a licence and the notices by which texts state it.
+_GNU = ("This {} is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+        "published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version.")
+_AS_IS = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+          "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+          "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+          "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+          "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+          "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+          "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution. ")
+_MIT = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
+        "and to permit persons to whom the Software is furnished to do so, subject to the following conditions")
+_ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.")
+
+# SPDX name of a licence and the notices by which texts state it: short statements,
+# headers of source files, short licences whole, and the titles of long ones.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
                    "compliance with the License. You may obtain a copy of the License at"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the Software), to deal in the Software without restriction, including without limitation "
-            "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, "
-            "and to permit persons to whom the Software is furnished to do so, subject to the following conditions"),
+    ("MIT", _MIT),
+    ("MIT", _MIT + ": The above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software. THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, "
+            "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND "
+            "NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER "
+            "LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE "
+            "SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-3-Clause", _BSD + "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                            "or promote products derived from this software without specific prior written permission. " + _AS_IS),
+    ("BSD-2-Clause", _BSD + _AS_IS),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", _ISC),
+    ("ISC", _ISC + " THE SOFTWARE IS PROVIDED AS IS AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE "
+            "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY "
+            "SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR "
+            "PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION "
+            "WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                "option) any later version."),
+    ("GPL-3.0", _GNU.format("program", ":", "General", ",", "3")),
+    ("GPL-2.0", _GNU.format("program", ";", "General", ";", "2")),
+    ("LGPL-3.0", _GNU.format("program", ":", "Lesser General", ",", "3")),
+    ("LGPL-2.1", _GNU.format("library", ";", "Lesser General", ";", "2.1")),
+    ("LGPL-2.0", _GNU.format("library", ";", "Library General", ";", "2")),
+    ("AGPL-3.0", _GNU.format("program", ":", "Affero General", ",", "3")),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -49,8 +96,7 @@ TEMPLATES = (
 )
 
 _WORDS = re.compile(r"\w+").findall
-# Notices begin at the start of a line or sentence.
-_UNITS = re.compile(r"\n|(?<=[.!?:;])\s").split
+SHORT = 8               # words
 
 
 def _bigrams(words: list[str]) -> set[tuple[str, str]]:
@@ -62,7 +108,12 @@ class Scanner:
 
     def __init__(self, templates: tuple[tuple[str, str], ...] = TEMPLATES, min_dice: float = MIN_DICE):
         self.min_dice = min_dice
-        self.templates = [(name, _bigrams(_WORDS(text.lower()))) for name, text in templates]
+        worded = [(name, _WORDS(text.lower())) for name, text in templates]
+        self.templates = [(name, _bigrams(words)) for name, words in worded]
+        # Other versions differ from a template in a number only, so its numbers must be
+        # there, and so must the end of a short notice, which names the licence.
+        self.numbers = [{w for w in words if w.isdigit()} for _, words in worded]
+        self.ends = [set(zip(words[-2:], words[-1:])) if len(words) < SHORT else set() for _, words in worded]
         self.having: dict[tuple[str, str], list[int]] = {}
         for i, (_, pairs) in enumerate(self.templates):
             for pair in pairs:
@@ -74,42 +125,48 @@ class Scanner:
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """Notices in a text, in order and without overlap: licence, Dice
         coefficient, first word and number of words."""
-        units = [u for u in (_WORDS(x) for x in _UNITS(text.lower())) if u]
-        starts, total = [], 0
-        for u in units:
-            starts.append(total)
-            total += len(u)
+        words = _WORDS(text.lower())
+        pairs = list(zip(words, words[1:]))
+        places: dict[int, list[int]] = {}       # of each template's bigrams
+        for at, pair in enumerate(pairs):
+            for t in self.having.get(pair, ()):
+                places.setdefault(t, []).append(at)
         found = []
-        for i, unit in enumerate(units):
-            pairs = _bigrams(unit)
-            hits: dict[int, int] = {}
-            for pair in pairs & self.having.keys():
-                for t in self.having[pair]:
-                    hits[t] = hits.get(t, 0) + 1
-            # A first unit that shares less than this would only lower the coefficient.
-            for t in (t for t, n in hits.items() if n >= self.min_dice / 2 * len(pairs)):
-                if best := self._extend(units, i, t):
-                    found.append((best[0], self.templates[t][0], starts[i], best[1]))
+        for t, at in places.items():
+            low, high = self.bounds[t]
+            if len(at) < low or len({pairs[i] for i in at}) < low:
+                continue
+            need = math.ceil(low) - 1
+            for k in range(len(at) - need):
+                # Bigrams that a text repeats count once, so a part may be longer than its bound.
+                if at[k + need] - at[k] <= 2 * high and (best := self._extend(words, pairs, at[k], t)):
+                    found.append((best[0], best[1], self.templates[t][0], at[k], best[2]))
         out: list[tuple[str, float, int, int]] = []
-        taken: list[tuple[int, int]] = []
-        for dice, name, at, n in sorted(found, key=lambda x: (-x[0], -x[3], x[2], x[1])):
-            if all(at + n <= a or b <= at for a, b in taken):
-                taken.append((at, at + n))
+        taken = bytearray(len(words))
+        # Of notices that overlap, the one that explains most of the text most closely stays.
+        for dice, _, name, at, n in sorted(found, key=lambda x: (-x[0] * x[1], -x[0], -x[4], x[3], x[2])):
+            if not any(taken[at:at + n]):
+                taken[at:at + n] = b"\1" * n
                 out.append((name, dice, at, n))
         return sorted(out, key=lambda x: x[2])
 
-    def _extend(self, units: list[list[str]], i: int, t: int) -> tuple[float, int] | None:
-        """The best run of units from i on for a template: coefficient and words."""
-        low, high = self.bounds[t]
-        template, words, best = self.templates[t][1], [], None
-        for unit in units[i:]:
-            words = words + unit
-            pairs = _bigrams(words)
-            if len(pairs) > high:
+    def _extend(self, words: list[str], pairs: list[tuple[str, str]], start: int, t: int) -> tuple[float, int, int] | None:
+        """The best part from a word on for a template: coefficient, common bigrams and words."""
+        high, template, best = self.bounds[t][1], self.templates[t][1], None
+        seen: set[tuple[str, str]] = set()
+        common = 0
+        for i in range(start, len(pairs)):
+            if pairs[i] in seen:
+                continue
+            seen.add(pairs[i])
+            if len(seen) > high:
                 break
-            dice = 2 * len(pairs & template) / (len(pairs) + len(template)) if len(pairs) >= low else 0
-            if dice >= self.min_dice and (best is None or dice > best[0]):
-                best = (dice, len(words))
+            if pairs[i] in template:
+                common += 1
+                dice = 2 * common / (len(seen) + len(template))
+                if dice >= self.min_dice and (best is None or dice > best[0]) and self.ends[t] <= seen and (
+                        self.numbers[t].issubset(words[start:i + 2])):
+                    best = (dice, common, i + 2 - start)
         return best
 
 
