@@ -157,6 +157,16 @@ def test_boilerplate_goes_from_pages_but_not_from_copies(spark):
     assert got[55].text == "copied line one\ncopied line two"
 
 
+def test_boilerplate_goes_from_pages_that_hold_little_else(spark):
+    banner = "we and our partners use cookies to store what you read on this site"
+    rows = [(i, f"{banner}\npage {i} of {words(random.Random(i), 6)}", f"s{i}") for i in range(12)] + [(20, banner, "s1")]
+    article = [words(random.Random(i), 30) for i in range(50, 54)]
+    near = [(30 + i, "\n".join([*article, f"seen on {i}"]), f"s{i}") for i in range(12)]
+    docs = spark.createDataFrame(rows + near, "doc_id long, text string, source string")
+    got = {r.doc.doc_id: r.text for r in lines.without_boilerplate(docs).collect()}
+    assert got == {i: t for i, t, _ in near} | {i: t.replace(banner, "").strip() for i, t, _ in rows}
+
+
 def test_license_notices_across_lines():
     scan = licenses.Scanner().scan
     assert [x[0] for x in scan("Some text.\nReleased under the MIT License.\nAll rights reserved.")] == ["MIT", "proprietary"]

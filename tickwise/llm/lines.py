@@ -11,7 +11,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import BLANKS, saved, small_side
+from tickwise.llm import neardup
+from tickwise.llm.common import BLANKS, saved, small_side, stored
 
 MIN_SITES = 10
 SKETCH_BITS = 9         # 2^9 registers: a standard error of 4.6 %
@@ -39,8 +40,9 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, text: str =
 
     Lines are compared without the white space around them; lines without a word are
     never boilerplate.  Null sites count as one site, null texts stay null.  A text
-    that lies mostly in such lines is a copy of a whole document rather than a page
-    with boilerplate; it is left for document deduplication and keeps its lines.
+    that lies mostly in such lines and has a near-duplicate is a copy of a whole
+    document rather than a page with boilerplate; it is left for document deduplication
+    and keeps its lines.
     """
     rows = docs.select(F.struct("*").alias("doc")).select(
         "doc", F.col("doc").getField(text).alias("text"),
@@ -55,7 +57,12 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, text: str =
         F.collect_set(F.struct("at", "size")).alias("found")))
     rows = rows.join(small_side(found), "key", "left")
     size = F.aggregate("found", F.lit(0), lambda total, x: total + x["size"])
-    at: Column = F.when(size <= MOSTLY * F.char_length("text"), F.transform("found", lambda x: x["at"]))
+    mostly = stored(rows.where(size > MOSTLY * F.char_length("text")).select(
+        F.monotonically_increasing_id().alias("id"), "key", "text"))
+    copies = saved(mostly.join(small_side(neardup.with_likes(mostly.select("id", "text"))), "id", "left_semi")
+                   .select("key", F.lit(True).alias("copy")).distinct())
+    rows = rows.join(small_side(copies), "key", "left")
+    at: Column = F.when(F.col("copy").isNull(), F.transform("found", lambda x: x["at"]))
     rows = rows.select("doc", "text", F.coalesce(at, F.array().cast("array<int>")).alias("at"))
     kept = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains("at", i))
     return rows.select(

@@ -292,6 +292,12 @@ def duplicate_groups(docs: DataFrame, text: str = "text", ident: str = "doc_id")
     return rows.join(small_side(grouped), "id", "left").select("doc", F.coalesce("group", "id").alias("group"))
 
 
+def with_likes(rows: DataFrame) -> DataFrame:
+    """The ids of texts that have a near-duplicate, from a table of id (one for each row) and text."""
+    grouped = _grouped(rows)
+    return saved(grouped.select("id").unionByName(grouped.select(F.col("group").alias("id"))).distinct())
+
+
 def one_of_each(docs: DataFrame, text: str = "text", ident: str = "doc_id") -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
