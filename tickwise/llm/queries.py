@@ -1,12 +1,14 @@
 """Corpus jobs over stored tables.  Each takes `(spark, root)`, where `root` holds
-the tables `documents`, `pages` and `embeddings` as Parquet, and reads them whole."""
+the tables `documents`, `pages`, `embeddings`, `benchmark` and `labels` as Parquet, and
+reads them whole."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import balltree, bpe, extract, licenses, lines, mixing, neardup, quality, shards, warc
+from tickwise.llm import (balltree, bpe, extract, importance, interactions, licenses, lines, mixing, neardup, passages,
+                          quality, shards, warc)
 from tickwise.llm.common import table
 from tickwise.session import work_dir
 
@@ -87,3 +89,29 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     warc.write_archives(table(spark, root, "pages"), folder)
     return warc.read_archives(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def target_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document by its likeness to the benchmark, and draw a tenth."""
+    drawn = importance.resampled(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank", "n_words")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five filters remove in every order of applying them, for each source."""
+    def labelled(name: str):
+        return F.max(F.coalesce(F.col(name) == 1, F.lit(False))).alias(name)
+
+    labels = table(spark, root, "labels").groupBy(F.col("doc_id").alias("id")).agg(labelled("quality"), labelled("toxic"))
+    rows = interactions.failures(table(spark, root, "documents")).join(labels, "id", "left")
+    good, toxic = (F.coalesce(name, F.lit(False)) for name in ("quality", "toxic"))
+    steps = interactions.audit(rows.select("part", "fails", good.alias("good"), toxic.alias("toxic")))
+    return steps.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost",
+                        "toxic_lost", "shapley")
+
+
+def first_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's digest after passages that stand in earlier documents are removed."""
+    cut = passages.without_repeats(table(spark, root, "documents"))
+    gone = F.aggregate("removed", F.lit(0), lambda total, x: total + x["end"] - x["start"])
+    return cut.select("doc.doc_id", "n_words", gone.cast("long").alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
