@@ -75,8 +75,8 @@ def test_matrix_numbers_words_alike_in_all_shards(spark, rows, bits):
     assert len(terms) == len(set(terms.values())) == termmatrix.dictionary(shards).count()
     n = 0
     for s in shards.collect():
-        starts, ids, counts = (np.frombuffer(x, t) for x, t in ((s.starts, "<i8"), (s.terms, "<i8"), (s.counts, "<i4")))
+        starts, cells, counts = (np.frombuffer(x, t) for x, t in ((s.starts, "<i8"), (s.cells, "<i4"), (s.counts, "<i4")))
         for doc, a, b in zip(s.docs, starts, starts[1:]):
-            assert dict(zip((terms[i] for i in ids[a:b]), counts[a:b])) == Counter(re.findall(r"[^\x20\x09-\x0D]+", doc.text or ""))
+            assert dict(zip((terms[s.terms[i]] for i in cells[a:b]), counts[a:b])) == Counter(re.findall(r"[^\x20\x09-\x0D]+", doc.text or ""))
             n += 1
     assert n == len(rows)

@@ -3,7 +3,8 @@
 A shard is one row: some documents, and what words each of them holds how often, in
 compressed sparse row form.  Columns are numbered alike in all shards: a word's number
 is its 64-bit hash, so tasks need not agree on a dictionary first.  The few words that
-would share a number are found once all shards are written and get others."""
+would share a number are found once all shards are written and get others.  A shard
+lists its words once, and its cells point into that list."""
 
 from __future__ import annotations
 
@@ -21,11 +22,12 @@ from tickwise.llm.common import stored
 from tickwise.llm.tokens import split_words, text_groups, word_hashes
 
 ID_BITS = 64
+SHARD_BYTES = 4_000_000     # of text
 
 
 def _shard(bits: int, moved: dict[str, int]):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_groups(batches):
+        for batch in text_groups(batches, group_bytes=SHARD_BYTES):
             words, size = split_words(batch["text"])
             coded = words.dictionary_encode()
             names = coded.dictionary
@@ -40,23 +42,23 @@ def _shard(bits: int, moved: dict[str, int]):
             one = pa.array([0, len(batch)], pa.int32()), pa.array([0, len(names)], pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [pa.ListArray.from_arrays(one[0], batch["doc"]), pa.array([starts.astype("<i8").tobytes()]),
-                 pa.array([ids[column].astype("<i8").tobytes()]), pa.array([count.astype("<i4").tobytes()]),
+                 pa.array([column.astype("<i4").tobytes()]), pa.array([count.astype("<i4").tobytes()]),
                  pa.ListArray.from_arrays(one[1], names), pa.ListArray.from_arrays(one[1], pa.array(ids))],
-                ["docs", "starts", "terms", "counts", "words", "word_terms"])
+                ["docs", "starts", "cells", "counts", "words", "terms"])
     return build
 
 
 def dictionary(shards: DataFrame) -> DataFrame:
     """Every word of the matrix with its column number: word and term."""
-    return shards.select(F.explode(F.arrays_zip("words", "word_terms")).alias("w")).select(
-        F.col("w.words").alias("word"), F.col("w.word_terms").alias("term")).distinct()
+    return shards.select(F.explode(F.arrays_zip("words", "terms")).alias("w")).select(
+        F.col("w.words").alias("word"), F.col("w.terms").alias("term")).distinct()
 
 
 def _clashes(shards: DataFrame) -> list[str]:
     """Words that share their number with another.  Among n words about n^2 / 2^65 pairs do."""
-    words = shards.select(F.explode(F.arrays_zip("words", "word_terms")).alias("w"))
-    word = F.xxhash64("w.words")
-    shared = words.groupBy(F.col("w.word_terms").alias("term")).agg(F.min(word).alias("a"), F.max(word).alias("b")).where("a != b")
+    words = shards.select(F.explode(F.arrays_zip("words", "terms")).alias("w"))
+    word = F.hash("w.words")
+    shared = words.groupBy(F.col("w.terms").alias("term")).agg(F.min(word).alias("a"), F.max(word).alias("b")).where("a != b")
     terms = [r.term for r in shared.select("term").collect()]
     return [r.word for r in dictionary(shards).where(F.col("term").isin(terms)).collect()] if terms else []
 
@@ -66,11 +68,12 @@ def matrix(docs: DataFrame, bits: int = ID_BITS) -> DataFrame:
     document) and `text`, written to the work folder.
 
     A row holds `docs` in order; `starts`, the place where each document's cells begin,
-    and the end; `terms` and `counts`, the cells; and the words that occur in it as
-    `words` and `word_terms`.  Numbers are packed in little-endian order.  Null and empty
-    texts have no cells, repeated documents have rows of their own.
+    and the end; the words that occur in it as `words`, with their column numbers as
+    `terms`; and for each cell its place in those two as `cells` and how often the word
+    occurs as `counts`.  Packed numbers are little-endian.  Null and empty texts have no
+    cells, repeated documents have rows of their own.
     """
-    cell = "docs array<{}>, starts binary, terms binary, counts binary, words array<string>, word_terms array<long>"
+    cell = "docs array<{}>, starts binary, cells binary, counts binary, words array<string>, terms array<long>"
     schema = cell.format(docs.schema["doc"].dataType.simpleString())
     moved: dict[str, int] = {}
     while True:

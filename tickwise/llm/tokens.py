@@ -13,12 +13,13 @@ import pyarrow.compute as pc
 GROUP_BYTES = 16_000_000
 
 
-def text_groups(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about GROUP_BYTES of text, so that the arrays
-    made from a batch stay small; a longer text is a batch of its own."""
+def text_groups(batches: Iterator[pa.RecordBatch], text: str = "text", group_bytes: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `group_bytes` of text (GROUP_BYTES by default), so
+    that the arrays made from a batch stay small; a longer text is a batch of its own."""
+    group_bytes = group_bytes or GROUP_BYTES
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(), dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(size // GROUP_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(size // group_bytes)) + 1
         for a, b in pairwise([0, *cuts.tolist(), len(size)]):
             if b > a:
                 yield batch.slice(a, b - a)
