@@ -36,7 +36,8 @@ def failures(docs: DataFrame, text: str = "text", ident: str = "doc_id", part: s
         (100 * F.regexp_count(body, F.lit("[A-Z]")) > MAX_CAPITALS_PERCENT * F.char_length(body)).alias("capitals"),
         body.rlike(SYMBOLS).alias("symbols"))
     rows = saved(row_totals(matrix(docs.select(doc.alias("doc"), body.alias("text")))).select("doc.*", "n_words", "n_distinct"))
-    copied = rows.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Saved, so that the join below can split a text that many documents share.
+    copied = saved(rows.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     fails = [F.col("n_words") < MIN_WORDS, 100 * F.col("n_distinct") < MIN_DISTINCT_PERCENT * F.col("n_words"),
              F.col("capitals"), F.col("symbols"), F.coalesce(F.col("id") > F.col("first"), F.lit(False))]
     bits = sum((F.when(f, F.lit(1 << i)).otherwise(F.lit(0)) for i, f in enumerate(fails)), F.lit(0))
