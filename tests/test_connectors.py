@@ -25,7 +25,7 @@ def fake_quotes():
 
 def test_quote_fetch_one_response_per_symbol(spark):
     symbols = spark.createDataFrame([("AAA",), ("BBB",), ("DOWN",), ("SLOW",)], "symbol string")
-    got = {r.symbol: r for r in quotes.quote_fetch(symbols, fake_quotes, poll_id=7, tasks=2).collect()}
+    got = {r.symbol: r for r in quotes.fetch_quotes(symbols, fake_quotes, poll_id=7, tasks=2).collect()}
     assert set(got) == {"AAA", "BBB", "DOWN", "SLOW"}
     assert got["AAA"].status == 200 and json.loads(got["AAA"].body)["symbol"] == "AAA"
     assert got["DOWN"].status is None and got["SLOW"].status == 429
@@ -67,7 +67,7 @@ def test_http_sink_posts_every_row_as_json(spark):
 
 def test_polled_quotes_become_messages(spark, scratch):
     symbols = spark.createDataFrame([("AAA",), ("BBB",), ("DOWN",), ("SLOW",)], "symbol string")
-    sent = jobs.quote_poll_job(symbols, fake_quotes, 7, f"{scratch}/poll").collect()
+    sent = jobs.poll_quotes(symbols, fake_quotes, 7, f"{scratch}/poll").collect()
     assert sorted(r.symbol for r in sent) == ["AAA", "BBB"]
     assert all(float(json.loads(r.value)["price"]) == 1.5 for r in sent)
     assert spark.read.parquet(f"{scratch}/poll/rejects").count() == 2

@@ -63,11 +63,8 @@ def test_command_line_stream_jobs_run_once(spark, scratch):
     topic = f"{root}/tick_messages.parquet"
     for job in ("indicator-stream", "forecast-stream", "summary-stream", "results-upsert", "landing-stream"):
         cli_main([job, "--root", root, "--topic-files", topic, "--out", f"{scratch}/{job}", "--once"])
-    cli_main(["indicator-stream", "--busy-symbols", "--topic-files", topic, "--out", f"{scratch}/busy", "--once"])
     assert spark.read.parquet(f"{scratch}/indicator-stream/records").count() > 0
     assert spark.read.parquet(f"{scratch}/forecast-stream/records").count() > 0
     assert spark.read.parquet(f"{scratch}/summary-stream/summary").count() > 0
     assert spark.read.parquet(f"{scratch}/results-upsert/table").count() > 0
     assert spark.read.parquet(f"{scratch}/landing-stream/ticks").count() > 0
-    assert spark.read.parquet(f"{scratch}/busy/rows").count() == spark.read.parquet(
-        f"{scratch}/indicator-stream/records").count()

@@ -15,6 +15,7 @@ from tests.test_indicators import brute_force
 from tickwise.operators import ingest as G
 from tickwise.operators import summary as SU
 from tickwise.sources import tables
+from tickwise.streaming import indicators as SI
 from tickwise.streaming import jobs as J
 from tickwise.streaming.sources import topic_files_stream
 
@@ -64,13 +65,20 @@ def expected_indicators(spark):
     return out
 
 
-def test_stream_indicators_equal_batch_across_restart(spark, topic_parts, scratch):
-    src, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+def run_indicators(spark, src, scratch, files=1, **options):
+    """Everything in `src`, `files` at a time, into a table that a later run goes on with."""
+    SI.indicator_stream(topic_files_stream(spark, src, files), SI.to_table(f"{scratch}/out", lambda rows: rows), f"{scratch}/tail",
+                        f"{scratch}/ckpt", **options).awaitTermination()
+    return spark.read.parquet(f"{scratch}/out")
+
+
+@pytest.mark.parametrize("block_rows", [97, 200_000])
+def test_stream_indicators_equal_batch_across_restart(spark, topic_parts, scratch, block_rows):
+    src = f"{scratch}/in"
     feed(topic_parts[:2], src)
-    J.append_to(J.indicator_rows(topic_files_stream(spark, src, 1)), sink, ckpt).awaitTermination()
+    run_indicators(spark, src, scratch, block_rows=block_rows)
     feed(topic_parts[2:], src)
-    J.append_to(J.indicator_rows(topic_files_stream(spark, src, 1)), sink, ckpt).awaitTermination()
-    got = {(r.partition, r.seq): r for r in spark.read.parquet(sink).collect()}
+    got = {(r.partition, r.seq): r for r in run_indicators(spark, src, scratch, block_rows=block_rows).collect()}
     exp = expected_indicators(spark)
     assert got.keys() == exp.keys()
     assert any(e["late"] for e in exp.values())
@@ -115,22 +123,22 @@ def test_stream_keeps_nan_volumes_and_far_off_times(spark, scratch):
         "cast('A' as binary) key", "'t' topic", "0 partition", "id offset", "timestamp'2026-01-01 00:00:00' timestamp",
         "cast(concat('{\"symbol\":\"A\",\"close\":\"', id, '\",\"volume\":\"NaN\",\"timestamp\":', 10413792000 + id, '}') as binary) value",
         "0 timestampType").write.parquet(f"{scratch}/far"))
-    rows = J.indicator_rows(topic_files_stream(spark, f"{scratch}/far"))
-    J.append_to(rows, f"{scratch}/far_rows", f"{scratch}/far_ckpt").awaitTermination()
-    got = spark.read.parquet(f"{scratch}/far_rows").selectExpr("year(ts) y", "isnan(volume) nan", "price is null missing", "macd").collect()
+    rows = run_indicators(spark, f"{scratch}/far", scratch, files=None, carry=J.SNAPSHOT_FIELDS)
+    got = rows.selectExpr("year(ts) y", "isnan(volume) nan", "price is null missing", "macd").collect()
     assert len(got) == 20 and all((r.y, r.nan, r.missing) == (2300, True, True) and r.macd is not None for r in got)
 
 
 def test_upsert_replay_replaces_rows(spark, scratch):
     batch = spark.createDataFrame(
-        [(0, 1, "A", None, 1.0, False) + (None,) * 7 + (2.0,)],
-        "partition int, seq long, symbol string, ts timestamp, close double, late boolean, rsi double, "
-        "bb_high double, bb_low double, bb_mid double, macd double, macd_signal double, "
-        "macd_hist double, predicted_price double").withColumn("ts", F.current_timestamp())
+        [(0, 1, "A", None, 1.0, 2.0, False) + (None,) * 9],
+        "partition int, seq long, symbol string, ts timestamp, close double, predicted_price double, late boolean, "
+        + ", ".join(f"{c} double" for c in SI.INDICATOR_FIELDS)).withColumn("ts", F.current_timestamp())
+    none = spark.createDataFrame([], "partition int, seq long, symbol string, ts timestamp, is_valid boolean, model_id long, "
+                                     "predicted_price double")
     write = J.upsert_each_batch(f"{scratch}/t")
-    write(batch, 0)
-    write(batch, 0)
-    write(batch.withColumn("close", batch.close + 1), 1)
+    write(batch, none, 0)
+    write(batch, none, 0)
+    write(batch.withColumn("close", batch.close + 1), none, 1)
     rows = J.read_upserted(spark, f"{scratch}/t").collect()
     assert len(rows) == 1 and rows[0].close == 2.0
     J.compact_upserted(spark, f"{scratch}/t", f"{scratch}/c")
@@ -187,7 +195,6 @@ def test_short_series_replay_with_restart_and_a_late_repeat(spark, scratch):
     import pyarrow as pa
 
     from tests.test_indicators import SHORT_CLOSES, SHORT_EXPECTED
-    from tickwise.streaming.indicators import Periods
 
     t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -214,16 +221,11 @@ def test_short_series_replay_with_restart_and_a_late_repeat(spark, scratch):
         pq.write_table(pa.Table.from_pylist(rows, schema=topic_schema), path)
         os.utime(path, (1_700_000_000 + n * 100, 1_700_000_000 + n * 100))
         paths.append(path)
-    periods = Periods(rsi=2, bands=2, short=2, long=3, signal=2)
-
-    def run():
-        J.append_to(J.indicator_rows(topic_files_stream(spark, src, 1), periods), f"{scratch}/out",
-                    f"{scratch}/ckpt").awaitTermination()
+    periods = SI.Periods(rsi=2, bands=2, short=2, long=3, signal=2)
     feed(paths[:2], src)
-    run()
+    run_indicators(spark, src, scratch, periods=periods)
     feed(paths[2:], src)
-    run()
-    rows = sorted(spark.read.parquet(f"{scratch}/out").collect(), key=lambda r: r.seq)
+    rows = sorted(run_indicators(spark, src, scratch, periods=periods).collect(), key=lambda r: r.seq)
     assert len(rows) == 9
     cols = ("rsi", "bb_mid", "bb_high", "bb_low", "ema_short", "ema_long", "macd", "macd_signal", "macd_hist")
     assert all(r.late is False for r in rows[:8])
@@ -234,22 +236,3 @@ def test_short_series_replay_with_restart_and_a_late_repeat(spark, scratch):
             assert close_to(r[c], e), (i, c, r[c], e)
     extra = rows[8]
     assert extra.late is True and all(extra[c] is None for c in cols)
-
-
-def test_blocked_stream_equals_state_stream(spark, topic_parts, scratch):
-    from tickwise.streaming import blocked as B
-    src = f"{scratch}/in"
-    feed(topic_parts[:2], src)
-    B.blocked_indicator_stream(topic_files_stream(spark, src, 1), f"{scratch}/res", f"{scratch}/state",
-                               f"{scratch}/ckpt", block_rows=97).awaitTermination()
-    feed(topic_parts[2:], src)
-    B.blocked_indicator_stream(topic_files_stream(spark, src, 1), f"{scratch}/res", f"{scratch}/state",
-                               f"{scratch}/ckpt", block_rows=97).awaitTermination()
-    got = {(r.partition, r.seq): r for r in B.read_results(spark, f"{scratch}/res").collect()}
-    exp = expected_indicators(spark)
-    assert got.keys() == exp.keys()
-    for key, e in exp.items():
-        g = got[key]
-        assert g.late == e["late"], key
-        for c in COLS:
-            assert close_to(g[c], e.get(c), 1e-8), (key, c, g[c], e.get(c))

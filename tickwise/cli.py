@@ -23,7 +23,6 @@ from tickwise.session import build_session
 from tickwise.sources import tables
 from tickwise.sources.http import http_poster
 from tickwise.sources.quotes import http_transport
-from tickwise.streaming import blocked
 from tickwise.streaming import jobs as stream_jobs
 from tickwise.streaming.sources import kafka_stream, topic_files_stream
 
@@ -54,7 +53,7 @@ def _poll_quotes(spark, args) -> None:
     while True:
         started = time.time()
         poll_id = int(started * 1000)
-        batch_jobs.quote_poll_job(tables.symbols(spark, args.root), partial(http_transport, args.quotes_url), poll_id,
+        batch_jobs.poll_quotes(tables.symbols(spark, args.root), partial(http_transport, args.quotes_url), poll_id,
                                   f"{args.out}/{poll_id}", args.kafka, args.topic)
         if args.once:
             return
@@ -67,11 +66,6 @@ def _start_stream(spark, args):
         return [stream_jobs.post_records(spark, args.records, partial(http_poster, args.post_to),
                                          f"{args.out}/checkpoint", trigger)]
     msgs, out = _messages(spark, args), args.out
-    if args.job == "indicator-stream" and args.busy_symbols:
-        return [blocked.blocked_indicator_stream(msgs, f"{out}/rows", f"{out}/state", f"{out}/checkpoint",
-                                                 trigger=trigger),
-                stream_jobs.append_to(ingest.quarantine(msgs), f"{out}/quarantine", f"{out}/quarantine-checkpoint",
-                                      trigger)]
     if args.job == "indicator-stream":
         return stream_jobs.indicator_stream(msgs, f"{out}/records", f"{out}/quarantine", f"{out}/checkpoints",
                                             trigger=trigger)
@@ -103,8 +97,6 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--max-files-per-trigger", type=int, default=None)
     p.add_argument("--trigger", default="10 seconds")
     p.add_argument("--once", action="store_true", help="consume what is available, then stop")
-    p.add_argument("--busy-symbols", action="store_true",
-                   help="indicator-stream: spread each symbol's share of a micro-batch over tasks")
     p.add_argument("--master", default=None)
     args = p.parse_args(argv)
     spark = build_session(f"tickwise-{args.job}", master=args.master)

@@ -203,22 +203,28 @@ def macd(ticks: DataFrame, short: int = MACD_SHORT, long: int = MACD_LONG, signa
                 {"ema_short": short, "ema_long": long}, signal, previous)
 
 
-def macd_crossovers(ticks: DataFrame, short: int = MACD_SHORT, long: int = MACD_LONG,
-                    signal: int = MACD_SIGNAL, by: Sequence[str] = S.DEFAULT_BY,
-                    block_rows: int = S.DEFAULT_BLOCK_ROWS, bucket: Column | None = None,
-                    zero_tol: float = 1e-9) -> DataFrame:
-    """Ticks where the MACD histogram changes sign: 'bullish' from <= 0 to > 0,
-    'bearish' from >= 0 to < 0.  A histogram within zero_tol * max(1, |close|)
-    of zero counts as zero."""
-    m = macd(ticks, short, long, signal, by, block_rows, bucket, previous=("macd_hist", "close"))
+# A histogram within this share of max(1, |close|) of zero counts as zero.
+ZERO_TOLERANCE = 1e-9
 
+
+def crossover_direction(zero_tol: float = ZERO_TOLERANCE) -> Column:
+    """'bullish' where macd_hist goes from <= 0 to > 0, 'bearish' from >= 0 to < 0, from
+    macd_hist, close and their ``prev_`` values; NULL elsewhere."""
     def sign(hist: Column, close: Column) -> Column:
         tol = F.lit(zero_tol) * F.greatest(F.lit(1.0), F.abs(close))
         return F.when(F.abs(hist) <= tol, F.lit(0)).otherwise(F.signum(hist).cast("int"))
     now, before = sign(F.col("macd_hist"), F.col("close")), sign(F.col("prev_macd_hist"), F.col("prev_close"))
-    direction = (F.when((before <= 0) & (now > 0), F.lit("bullish"))
-                  .when((before >= 0) & (now < 0), F.lit("bearish")))
-    return m.withColumn("direction", direction).filter(F.col("direction").isNotNull())
+    return (F.when((before <= 0) & (now > 0), F.lit("bullish"))
+             .when((before >= 0) & (now < 0), F.lit("bearish")))
+
+
+def macd_crossovers(ticks: DataFrame, short: int = MACD_SHORT, long: int = MACD_LONG,
+                    signal: int = MACD_SIGNAL, by: Sequence[str] = S.DEFAULT_BY,
+                    block_rows: int = S.DEFAULT_BLOCK_ROWS, bucket: Column | None = None,
+                    zero_tol: float = ZERO_TOLERANCE) -> DataFrame:
+    """Ticks where the MACD histogram changes sign, with their `direction`."""
+    m = macd(ticks, short, long, signal, by, block_rows, bucket, previous=("macd_hist", "close"))
+    return m.withColumn("direction", crossover_direction(zero_tol)).filter(F.col("direction").isNotNull())
 
 
 def indicator_halo(rsi_n: int = RSI_PERIOD, bands_n: int = BANDS_PERIOD, short: int = MACD_SHORT,
@@ -230,13 +236,15 @@ def indicator_halo(rsi_n: int = RSI_PERIOD, bands_n: int = BANDS_PERIOD, short:
 def indicators_numbered(numbered: DataFrame, rsi_n: int = RSI_PERIOD, bands_n: int = BANDS_PERIOD,
                         bands_k: float = BANDS_WIDTH, short: int = MACD_SHORT, long: int = MACD_LONG,
                         signal: int = MACD_SIGNAL, by: Sequence[str] = S.DEFAULT_BY,
-                        block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """``indicators`` on rows that already carry their series position ``pos``."""
-    halo = indicator_halo(rsi_n, bands_n, short, long, signal)
+                        block_rows: int = S.DEFAULT_BLOCK_ROWS, rows: int = 0,
+                        previous: Sequence[str] = ()) -> DataFrame:
+    """``indicators`` on `rows` rows that already carry their series position ``pos``.
+    Columns named in `previous` also come with their previous-tick value."""
+    halo = indicator_halo(rsi_n, bands_n, short, long, signal) + (1 if previous else 0)
     steps = [lambda d, w: add_rsi(d, w, rsi_n),
              lambda d, w: add_bollinger(d, w, bands_n, bands_k)]
-    blocked = S.with_blocks(numbered, halo, block_rows, by)
-    return _run_blocked(blocked, by, steps, {"ema_short": short, "ema_long": long}, signal, ())
+    blocked = S.with_blocks(numbered, halo, block_rows, by, rows)
+    return _run_blocked(blocked, by, steps, {"ema_short": short, "ema_long": long}, signal, previous)
 
 
 def latest_indicators(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY) -> DataFrame:

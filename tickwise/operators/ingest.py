@@ -40,8 +40,8 @@ def ingest_time(responses: DataFrame) -> DataFrame:
     return responses.withColumn("timestamp", epoch_seconds("fetched_at"))
 
 
-def quote_normalize(accepted: DataFrame) -> DataFrame:
-    """Wire tick per accepted response.  The body symbol is taken verbatim;
+def quote_normalize(accepted: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Wire tick per accepted response, with the columns named in `keep`.  The body symbol is taken verbatim;
     lastPrice maps to both price and close; values stay as text (a JSON
     number keeps its number text).  An unparsable body gives NULL fields."""
     body = F.from_json(F.col("body"), schemas.QUOTE_BODY)
@@ -56,7 +56,7 @@ def quote_normalize(accepted: DataFrame) -> DataFrame:
                 F.col("_q.lastPrice").alias("close"),
                 F.col("_q.volume").alias("volume"),
                 epoch_seconds("fetched_at").alias("timestamp"),
-                "fetched_at",
+                "fetched_at", *keep,
             ))
 
 

@@ -14,6 +14,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame, Row
+
+from tickwise.operators.forecast import forecast, score_with
+
+# Networks shipped with one scoring pass, about 10 kB each.
+MAX_NETWORKS = 2_000
 
 
 @dataclass(frozen=True)
@@ -56,3 +62,25 @@ def lstm_loader(weights: Mapping[int, LstmWeights]) -> Callable[[int], Callable[
         w = weights[model_id]
         return lambda x: lstm_forward(x, w)
     return load
+
+
+def stored_weights(row: Row) -> LstmWeights:
+    """The weights of a stored network, whose matrices are flat arrays."""
+    u = row.units
+    return LstmWeights(np.array(row.kernel).reshape(1, 4 * u), np.array(row.recurrent_kernel).reshape(u, 4 * u),
+                       np.array(row.bias), np.array(row.dense_weights).reshape(u, 1), np.array([row.dense_bias]))
+
+
+def lstm_forecast(ticks: DataFrame, models: DataFrame, networks: DataFrame, max_networks: int = MAX_NETWORKS) -> DataFrame:
+    """``forecast.forecast`` with each symbol's trained network in place of the registry's
+    linear model.  Ticks whose model has no network are dropped.  With more than
+    `max_networks` networks the ticks are scored in several passes, so that no task holds
+    all networks."""
+    ids = sorted(r.model_id for r in networks.select("model_id").collect())
+    out = None
+    for start in range(0, max(len(ids), 1), max_networks):
+        some = ids[start:start + max_networks]
+        weights = {r.model_id: stored_weights(r) for r in networks.filter(networks.model_id.isin(some)).collect()}
+        scored = forecast(ticks, models.filter(models.model_id.isin(some)), scorer=score_with(lstm_loader(weights)))
+        out = scored if out is None else out.unionByName(scored)
+    return out

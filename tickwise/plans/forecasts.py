@@ -16,6 +16,7 @@ from tickwise.operators import dashboard as D
 from tickwise.operators import forecast as FC
 from tickwise.operators import indicators as I
 from tickwise.operators import summary as SU
+from tickwise.operators.recurrent import lstm_forecast
 from tickwise.operators.ticks import distinct_ticks
 from tickwise.session import fresh_dir
 from tickwise.sources import tables
@@ -97,6 +98,12 @@ def forecast(spark: SparkSession, root: str) -> DataFrame:
     return scored_ticks(spark, root).select("symbol", "seq", "ts", "price", "predicted_price", "model_id")
 
 
+def forecast_with_trained_lstm(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted price of every tick whose symbol's model has a trained recurrent network."""
+    scored = lstm_forecast(distinct_history(spark, root, FORECAST_INPUT), _models(spark, root), tables.lstm_networks(spark, root))
+    return scored.select("symbol", "seq", "ts", "price", "predicted_price", "model_id")
+
+
 def forecast_records(scored: DataFrame) -> DataFrame:
     return scored.withColumn("timestamp", utc_readable("ts")).select(*FORECAST_RECORD_COLUMNS)
 

@@ -16,9 +16,11 @@ from tickwise.operators import indicators as I
 from tickwise.operators import ingest as G
 from tickwise.plans import forecasts, ticks
 from tickwise.plans.records import DEFAULT_SYMBOL
+from tickwise.plans.streams import indicator_stream_job
 from tickwise.session import fresh_dir
 from tickwise.sources import tables
-from tickwise.sources.quotes import Transport, quote_fetch
+from tickwise.sources.delivery import deliver_rows, recorded_endpoint
+from tickwise.sources.quotes import Transport, fetch_quotes, recorded_rounds
 from tickwise.sources.topic import publish_to_files, publish_to_kafka
 from tickwise.streaming.jobs import landed_ticks
 
@@ -70,19 +72,19 @@ def tick_landing_job(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def publish_quotes(responses: DataFrame, out: str, kafka_servers: str | None = None,
-                   topic: str = G.DEFAULT_TOPIC) -> DataFrame:
+                   topic: str = G.DEFAULT_TOPIC, headers: tuple[str, ...] = ()) -> DataFrame:
     """Accepted responses become JSON wire ticks keyed by symbol and are
     published as topic files, and to Kafka when servers are given; rejected
     responses are kept in a rejects table.  A poll with no accepted response
-    publishes nothing."""
+    publishes nothing.  The columns `headers` stay beside each message in the files."""
     accepted, rejected = G.response_filter(responses)
     rejected.write.mode("overwrite").parquet(f"{out}/rejects")
-    messages = G.topic_messages(G.quote_normalize(accepted), topic)
+    messages = G.topic_messages(G.quote_normalize(accepted, headers), topic)
     if kafka_servers:
         publish_to_kafka(messages, kafka_servers)
-    publish_to_files(messages.withColumn("value", F.col("value_text")), f"{out}/topic")
+    publish_to_files(messages.withColumn("value", F.col("value_text")), f"{out}/topic", headers)
     return (responses.sparkSession.read.parquet(f"{out}/topic")
-            .select("response_id", "symbol", "key", F.col("value").cast("string").alias("value")))
+            .select("response_id", "symbol", "key", F.col("value").cast("string").alias("value"), *headers))
 
 
 def quote_publish_job(spark: SparkSession, root: str, out: str | None = None,
@@ -92,14 +94,43 @@ def quote_publish_job(spark: SparkSession, root: str, out: str | None = None,
                           kafka_servers, topic)
 
 
-def quote_poll_job(symbols: DataFrame, make_transport: Callable[[], Transport], poll_id: int, out: str,
+def poll_quotes(symbols: DataFrame, make_transport: Callable[[], Transport], poll_id: int, out: str,
                    kafka_servers: str | None = None, topic: str = G.DEFAULT_TOPIC) -> DataFrame:
     """Fetch one quote per symbol and publish what was accepted.  The responses
     are stored before they are used, so every symbol is asked once per poll."""
-    quote_fetch(symbols, make_transport, poll_id).write.mode("overwrite").parquet(f"{out}/responses")
+    fetch_quotes(symbols, make_transport, poll_id).write.mode("overwrite").parquet(f"{out}/responses")
     return publish_quotes(symbols.sparkSession.read.parquet(f"{out}/responses"), out, kafka_servers, topic)
 
 
+POLLED_COLUMNS = ("response_id", "round", "requested_symbol", "symbol", "ts", "price", "open", "high", "low", "close", "volume")
+
+
+def quote_fetch(spark: SparkSession, root: str) -> DataFrame:
+    """One quote per listed symbol: the first answer that the stored responses hold for it.
+    Symbols without any get no row."""
+    first = recorded_rounds(tables.symbols(spark, root), tables.quote_responses(spark, root)).filter("round = 1")
+    return first.select("response_id", "symbol", "status", "body", "fetched_at")
+
+
+def quote_poll_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Producer job over stored answers: poll every listed symbol round after round,
+    publish what was accepted and keep the rejects.  Returns the published ticks."""
+    answers = recorded_rounds(tables.symbols(spark, root), tables.quote_responses(spark, root))
+    sent = publish_quotes(answers.withColumn("requested_symbol", F.col("symbol")), out or fresh_dir(spark, "quote_poll"),
+                          headers=("round", "requested_symbol"))
+    wire = sent.select("response_id", "round", "requested_symbol", G.decode_value("value").alias("tick"))
+    return G.cast_wire(wire.select("*", "tick.*")).select(*POLLED_COLUMNS)
+
+
+def http_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Post the indicator record of every valid topic message, against recorded answers of
+    the endpoint; a row per message with its tries and what became of it."""
+    out = out or fresh_dir(spark, "http_sink")
+    records = indicator_stream_job(spark, root, f"{out}/records").withColumnRenamed("seq", "offset")
+    endpoint = recorded_endpoint(tables.endpoint_replies(spark, root), ("partition", "offset"))
+    return deliver_rows(records, ("partition", "offset"), endpoint, f"{out}/ledger")
+
+
 def dashboard_refresh_job(spark: SparkSession, root: str, symbol: str = DEFAULT_SYMBOL,
                           out: str | None = None) -> DataFrame:
     """Dashboard refresh: posted records selected by symbol with fallback;

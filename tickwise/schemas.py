@@ -62,6 +62,28 @@ PUBLISHED_RECORD = T.StructType([
     T.StructField("payload", T.StringType()),
 ])
 
+# Published records that also name the stored tick they were made from.
+POSTED_RESULT = T.StructType([*PUBLISHED_RECORD.fields[:2], T.StructField("seq", T.LongType()), PUBLISHED_RECORD.fields[2]])
+
+# Trained recurrent networks: gate weights row after row, in the order input, forget, cell, output.
+LSTM_NETWORK = T.StructType([
+    T.StructField("model_id", T.LongType()),
+    T.StructField("units", T.IntegerType()),
+    T.StructField("kernel", T.ArrayType(T.DoubleType())),
+    T.StructField("recurrent_kernel", T.ArrayType(T.DoubleType())),
+    T.StructField("bias", T.ArrayType(T.DoubleType())),
+    T.StructField("dense_weights", T.ArrayType(T.DoubleType())),
+    T.StructField("dense_bias", T.DoubleType()),
+])
+
+# Recorded answers of the endpoint that takes results, by message and try.
+ENDPOINT_REPLY = T.StructType([
+    T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("attempt", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+])
+
 # Field names of the two published record kinds, in published order.
 INDICATOR_RECORD_FIELDS = ("symbol", "price", "open", "high", "low", "close", "volume", "timestamp",
                            "rsi", "bb_high", "bb_low", "bb_mid", "macd", "macd_signal", "macd_hist")

@@ -1,8 +1,9 @@
 """HTTP sink: every result row posted as a JSON object.
 
 Rows are serialised by Spark (``to_json``, NULL fields written as null); each
-partition opens one transport and posts its rows, retrying a failed post.
-When retries run out the task fails (and Spark retries the task), or, with
+partition opens one transport and posts its rows.  Any status 2xx is a delivery; no
+answer, 5xx and RETRIED_STATUSES are tried again, other statuses are refusals.
+When a row is refused or retries run out, the task fails (and Spark retries the task), or, with
 ``on_error="log"``, the row is reported and skipped.  Delivery is at least
 once: a retried task posts its rows again."""
 
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 # request did not complete).
 Poster = Callable[[str], int | None]
 
+# Statuses besides 5xx after which another try may succeed: request timeout, too early, too many requests.
+RETRIED_STATUSES = (408, 425, 429)
+
 log = logging.getLogger(__name__)
 
 
@@ -50,21 +54,22 @@ def json_rows(df: DataFrame) -> DataFrame:
 
 def deliver(bodies: Iterable[str], poster: Poster, retries: int = 3, backoff: float = 0.5,
             on_error: str = "fail") -> int:
-    """Post each body until it gets status 200; returns the rows delivered."""
+    """Post each body until it is delivered; returns the rows delivered."""
     if on_error not in ("fail", "log"):
         raise ValueError("on_error must be 'fail' or 'log'")
     sent = 0
     for body in bodies:
         for attempt in range(retries + 1):
             status = poster(body)
-            if status == 200:
-                sent += 1
+            passing = status is None or status in RETRIED_STATUSES or 500 <= status < 600
+            if not passing or attempt == retries:
                 break
-            if attempt < retries:
-                time.sleep(backoff * (2 ** attempt))
+            time.sleep(backoff * (2 ** attempt))
+        if status is not None and 200 <= status < 300:
+            sent += 1
+        elif on_error == "fail":
+            raise DeliveryError(f"delivery failed with status {status}")
         else:
-            if on_error == "fail":
-                raise DeliveryError(f"delivery failed with status {status}")
             log.warning("row not delivered (status %s)", status)
     return sent
 

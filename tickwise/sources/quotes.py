@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwise.operators.series import sorted_positions
+
 # A transport answers one symbol's request with (HTTP status, body text).
 Transport = Callable[[str], tuple[int | None, str | None]]
 
@@ -39,7 +41,7 @@ def http_transport(base_url: str, timeout: float = 10.0) -> Transport:
     return get
 
 
-def quote_fetch(symbols: DataFrame, make_transport: Callable[[], Transport], poll_id: int,
+def fetch_quotes(symbols: DataFrame, make_transport: Callable[[], Transport], poll_id: int,
                 tasks: int | None = None) -> DataFrame:
     """One response row per symbol: poll_id, response_id, symbol, status,
     body and its own fetch time.  `make_transport` runs once per task, so a
@@ -64,3 +66,16 @@ def quote_fetch(symbols: DataFrame, make_transport: Callable[[], Transport], pol
     return (fetched.withColumn("poll_id", F.lit(poll_id).cast("long"))
                    .withColumn("response_id", F.xxhash64(F.lit(poll_id), F.col("symbol")))
                    .select("response_id", "poll_id", "symbol", "status", "body", "fetched_at"))
+
+
+def recorded_rounds(symbols: DataFrame, responses: DataFrame) -> DataFrame:
+    """What polling every symbol round after round gives, if the quote service answers
+    each request with the symbol's next stored response, in order of fetch time.
+
+    One row per answer, with its `round` from 1; a symbol is not asked again once its
+    answers are used up.  All rounds are worked out at once by numbering each symbol's
+    responses, so a symbol with many is spread over tasks.
+    """
+    asked = responses.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    answers, _ = sorted_positions(asked, ["symbol"], ["fetched_at", "response_id"])
+    return answers.withColumnRenamed("pos", "round")

@@ -15,6 +15,9 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "quote_responses": schemas.QUOTE_RESPONSE,
     "models": schemas.MODEL,
     "published_records": schemas.PUBLISHED_RECORD,
+    "lstm_networks": schemas.LSTM_NETWORK,
+    "endpoint_replies": schemas.ENDPOINT_REPLY,
+    "posted_results": schemas.POSTED_RESULT,
 }
 
 
@@ -53,3 +56,15 @@ def published_records(spark: SparkSession, root: str) -> DataFrame:
 
 def symbols(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "symbols")
+
+
+def lstm_networks(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "lstm_networks")
+
+
+def endpoint_replies(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "endpoint_replies")
+
+
+def posted_results(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "posted_results")

@@ -4,27 +4,32 @@ row shape when no broker is at hand."""
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def publish_to_kafka(messages: DataFrame, servers: str) -> None:
     """Produce messages (key, value, topic) with Spark's Kafka sink (needs its
     connector), each symbol's messages in fetch order.  Order per key needs
-    one writer per key, as the key's topic partition is itself one ordered log."""
-    (messages.repartition("key").sortWithinPartitions("key", "fetched_at", "response_id")
+    one writer per key, as the key's topic partition is itself one ordered log;
+    messages without a key have no order and are spread over all writers."""
+    writer = F.when(F.col("key").isNull(), F.xxhash64("response_id")).otherwise(F.xxhash64("key"))
+    (messages.repartition(writer).sortWithinPartitions("key", "fetched_at", "response_id")
      .select("key", "value", "topic")
      .write.format("kafka").option("kafka.bootstrap.servers", servers).save())
 
 
-def publish_to_files(messages: DataFrame, path: str) -> None:
+def publish_to_files(messages: DataFrame, path: str, headers: Sequence[str] = ()) -> None:
     """Write messages as files ordered by (key, fetch time): range
     partitioning gives each file a contiguous, sorted slice of that order, so
     reading the files in name order replays every symbol in fetch order, and
-    a busy symbol is spread over several files instead of one task."""
+    a busy symbol is spread over several files instead of one task.  The columns
+    `headers` are written beside each message."""
     (messages.repartitionByRange("key", "fetched_at", "response_id")
      .sortWithinPartitions("key", "fetched_at", "response_id")
-     .select("key", "value", "topic", "response_id", "symbol", "fetched_at")
+     .select("key", "value", "topic", "response_id", "symbol", "fetched_at", *headers)
      .write.mode("overwrite").parquet(path))
 
 

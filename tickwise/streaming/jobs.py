@@ -17,9 +17,8 @@ from tickwise.operators import forecast as FC
 from tickwise.operators import ingest as G
 from tickwise.operators import summary as SU
 from tickwise.sources.http import Poster, http_stream_sink
-from tickwise.streaming.indicators import INDICATOR_FIELDS, Periods, stream_indicators
-
-BATCH_ID = "batch_id"
+from tickwise.streaming import indicators as SI
+from tickwise.streaming.indicators import BATCH_ID, INDICATOR_FIELDS, Periods
 
 INDICATOR_RECORD_COLUMNS = ("symbol", "price", "open", "high", "low", "close", "volume", "timestamp",
                             "rsi", "bb_high", "bb_low", "bb_mid", "macd", "macd_signal", "macd_hist",
@@ -109,10 +108,7 @@ def tick_landing(messages: DataFrame, ticks_table: str, quarantine_table: str, c
     ]
 
 
-def indicator_rows(messages: DataFrame, periods: Periods = Periods(),
-                   carry: tuple[str, ...] = ("price", "open", "high", "low", "volume")) -> DataFrame:
-    """Per-symbol indicators of the valid messages of a stream."""
-    return stream_indicators(typed_ticks(messages).filter(F.col("is_valid")), periods, carry)
+SNAPSHOT_FIELDS = ("price", "open", "high", "low", "volume")
 
 
 def indicator_records(rows: DataFrame) -> DataFrame:
@@ -124,11 +120,11 @@ def indicator_records(rows: DataFrame) -> DataFrame:
 def indicator_stream(messages: DataFrame, results_table: str, quarantine_table: str,
                      checkpoint_root: str, periods: Periods = Periods(),
                      trigger: dict | None = None) -> list[StreamingQuery]:
-    """Consumer job: indicator records appended to the results table;
-    undecodable or invalid messages to the quarantine table."""
-    records = indicator_records(indicator_rows(messages, periods))
+    """Consumer job: indicator records of every micro-batch in the results table;
+    undecodable or invalid messages in the quarantine table."""
     return [
-        append_to(records, results_table, f"{checkpoint_root}/records", trigger),
+        SI.indicator_stream(messages, SI.to_table(results_table, indicator_records), f"{checkpoint_root}/tail",
+                            f"{checkpoint_root}/records", periods, trigger, carry=SNAPSHOT_FIELDS),
         append_to(G.quarantine(messages), quarantine_table, f"{checkpoint_root}/quarantine", trigger),
     ]
 
@@ -193,36 +189,32 @@ UPSERT_COLUMNS = ("partition", "seq", "symbol", "ts", "close", "late") + tuple(
     c for c in INDICATOR_FIELDS if c not in ("ema_short", "ema_long")) + ("predicted_price",)
 
 
-def upsert_rows(messages: DataFrame, models: DataFrame, periods: Periods = Periods()) -> DataFrame:
-    """One row per message with symbol and ts: forecast (where a model
-    exists) and indicators (for valid, non-late ticks) side by side.  The
-    forecast is row-local, so it is computed before the state step and
-    carried through it; messages that are not valid but have a model skip the
-    state step and are unioned in with NULL indicators."""
-    ticks = typed_ticks(messages).filter(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
-    reg = models.select("symbol", *FC.MODEL_COLUMNS)
-    scored = FC.with_scaling(ticks.join(reg, "symbol", "left"))
-    scored = scored.withColumn(
-        "predicted_price",
-        F.col("seq_min") + F.col("seq_range") * F.when(F.col("model_id").isNotNull(), FC.linear_output()))
-    stateful = stream_indicators(scored.filter(F.col("is_valid")), periods, carry=("predicted_price",))
-    unscored = [F.lit(None).cast("double").alias(c) for c in INDICATOR_FIELDS]
-    others = (scored.filter(~F.col("is_valid") & F.col("model_id").isNotNull())
-                    .select("partition", "seq", "symbol", "ts", F.lit(None).cast("double").alias("close"),
-                            "predicted_price", F.lit(None).cast("boolean").alias("late"), *unscored))
-    return stateful.unionByName(others).select(*UPSERT_COLUMNS)
-
-
-def upsert_each_batch(table: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch writer that upserts by (partition, seq) on Parquet.
+def scored_messages(models: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Typed messages with symbol and ts, each with the forecast of its symbol's model."""
+    def scored(messages: DataFrame) -> DataFrame:
+        ticks = typed_ticks(messages).filter(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
+        rows = FC.with_scaling(ticks.join(models.select("symbol", *FC.MODEL_COLUMNS), "symbol", "left"))
+        output = F.when(F.col("model_id").isNotNull(), FC.linear_output())
+        return rows.withColumn("predicted_price", F.col("seq_min") + F.col("seq_range") * output).select(
+            *G.TICK_CAST_COLUMNS, "model_id", "predicted_price")
+    return scored
+
+
+def upsert_each_batch(table: str) -> SI.BatchWriter:
+    """Upserts by (partition, seq) on Parquet: one row per message with indicators (for
+    valid, non-late ticks) and forecast (where a model exists) side by side.
 
     Each micro-batch overwrites its own folder ``batch_id=<id>`` (split by
     day), so a replayed batch replaces what it wrote before instead of adding
     to it.  Readers keep, per key, the row of the latest batch
     (``read_upserted``)."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("day", utc_day("ts"))
-              .write.mode("overwrite").partitionBy("day").parquet(f"{table}/{BATCH_ID}={batch_id}"))
+    def write(rows: DataFrame, ticks: DataFrame, batch_id: int) -> None:
+        absent = [F.lit(None).cast("double").alias(c) for c in INDICATOR_FIELDS]
+        others = ticks.filter(~F.col("is_valid") & F.col("model_id").isNotNull()).select(
+            "partition", "seq", "symbol", "ts", F.lit(None).cast("double").alias("close"), "predicted_price",
+            F.lit(None).cast("boolean").alias("late"), *absent)
+        (rows.unionByName(others).select(*UPSERT_COLUMNS).withColumn("day", utc_day("ts"))
+             .write.mode("overwrite").partitionBy("day").parquet(SI.batch_path(table, batch_id)))
     return write
 
 
@@ -246,6 +238,5 @@ def results_upsert(messages: DataFrame, models: DataFrame, table: str, checkpoin
                    periods: Periods = Periods(), trigger: dict | None = None) -> StreamingQuery:
     """Merge indicator and forecast results per message into one table,
     upserted by (partition, seq)."""
-    writer = (upsert_rows(messages, models, periods).writeStream.outputMode("append")
-              .option("checkpointLocation", checkpoint).foreachBatch(upsert_each_batch(table)))
-    return _trigger(writer, trigger).start()
+    return SI.indicator_stream(messages, upsert_each_batch(table), f"{checkpoint}/tail", f"{checkpoint}/stream", periods, trigger,
+                               carry=("predicted_price",), typed=scored_messages(models))
