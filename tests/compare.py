@@ -9,7 +9,8 @@ from collections.abc import Sequence
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("tick_history", "tick_messages", "quote_responses", "models", "published_records", "symbols")
+TABLES = ("tick_history", "tick_messages", "quote_responses", "models", "published_records", "symbols",
+          "endpoint_replies", "posted_results")
 REL_TOL = 1e-6
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tickwise.plans import jobs
-from tickwise.sources import http, quotes
+from tickwise.sources import delivery, http, quotes
 from tickwise.streaming.jobs import post_records
 
 
@@ -88,3 +88,41 @@ def test_appended_records_are_posted_once(spark, scratch):
         spark.range(first, first + 5).write.mode("append").parquet(f"{scratch}/records")
         post_records(spark, f"{scratch}/records", partial(to_folder, str(received)), f"{scratch}/posts").awaitTermination()
     assert sorted(json.loads(f.read_text())["id"] for f in received.iterdir()) == [*range(5), *range(10, 15)]
+
+
+def test_ledger_goes_on_where_a_stopped_delivery_ended(spark, scratch):
+    records = spark.range(6).selectExpr("id", "id * 2 AS value")
+    # Made-up answers: 1 succeeds at the third try, 2 is refused, 3 never succeeds, 4 is answered with 204.
+    replies = [(1, 1, 500), (1, 2, None), (2, 1, 404), *((3, n, 429) for n in (1, 2, 3)), (4, 1, 204)]
+    answer = delivery.recorded_endpoint(spark.createDataFrame(replies, "id long, attempt int, status int"), ["id"])
+    asked = []
+
+    def breaks_down(rows):
+        asked.append(sorted(r.id for r in rows.collect()))
+        if len(asked) == 2:
+            raise OSError("stopped")
+        return answer(rows)
+
+    with pytest.raises(OSError):
+        delivery.deliver_rows(records, ["id"], breaks_down, f"{scratch}/ledger", max_tries=3)
+    got = delivery.deliver_rows(records, ["id"], breaks_down, f"{scratch}/ledger", max_tries=3).collect()
+    assert asked == [[0, 1, 2, 3, 4, 5], [1, 3], [1, 3], [1, 3]]
+    assert {r.id: (r.tries, r.status, r.outcome) for r in got} == {
+        0: (1, 200, "delivered"), 1: (3, 200, "delivered"), 2: (1, 404, "refused"), 3: (3, 429, "failed"),
+        4: (1, 204, "delivered"), 5: (1, 200, "delivered")}
+
+
+def test_rows_are_posted_from_the_executors(spark, scratch):
+    received = Path(scratch) / "received"
+    received.mkdir()
+    endpoint = delivery.http_endpoint(partial(to_folder, str(received)))
+    got = delivery.deliver_rows(spark.createDataFrame([(1, None), (2, "x")], "id int, s string"), ["id"], endpoint, f"{scratch}/ledger")
+    assert {r.outcome for r in got.collect()} == {"delivered"}
+    assert sorted(f.read_text() for f in received.iterdir()) == ['{"id":1,"s":null}', '{"id":2,"s":"x"}']
+
+
+def test_refusals_are_not_tried_again():
+    tried = []
+    with pytest.raises(http.DeliveryError):
+        http.deliver(["{}"], lambda body: tried.append(body) or 404, backoff=0)
+    assert len(tried) == 1 and http.deliver(["{}"], lambda body: 201, backoff=0) == 1

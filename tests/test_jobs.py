@@ -1,9 +1,12 @@
 """Batch jobs: written tables, side outputs, re-runs and publish order."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
+from tests.helpers import close_to
+from tests.test_indicators import brute_force
 from tickwise.cli import main as cli_main
 from tickwise.plans import forecasts, ingest, jobs
 
@@ -61,10 +64,39 @@ def test_command_line_runs_a_job(spark, scratch):
 def test_command_line_stream_jobs_run_once(spark, scratch):
     root = data_dir("sf0.001")
     topic = f"{root}/tick_messages.parquet"
-    for job in ("indicator-stream", "forecast-stream", "summary-stream", "results-upsert", "landing-stream"):
+    for job in ("indicator-stream", "forecast-stream", "summary-stream", "results-upsert", "landing-stream", "alert-stream",
+                "bars-stream"):
         cli_main([job, "--root", root, "--topic-files", topic, "--out", f"{scratch}/{job}", "--once"])
     assert spark.read.parquet(f"{scratch}/indicator-stream/records").count() > 0
     assert spark.read.parquet(f"{scratch}/forecast-stream/records").count() > 0
     assert spark.read.parquet(f"{scratch}/summary-stream/summary").count() > 0
     assert spark.read.parquet(f"{scratch}/results-upsert/table").count() > 0
     assert spark.read.parquet(f"{scratch}/landing-stream/ticks").count() > 0
+    assert spark.read.parquet(f"{scratch}/bars-stream/bars").count() > 0
+    assert spark.read.parquet(f"{scratch}/alert-stream/alerts").count() > 0
+
+
+def test_live_feed_is_the_same_after_a_stop(spark, scratch, monkeypatch):
+    root = data_dir("sf0.001")
+    whole = sorted(map(str, jobs.live_feed_job(spark, root, parts=1).collect()))
+    publish, calls = jobs.publish_quotes, []
+
+    def stops_once(*args, **options):
+        calls.append(args)
+        if len(calls) == 2:
+            raise OSError("stopped")
+        return publish(*args, **options)
+
+    monkeypatch.setattr(jobs, "publish_quotes", stops_once)
+    with pytest.raises(OSError):
+        jobs.live_feed_job(spark, root, f"{scratch}/live", parts=3)
+    assert sorted(map(str, jobs.live_feed_job(spark, root, f"{scratch}/live", parts=3).collect())) == whole
+    polled = jobs.quote_poll_job(spark, root).filter("symbol IS NOT NULL AND ts IS NOT NULL AND close < double('Infinity')").collect()
+    assert len(whole) == len(polled)
+    live = {r.response_id: r for r in spark.read.parquet(f"{scratch}/live/results").collect()}
+    series = {}
+    for r in sorted(polled, key=lambda r: (r.ts, r.response_id)):
+        series.setdefault(r.symbol, []).append(r)
+    for rows in series.values():
+        for r, (rsi, mid, *_) in zip(rows, brute_force([x.close for x in rows], 14, 20, 12, 26, 9)):
+            assert close_to(live[r.response_id].rsi, rsi) and close_to(live[r.response_id].bb_mid, mid)

@@ -236,3 +236,36 @@ def test_short_series_replay_with_restart_and_a_late_repeat(spark, scratch):
             assert close_to(r[c], e), (i, c, r[c], e)
     extra = rows[8]
     assert extra.late is True and all(extra[c] is None for c in cols)
+
+
+def test_bars_and_alerts_are_the_same_across_restarts(spark, topic_parts, scratch):
+    from tickwise.plans import streams
+    from tickwise.streaming import alerts, bars
+    src = f"{scratch}/in"
+    for parts in (topic_parts[:2], topic_parts[2:]):
+        feed(parts, src)
+        messages = topic_files_stream(spark, src, 1)
+        bars.ohlc_stream(messages, f"{scratch}/bars", f"{scratch}/late", f"{scratch}/seen", f"{scratch}/ckpt-bars").awaitTermination()
+        alerts.alert_stream(messages, f"{scratch}/alerts", f"{scratch}/tail", f"{scratch}/ckpt-alerts").awaitTermination()
+    rows = lambda df: sorted(map(str, df.collect()))
+    root = data_dir("sf0.01")
+    assert rows(bars.read_bars(spark, f"{scratch}/bars").select(*bars.BAR_COLUMNS)) == rows(streams.stream_ohlc_bars(spark, root))
+    assert rows(spark.read.parquet(f"{scratch}/alerts").select(*alerts.ALERT_COLUMNS)) == rows(streams.indicator_alert_job(spark, root))
+    valid = G.tick_cast(tables.tick_messages(spark, root)).filter("is_valid").count()
+    late = spark.read.parquet(f"{scratch}/late").count()
+    assert late > 0 and late + bars.read_bars(spark, f"{scratch}/bars").groupBy().sum("n_ticks").first()[0] == valid
+
+
+def test_alerts_are_raised_where_a_condition_begins(spark):
+    from tickwise.streaming.alerts import alerts_of
+    # Made-up indicator rows: close, rsi, histogram; the bands are 5 and 15.
+    series = [(10.0, 80.0, 1.0), (10.0, 80.0, 1.0), (10.0, 50.0, 0.0), (16.0, 70.1, 1.0), (16.0, None, -1.0), (4.0, 70.2, -1.0), (15.0, 29.0, -1.0)]
+    cols = "partition int, seq long, symbol string, ts timestamp, close double, rsi double, bb_high double, bb_low double, macd_hist double"
+    names = ("close", "rsi", "bb_high", "bb_low", "macd_hist")
+    rows = []
+    for i, (close, rsi, hist) in enumerate(series):
+        before = (series[i - 1][0], series[i - 1][1], 15.0, 5.0, series[i - 1][2]) if i else (None,) * 5
+        rows.append((0, i, "A", None, close, rsi, 15.0, 5.0, hist, *before))
+    got = alerts_of(spark.createDataFrame(rows, cols + "".join(f", prev_{c} double" for c in names))).collect()
+    assert sorted((r.seq, r.alert) for r in got) == [
+        (3, "above_band"), (3, "bullish"), (3, "overbought"), (4, "bearish"), (5, "below_band"), (5, "overbought"), (6, "oversold")]

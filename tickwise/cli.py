@@ -17,12 +17,14 @@ import time
 from functools import partial
 
 from tickwise.operators import ingest
+from tickwise.plans import analysis
 from tickwise.plans import jobs as batch_jobs
 from tickwise.plans.records import DEFAULT_SYMBOL
 from tickwise.session import build_session
 from tickwise.sources import tables
 from tickwise.sources.http import http_poster
 from tickwise.sources.quotes import http_transport
+from tickwise.streaming import alerts, bars
 from tickwise.streaming import jobs as stream_jobs
 from tickwise.streaming.sources import kafka_stream, topic_files_stream
 
@@ -32,8 +34,12 @@ BATCH = {
     "tick-landing": batch_jobs.tick_landing_job,
     "quote-publish": batch_jobs.quote_publish_job,
     "dashboard-refresh": batch_jobs.dashboard_refresh_job,
+    "crossover-backtest": analysis.crossover_backtest_job,
+    "model-refit": analysis.model_refit_job,
+    "next-price-forecast": analysis.next_price_forecast_job,
+    "feed-reconciliation": analysis.feed_reconciliation_job,
 }
-STREAMS = ("results-post", "indicator-stream", "forecast-stream", "summary-stream", "results-upsert", "landing-stream")
+STREAMS = ("results-post", "alert-stream", "bars-stream", "indicator-stream", "forecast-stream", "summary-stream", "results-upsert", "landing-stream")
 
 
 def _messages(spark, args):
@@ -69,6 +75,10 @@ def _start_stream(spark, args):
     if args.job == "indicator-stream":
         return stream_jobs.indicator_stream(msgs, f"{out}/records", f"{out}/quarantine", f"{out}/checkpoints",
                                             trigger=trigger)
+    if args.job == "alert-stream":
+        return [alerts.alert_stream(msgs, f"{out}/alerts", f"{out}/tail", f"{out}/checkpoint", trigger=trigger)]
+    if args.job == "bars-stream":
+        return [bars.ohlc_stream(msgs, f"{out}/bars", f"{out}/late", f"{out}/state", f"{out}/checkpoint", trigger=trigger)]
     if args.job == "landing-stream":
         return stream_jobs.tick_landing(msgs, f"{out}/ticks", f"{out}/quarantine", f"{out}/checkpoints", trigger)
     if args.job == "summary-stream":

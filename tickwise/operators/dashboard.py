@@ -28,15 +28,15 @@ def parse_timestamp(text: Column) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))
 
 
-def results_scan(records: DataFrame) -> DataFrame:
-    """Typed rows from posted JSON records.  Payloads that are not JSON objects
+def results_scan(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows from posted JSON records, with the columns named in `keep`.  Payloads that are not JSON objects
     are skipped.  kind is 'forecast' when the object has a predicted_price key
     (even a null one).  Numbers may be JSON numbers or number text; missing,
     non-numeric or non-finite values become NULL."""
     m = F.from_json(F.col("payload"), _PAYLOAD)
     parsed = records.withColumn("_m", m).filter(F.col("_m").isNotNull())
     cols = [
-        "record_id", "received_at",
+        "record_id", "received_at", *keep,
         F.when(F.map_contains_key("_m", "predicted_price"), F.lit("forecast"))
          .otherwise(F.lit("indicator")).alias("kind"),
         F.col("_m")["symbol"].alias("symbol"),

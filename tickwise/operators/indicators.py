@@ -118,6 +118,17 @@ def with_previous(ticks: DataFrame, cols: Sequence[str] = ("close", "ts"), by: S
     return _run(ticks, 1, by, block_rows, bucket, [step])
 
 
+def with_lags(ticks: DataFrame, n: int, cols: Sequence[str] = ("close",), by: Sequence[str] = S.DEFAULT_BY,
+              block_rows: int = S.DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Valid distinct ticks with ``<col>_k``, each column's value k ticks back, for k from 1 to n."""
+    def step(d, w):
+        for c in cols:
+            for k in range(1, n + 1):
+                d = d.withColumn(f"{c}_{k}", F.lag(c, k).over(w))
+        return d
+    return _run(ticks, n, by, block_rows, None, [step])
+
+
 def log_returns(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY,
                 block_rows: int = S.DEFAULT_BLOCK_ROWS, bucket: Column | None = None) -> DataFrame:
     """``log_return`` = ln(close / previous close) per valid tick; NULL on a
@@ -237,16 +248,26 @@ def indicators_numbered(numbered: DataFrame, rsi_n: int = RSI_PERIOD, bands_n: i
                         bands_k: float = BANDS_WIDTH, short: int = MACD_SHORT, long: int = MACD_LONG,
                         signal: int = MACD_SIGNAL, by: Sequence[str] = S.DEFAULT_BY,
                         block_rows: int = S.DEFAULT_BLOCK_ROWS, rows: int = 0,
-                        previous: Sequence[str] = ()) -> DataFrame:
+                        previous: Sequence[str] = (), only: DataFrame | None = None) -> DataFrame:
     """``indicators`` on `rows` rows that already carry their series position ``pos``.
-    Columns named in `previous` also come with their previous-tick value."""
+    Columns named in `previous` also come with their previous-tick value; `only` limits
+    the work to some blocks."""
     halo = indicator_halo(rsi_n, bands_n, short, long, signal) + (1 if previous else 0)
     steps = [lambda d, w: add_rsi(d, w, rsi_n),
              lambda d, w: add_bollinger(d, w, bands_n, bands_k)]
-    blocked = S.with_blocks(numbered, halo, block_rows, by, rows)
+    blocked = S.with_blocks(numbered, halo, block_rows, by, rows, only)
     return _run_blocked(blocked, by, steps, {"ema_short": short, "ema_long": long}, signal, previous)
 
 
+def indicators_at(ticks: DataFrame, wanted: DataFrame, block_rows: int, by: Sequence[str] = S.DEFAULT_BY) -> DataFrame:
+    """``indicators`` of the ticks whose seq is in `wanted`.  Only blocks that hold such a
+    tick are evaluated, so short blocks suit few ticks."""
+    numbered, rows = S.sorted_positions(S.valid_ticks(ticks).distinct(), list(by), S.DEFAULT_ORDER)
+    held = numbered.join(wanted, "seq", "left_semi").select(*by, S.block_of(block_rows).alias(S.BLOCK)).distinct()
+    found = indicators_numbered(numbered, by=by, block_rows=block_rows, rows=rows, only=held)
+    return found.join(wanted, "seq", "left_semi")
+
+
 def latest_indicators(ticks: DataFrame, by: Sequence[str] = S.DEFAULT_BY) -> DataFrame:
     """The last valid tick of each series with its indicators and ``n_ticks``, the
     series' number of valid ticks.  Only the rows that this tick's indicators

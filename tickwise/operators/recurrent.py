@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 
 from tickwise.operators.forecast import forecast, score_with
 
@@ -71,16 +71,24 @@ def stored_weights(row: Row) -> LstmWeights:
                        np.array(row.bias), np.array(row.dense_weights).reshape(u, 1), np.array([row.dense_bias]))
 
 
-def lstm_forecast(ticks: DataFrame, models: DataFrame, networks: DataFrame, max_networks: int = MAX_NETWORKS) -> DataFrame:
-    """``forecast.forecast`` with each symbol's trained network in place of the registry's
-    linear model.  Ticks whose model has no network are dropped.  With more than
-    `max_networks` networks the ticks are scored in several passes, so that no task holds
-    all networks."""
+# Scores ticks with the models given, by a scorer that knows their networks.
+Scored = Callable[[DataFrame, Callable[[Column, Column], Column]], DataFrame]
+
+
+def each_network_group(models: DataFrame, networks: DataFrame, scored: Scored, max_networks: int = MAX_NETWORKS) -> DataFrame:
+    """All that `scored` returns for the models with a network.  With more than
+    `max_networks` networks it runs in several passes, so that no task holds all of them."""
     ids = sorted(r.model_id for r in networks.select("model_id").collect())
     out = None
     for start in range(0, max(len(ids), 1), max_networks):
         some = ids[start:start + max_networks]
         weights = {r.model_id: stored_weights(r) for r in networks.filter(networks.model_id.isin(some)).collect()}
-        scored = forecast(ticks, models.filter(models.model_id.isin(some)), scorer=score_with(lstm_loader(weights)))
-        out = scored if out is None else out.unionByName(scored)
+        rows = scored(models.filter(models.model_id.isin(some)), score_with(lstm_loader(weights)))
+        out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def lstm_forecast(ticks: DataFrame, models: DataFrame, networks: DataFrame, max_networks: int = MAX_NETWORKS) -> DataFrame:
+    """``forecast.forecast`` with each symbol's trained network in place of the registry's
+    linear model.  Ticks whose model has no network are dropped."""
+    return each_network_group(models, networks, lambda some, scorer: forecast(ticks, some, scorer=scorer), max_networks)

@@ -136,11 +136,17 @@ def number_series(df: DataFrame, by: Sequence[str] = DEFAULT_BY,
                   .drop(_BUCKET, _RANK, _BEFORE))
 
 
+def block_of(block_rows: int = DEFAULT_BLOCK_ROWS) -> Column:
+    """The block that a numbered row belongs to."""
+    return F.floor((F.col(POS) - 1) / F.lit(block_rows))
+
+
 def with_blocks(numbered: DataFrame, halo: int, block_rows: int = DEFAULT_BLOCK_ROWS,
-                by: Sequence[str] = DEFAULT_BY, rows: int = 0) -> DataFrame:
+                by: Sequence[str] = DEFAULT_BY, rows: int = 0, only: DataFrame | None = None) -> DataFrame:
     """Assign each row to its block and copy it into the following blocks
     whose halo (the `halo` positions before the block) contains it.
-    ``_own`` marks the copy that belongs to the row's own block.
+    ``_own`` marks the copy that belongs to the row's own block.  `only`, a table of
+    series and ``_blk``, drops all other blocks before anything is moved.
 
     The rows are hash partitioned by (series, block) into one part per block
     that `rows` fill, and at least ``spark.sql.shuffle.partitions``.  The count is set explicitly
@@ -150,14 +156,16 @@ def with_blocks(numbered: DataFrame, halo: int, block_rows: int = DEFAULT_BLOCK_
     if block_rows < 1 or halo < 0:
         raise ValueError("block_rows must be positive and halo non-negative")
     p = F.col(POS) - 1
-    first = F.floor(p / F.lit(block_rows))
+    first = block_of(block_rows)
     last = F.floor((p + F.lit(halo)) / F.lit(block_rows))
     parts = max(int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // block_rows + 1)
-    return (numbered.withColumn("_first_blk", first)
-                    .withColumn(BLOCK, F.explode(F.sequence(first, last)))
-                    .withColumn(OWN, F.col(BLOCK) == F.col("_first_blk"))
-                    .drop("_first_blk")
-                    .repartition(parts, *by, BLOCK))
+    blocked = (numbered.withColumn("_first_blk", first)
+                       .withColumn(BLOCK, F.explode(F.sequence(first, last)))
+                       .withColumn(OWN, F.col(BLOCK) == F.col("_first_blk"))
+                       .drop("_first_blk"))
+    if only is not None:
+        blocked = blocked.join(only, [*by, BLOCK], "left_semi")
+    return blocked.repartition(parts, *by, BLOCK)
 
 
 def block_window(by: Sequence[str] = DEFAULT_BY) -> WindowSpec:

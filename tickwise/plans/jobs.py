@@ -17,12 +17,14 @@ from tickwise.operators import ingest as G
 from tickwise.plans import forecasts, ticks
 from tickwise.plans.records import DEFAULT_SYMBOL
 from tickwise.plans.streams import indicator_stream_job
-from tickwise.session import fresh_dir
+from tickwise.operators.series import sorted_positions
+from tickwise.session import fresh_dir, is_written
 from tickwise.sources import tables
 from tickwise.sources.delivery import deliver_rows, recorded_endpoint
 from tickwise.sources.quotes import Transport, fetch_quotes, recorded_rounds
 from tickwise.sources.topic import publish_to_files, publish_to_kafka
-from tickwise.streaming.jobs import landed_ticks
+from tickwise.streaming import indicators as SI
+from tickwise.streaming.jobs import append_to, landed_ticks, scored_messages
 
 LANDED_COLUMNS = ("partition", "seq", "symbol", "ts", "price", "open", "high", "low", "close", "volume",
                   "day")
@@ -122,6 +124,37 @@ def quote_poll_job(spark: SparkSession, root: str, out: str | None = None) -> Da
     return G.cast_wire(wire.select("*", "tick.*")).select(*POLLED_COLUMNS)
 
 
+LIVE_COLUMNS = ("response_id", "symbol", "ts", "price", "close", "rsi", "bb_high", "bb_low", "bb_mid", "macd",
+                "macd_signal", "macd_hist", "predicted_price")
+LIVE_MESSAGE = "key binary, value string, response_id long, offset long"
+
+
+def live_feed_job(spark: SparkSession, root: str, out: str | None = None, parts: int = 2) -> DataFrame:
+    """The whole live path over stored answers: poll, publish, consume the same topic, and
+    keep indicators and forecast of every valid message in a results table.
+
+    Producer and consumer take turns, `parts` times in all.  A job that is started again
+    with the same `out` publishes only what is missing, and its consumer goes on from its
+    checkpoints; invalid messages are set aside with a reason."""
+    out = out or fresh_dir(spark, "live_feed")
+    answers = recorded_rounds(tables.symbols(spark, root), tables.quote_responses(spark, root))
+    # The topic's order is that of the answers, so no tick comes late.
+    sent, n = sorted_positions(answers, [], ["fetched_at", "response_id"])
+    sent, models = sent.withColumnRenamed("pos", "offset"), tables.models(spark, root)
+    for part in range(parts):
+        if not is_written(spark, f"{out}/published/{part}/topic"):
+            due = F.col("offset").between(n * part // parts + 1, n * (part + 1) // parts)
+            publish_quotes(sent.filter(due), f"{out}/published/{part}", headers=("offset",))
+        topic = spark.readStream.schema(LIVE_MESSAGE).parquet(f"{out}/published/*/topic").withColumn("partition", F.lit(0))
+        for query in (
+                SI.indicator_stream(topic, SI.to_table(f"{out}/results", lambda rows: rows.select(*LIVE_COLUMNS)), f"{out}/tail",
+                                    f"{out}/checkpoints/results", carry=("response_id", "price", "predicted_price"),
+                                    typed=scored_messages(models, ("response_id",))),
+                append_to(G.quarantine(topic), f"{out}/quarantine", f"{out}/checkpoints/quarantine")):
+            query.awaitTermination()
+    return spark.read.parquet(f"{out}/results").select(*LIVE_COLUMNS)
+
+
 def http_sink(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Post the indicator record of every valid topic message, against recorded answers of
     the endpoint; a row per message with its tries and what became of it."""

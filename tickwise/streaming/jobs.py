@@ -189,14 +189,15 @@ UPSERT_COLUMNS = ("partition", "seq", "symbol", "ts", "close", "late") + tuple(
     c for c in INDICATOR_FIELDS if c not in ("ema_short", "ema_long")) + ("predicted_price",)
 
 
-def scored_messages(models: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Typed messages with symbol and ts, each with the forecast of its symbol's model."""
+def scored_messages(models: DataFrame, keep: tuple[str, ...] = ()) -> Callable[[DataFrame], DataFrame]:
+    """Typed messages with symbol and ts, each with the forecast of its symbol's model and
+    the message columns named in `keep`."""
     def scored(messages: DataFrame) -> DataFrame:
-        ticks = typed_ticks(messages).filter(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
+        ticks = G.cast_wire(G.tick_decode(messages, keep)).filter(F.col("symbol").isNotNull() & F.col("ts").isNotNull())
         rows = FC.with_scaling(ticks.join(models.select("symbol", *FC.MODEL_COLUMNS), "symbol", "left"))
         output = F.when(F.col("model_id").isNotNull(), FC.linear_output())
         return rows.withColumn("predicted_price", F.col("seq_min") + F.col("seq_range") * output).select(
-            *G.TICK_CAST_COLUMNS, "model_id", "predicted_price")
+            *G.TICK_CAST_COLUMNS, *keep, "model_id", "predicted_price")
     return scored
 
 
