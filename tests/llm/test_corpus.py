@@ -167,6 +167,33 @@ def test_boilerplate_goes_from_pages_that_hold_little_else(spark):
     assert got == {i: t for i, t, _ in near} | {i: t.replace(banner, "").strip() for i, t, _ in rows}
 
 
+@pytest.mark.parametrize("sent", [4_000_000, 0])
+def test_removed_lines_match_a_plain_version(spark, monkeypatch, sent):
+    monkeypatch.setattr(lines, "MAX_LINES", sent)
+    rng = random.Random(6)
+    notice = "we use cookies to keep what you read"
+    pool = [words(rng, 3) for _ in range(15)]       # some on many sites, some on few
+    rows = [(i, "\n".join([words(rng, 9), *rng.sample(pool, rng.randrange(4)), " ", words(rng, 9), words(rng, 9)]), f"s{rng.randrange(14)}")
+            for i in range(150)]
+    article = [words(rng, 20) for _ in range(6)]
+    rows += [(200 + i, "\n".join([notice, *article[i % 2:]]), f"s{i}") for i in range(14)]
+    rows += [(300 + i, f"{words(rng, 12)}\n  {notice}\t\n{words(rng, 12)}", f"s{i}") for i in range(12)]
+    rows += [(400, None, "s1"), (401, "", "s2"), (402, notice, None), (402, notice, None)]
+    sites = {}
+    for i, t, s in rows:
+        for line in (t or "").split("\n"):
+            sites.setdefault(line.strip(), set()).add("copies" if 200 <= i < 300 else s)
+    got = lines.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(got) == len(rows)
+    removed = 0
+    for r in got:
+        own = None if r.doc.text is None else r.doc.text.split("\n")
+        kept = None if own is None else [x for x in own if not x.strip() or len(sites[x.strip()]) < 10]
+        assert (r.text, r.n_lines) == (None if own is None else "\n".join(kept), len(own or ()))
+        removed += r.n_removed
+    assert removed > 60
+
+
 def test_license_notices_across_lines():
     scan = licenses.Scanner().scan
     assert [x[0] for x in scan("Some text.\nReleased under the MIT License.\nAll rights reserved.")] == ["MIT", "proprietary"]
