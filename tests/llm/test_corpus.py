@@ -94,6 +94,14 @@ def test_near_duplicates_match_all_pairs(spark, rows):
     assert all(got[i] == i for i in range(40)) and got[202] == 202 and got[203] == 203
 
 
+def test_rows_with_repeated_or_missing_ids_are_grouped_each(spark):
+    same, other = "one two three four five six seven", "eight nine ten eleven twelve"
+    rows = [(5, same), (5, other), (7, same.upper() + "!"), (8, other), (None, other), (3, None), (3, "# #"), (4, "# #"), (None, "alone here")]
+    got = neardup.duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter((r.doc.doc_id, r.doc.text, r.group) for r in got) == Counter(
+        (i, t, g) for (i, t), g in zip(rows, [5, 5, 5, 5, 5, 3, 3, 3, None]))
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     same, other, third = ("one two three four five six " + x for x in ("same", "other " * 9, "third " * 30))
     rows = [(9, same), (4, same), (4, same), (None, same), (None, other), (None, other), (5, third), (5, third), (5, "short"), (6, None)]

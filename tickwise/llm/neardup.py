@@ -8,6 +8,7 @@ pairs, the shingles themselves decide, and linked texts form groups."""
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,8 @@ MORE_CENTERS = 8
 UNPACKED_TEXTS = 100
 GROUP_CHARS = 1_000_000
 FEATURES = "id long, content binary, bands array<long>"
-_BREAKS = str.maketrans(dict.fromkeys(BLANKS, " "))
+_BREAKS = dict.fromkeys(map(ord, BLANKS), " ")
+_PLAIN = _BREAKS | dict.fromkeys(map(ord, string.punctuation))
 
 
 def _mix(x: np.ndarray, salt: int) -> np.ndarray:
@@ -38,11 +40,11 @@ def _mix(x: np.ndarray, salt: int) -> np.ndarray:
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed shingles of all texts in order, and how many each text has.
 
-    Words are compared in lower case.  A text of one to four words is one shingle,
-    a text without words has none.
+    Words are compared in lower case and without ASCII punctuation, unless a text has
+    nothing else.  A text of one to four words is one shingle, a text without words has none.
     """
-    words = [t.translate(_BREAKS).lower().split(" ") if t else [] for t in texts]
-    words = [[w for w in ws if w] for ws in words]
+    words = [[w for w in t.translate(_PLAIN).lower().split(" ") if w] or [w for w in t.translate(_BREAKS).split(" ") if w]
+             for t in texts]
     size = np.array([len(ws) for ws in words], np.int64)
     flat = np.array([w for ws in words for w in ws], dtype=object)
     codes = pd.util.hash_array(flat, categorize=False) if len(flat) else np.zeros(0, np.uint64)
@@ -209,6 +211,8 @@ def linked_groups(features: DataFrame, texts: DataFrame) -> DataFrame:
     the text that meets most others anywhere, and those unlike it with the next eight.
     So a bucket of n copies takes about n pairs.  The few texts that then belong to no
     center's group are compared with those of their buckets that share a rare shingle.
+    Two texts of a large bucket that each joined another center's group are not compared
+    with each other: groups that only such a pair would link stay apart.
     """
     members = features.select("id", F.explode("bands").alias("bucket"))
     members = saved(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
@@ -279,36 +283,37 @@ def _grouped(ids: DataFrame) -> DataFrame:
                  .where("id != group").distinct())
 
 
+def _members(docs: DataFrame, text: str, ident: str) -> tuple[DataFrame, DataFrame]:
+    """The rows, as `doc` and a key `id` of their own, and the rows that are near-duplicates
+    of others: id, group, whether the row lacks its own id (`unnamed`), and that (`name`)."""
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("id")))
+    grouped = _grouped(rows.select("id", F.col("doc").getField(text).alias("text")))
+    members = grouped.unionByName(grouped.select(F.col("group").alias("id"), "group").distinct())
+    name = F.col("doc").getField(ident)
+    return rows, saved(members.join(rows.select("id", name.isNull().alias("unnamed"), name.alias("name")), "id"))
+
+
 def duplicate_groups(docs: DataFrame, text: str = "text", ident: str = "doc_id") -> DataFrame:
     """Each document's group of near-duplicates: `doc` (the input row) and `group`,
     the smallest id in it.
 
-    Texts with the same shingles are one text here, represented by its smallest id.
-    Null, empty and blank texts resemble nothing and are groups of their own, as are
-    rows without an id, whose group is null.
+    Null, empty and blank texts resemble nothing and are groups of their own.  Rows are
+    told apart by keys of their own, so ids may be null or repeated; a group without any
+    id is null.
     """
-    grouped = _grouped(docs.select(F.col(ident).cast("long").alias("id"), F.col(text).alias("text")).where("id IS NOT NULL"))
-    rows = docs.select(F.struct("*").alias("doc")).withColumn("id", F.col("doc").getField(ident).cast("long"))
-    return rows.join(small_side(grouped), "id", "left").select("doc", F.coalesce("group", "id").alias("group"))
-
-
-def with_likes(rows: DataFrame) -> DataFrame:
-    """The ids of texts that have a near-duplicate, from a table of id (one for each row) and text."""
-    grouped = _grouped(rows)
-    return saved(grouped.select("id").unionByName(grouped.select(F.col("group").alias("id"))).distinct())
+    rows, members = _members(docs, text, ident)
+    names = saved(members.groupBy("group").agg(F.min("name").alias("first")))
+    named = saved(members.select("id", "group").join(small_side(names), "group").select("id", "first"))
+    return rows.join(small_side(named), "id", "left").select("doc", F.coalesce("first", F.col("doc").getField(ident)).alias("group"))
 
 
 def one_of_each(docs: DataFrame, text: str = "text", ident: str = "doc_id") -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
-    Rows are told apart by keys of their own, so ids may be null or repeated; a row
-    without an id stays only if no other in its group has one.
+    Ids may be null or repeated; a row without an id stays only if no other in its group
+    has one.
     """
-    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("id")))
-    grouped = _grouped(rows.select("id", F.col("doc").getField(text).alias("text")))
-    members = saved(grouped.unionByName(grouped.select(F.col("group").alias("id"), "group").distinct()))
-    name = F.col("doc").getField(ident)
-    kept = saved(members.join(rows.select("id", name.isNull().alias("unnamed"), name.alias("name")), "id")
-                 .groupBy("group").agg(F.min(F.struct("unnamed", "name", "id")).alias("first")).select("first.id"))
+    rows, members = _members(docs, text, ident)
+    kept = saved(members.groupBy("group").agg(F.min(F.struct("unnamed", "name", "id")).alias("first")).select("first.id"))
     others = saved(members.join(small_side(kept), "id", "left_anti").select("id"))
     return rows.join(small_side(others), "id", "left_anti").select("doc.*")
