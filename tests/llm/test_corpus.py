@@ -255,8 +255,9 @@ def test_tokens_equal_the_reference_encoder_and_decode(spark, rows):
     exact = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=bpe.load_ranks(), special_tokens={})
     odd = ["  a   b\n\n c ", "x" * 3000, "naïve 中文 😀 ½ don't", "\x1c \x85a"]
     docs = spark.createDataFrame([(r[1],) for r in rows] + [(x,) for x in odd], "text string")
-    coded = docs.select("text", bpe.encode(spark, F.col("text")).alias("ids"))
+    coded = docs.select("text", bpe.encode(spark, F.col("text")).alias("ids"), bpe.coded(spark, F.col("text")).alias("c"))
     for r in coded.select("*", bpe.decode(spark, F.col("ids")).alias("back")).collect():
+        assert (r.c.ids, r.c.decoded) == (r.ids, r.back)
         assert np.frombuffer(r.ids, "<u4").tolist() == exact.encode_ordinary(r.text or "")
         assert bytes(r.back).decode() == (r.text or "")
 

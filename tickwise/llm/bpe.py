@@ -16,6 +16,7 @@ import pandas as pd
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -188,6 +189,23 @@ def encode(spark: SparkSession, text: Column, ranks_path: str | None = None) ->
     return ids(F.coalesce(text, F.lit("")))
 
 
+def coded(spark: SparkSession, text: Column, ranks_path: str | None = None) -> Column:
+    """A struct of a text's token ids, as ``encode`` packs them, and of `decoded`, the bytes
+    that they stand for.  One Python worker does both, where ``decode(encode(text))`` would
+    keep two for each task."""
+    ranks = load_ranks(ranks_path)
+    merges, pieces_of = (spark.sparkContext.broadcast(x) for x in (Merges(ranks), {i: piece for piece, i in ranks.items()}))
+
+    @F.pandas_udf(T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.BinaryType())]))
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder, piece = Encoder(merges.value), pieces_of.value.__getitem__
+        for texts in batches:
+            ids = [x for group in _groups(texts) for x in encoder.encode(group)]
+            yield pd.DataFrame({"ids": ids, "decoded": [b"".join(map(piece, np.frombuffer(x, "<u4").tolist())) for x in ids]})
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def decode(spark: SparkSession, ids: Column, ranks_path: str | None = None) -> Column:
     """The bytes that packed token ids stand for; null stays null.  An id outside
     the vocabulary is an error."""

@@ -66,9 +66,9 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of each document's ids and of the bytes they decode to."""
-    docs = table(spark, root, "documents").select("doc_id", bpe.encode(spark, F.col("text")).alias("ids"))
-    return docs.select("doc_id", bpe.token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(bpe.decode(spark, F.col("ids")), 256).alias("decoded_sha256"))
+    docs = table(spark, root, "documents").select("doc_id", bpe.coded(spark, F.col("text")).alias("c"))
+    return docs.select("doc_id", bpe.token_count(F.col("c.ids")).alias("n_tokens"), F.sha2("c.ids", 256).alias("ids_sha256"),
+                       F.sha2("c.decoded", 256).alias("decoded_sha256"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
