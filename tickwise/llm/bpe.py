@@ -169,7 +169,8 @@ def _groups(texts: pd.Series) -> Iterator[list[str]]:
         if size >= GROUP_CHARS:
             yield group
             group, size = [], 0
-    yield group
+    if group:
+        yield group
 
 
 def encode(spark: SparkSession, text: Column, ranks_path: str | None = None) -> Column:
@@ -184,7 +185,8 @@ def encode(spark: SparkSession, text: Column, ranks_path: str | None = None) ->
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = Encoder(merges.value)
         for texts in batches:
-            yield pd.Series([ids for group in _groups(texts) for ids in encoder.encode(group)], dtype=object)
+            for group in _groups(texts):        # Spark takes the results in smaller batches than the texts
+                yield pd.Series(encoder.encode(group), dtype=object)
 
     return ids(F.coalesce(text, F.lit("")))
 
@@ -200,8 +202,9 @@ def coded(spark: SparkSession, text: Column, ranks_path: str | None = None) -> C
     def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder, piece = Encoder(merges.value), pieces_of.value.__getitem__
         for texts in batches:
-            ids = [x for group in _groups(texts) for x in encoder.encode(group)]
-            yield pd.DataFrame({"ids": ids, "decoded": [b"".join(map(piece, np.frombuffer(x, "<u4").tolist())) for x in ids]})
+            for group in _groups(texts):
+                ids = encoder.encode(group)
+                yield pd.DataFrame({"ids": ids, "decoded": [b"".join(map(piece, np.frombuffer(x, "<u4").tolist())) for x in ids]})
 
     return both(F.coalesce(text, F.lit("")))
 
