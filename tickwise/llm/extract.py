@@ -32,16 +32,26 @@ SECTIONS = frozenset("""article aside blockquote body details dialog div dl fiel
 ol section table td ul""".split())
 ASIDE = frozenset("aside dialog fieldset footer form menu nav".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in a class, id or role that name what stands beside an article.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|banner|cookies?|consent|gdpr|"
-    r"notices?|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|search|nav|navbar|navigation|menu|menus|"
-    r"breadcrumbs?|sidebar|side|aside|widget|related|recommended|share|sharing|social|footer|masthead|site-?header|topbar|"
-    r"toolbar|pagination|pager|comments?|commentlist|disqus|replies|respond|complementary|contentinfo|skip-link)s?(?:$|[\s_-])", re.I)
-# Of these, what often outweighs the article that it belongs to.
+# Class, id and role names are hints.  One tells of something beside an article if it is made
+# of these words alone, or of these and words that only say where or what kind of box it is:
+# `share-buttons` does, `market-share` and `side-effects` do not.
+ASIDE_WORD = re.compile(
+    r"(?:ad|advert|advertisement|advertising|sponsor|sponsored|promo|promotion|banner|cookie|consent|gdpr|notice|popup|modal|"
+    r"overlay|newsletter|subscribe|subscription|signup|login|search|nav|navbar|navigation|menu|breadcrumb|sidebar|side|aside|"
+    r"widget|related|recommended|share|sharing|social|footer|masthead|siteheader|topbar|toolbar|pagination|pager|comment|"
+    r"commentlist|disqus|replies|respond|complementary|contentinfo)s?", re.I)
+BOX_WORD = re.compile(
+    r"\d*|(?:area|article|bar|block|body|bottom|box|button|card|col|column|container|desktop|entry|footer|form|global|google|group|"
+    r"header|holder|icon|inner|item|js|layout|left|link|list|main|message|mobile|module|outer|page|panel|pane|post|primary|region|"
+    r"right|row|secondary|section|site|slot|sticky|story|text|thread|title|top|unit|user|wp|wrap|wrapper|zone)s?", re.I)
+WHOLE_NAMES = frozenset(("site-header", "skip-link"))
+# A name that starts so tells what a page has elsewhere.
+STATES = frozenset("has with without no is not show hide".split())
+CONTENT_NAMES = frozenset("article content entry main post story".split())
+# Of the words above, what often outweighs the article that it belongs to; any name with one counts.
 REPLIES = re.compile(r"comment|disqus|replies|respond|related|recommended", re.I)
 HIDDEN = re.compile(r"""\shidden(?:[\s=/>]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
+NAMES = re.compile(r"""\s(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>"']+)""", re.I)
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(?P<drop>{DROPPED})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=drop)\s*>|\Z)"
@@ -51,6 +61,7 @@ TOKEN = re.compile(
 LONG, SHORT = 200, 70          # characters
 MANY_LINKS, FEW_STOPS, MANY_STOPS = 0.5, 0.05, 0.15
 MOST, ELSEWHERE = 0.5, 0.25
+DEEPEST = 512                   # sections inside each other; deeper ones stand side by side, as in browsers
 # What a section says about the text in it.
 PLAIN, UNSEEN, BESIDE, WRAPPER, THREAD, MAIN, ARTICLE, LISTED = range(8)
 
@@ -61,16 +72,38 @@ class Block:
 
     section: tuple[int, ...]        # the sections around it, outermost first
     aside: bool                     # inside something that stands beside the article
-    article: bool                   # inside an article or main element
+    article: int                    # 2 inside an article element, 1 inside a main element only
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
+def _hints(attributes: str, ids: bool) -> tuple[list[str], bool]:
+    """The names in a tag that tell of something beside an article, and whether
+    another name says that it holds the article."""
+    names = [n for kind, value in NAMES.findall(attributes) if ids or kind.lower() != "id"
+             for n in value.strip("\"'").lower().split()]
+    found = []
+    for name in names:
+        parts = re.split("[-_]+", name)
+        known = [p for p in parts if ASIDE_WORD.fullmatch(p)]
+        if name in WHOLE_NAMES or known and parts[0] not in STATES and (
+                any(map(REPLIES.match, known)) or all(p in known or BOX_WORD.fullmatch(p) for p in parts)):
+            found.append(name)
+    return found, not CONTENT_NAMES.isdisjoint(names)
+
+
+def _without_open_end(page: str) -> str:
+    """A page without a tag that its end cuts off.  Nothing after the last > can be a tag."""
+    cut = re.compile("<[a-zA-Z/!?]").search(page, page.rfind(">") + 1)
+    return page[:cut.start()] if cut else page
+
+
 def blocks(page: str) -> list[Block]:
     """The blocks of a page that hold text, in page order."""
+    page = _without_open_end(page)
     found: list[Block] = []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]      # tag, number, article
+    stack: list[tuple[str, int, int]] = [("", 0, 0)]            # tag, number, article
     sections = [(0, PLAIN)]                                     # the number of the section around it, kind
     link, now = False, None
     for m in TOKEN.finditer(page):
@@ -96,10 +129,11 @@ def blocks(page: str) -> list[Block]:
         if tag in BLOCKS:
             now, link = None, False
         rest = m["rest"]
-        hidden, names = False, []
+        hidden, names, holds_article = False, [], False
         if rest and not m["end"]:
             hidden = bool(HIDDEN.search(rest))
-            names = [x for x in NAMES.findall(rest) if ASIDE_NAMES.search(x.strip("\"'"))]
+            # Beside sections, an id is only a place to link to.
+            names, holds_article = _hints(rest, ids=tag in SECTIONS)
         marked = hidden or bool(names)
         if tag not in SECTIONS and not (marked and tag not in VOID):
             if m["end"] and any(s[0] == tag for s in stack):        # a marked element such as a span
@@ -111,8 +145,10 @@ def blocks(page: str) -> list[Block]:
             if open_:
                 del stack[open_[-1]:]
         elif not rest.endswith("/"):
+            if tag == stack[-1][0] == "td" or len(stack) > DEEPEST:     # a cell ends where the next one starts
+                stack.pop()
             _, around, article = stack[-1]
-            article = article or tag in ("article", "main")
+            article = max(article, {"main": 1, "article": 2}.get(tag, 0))
             if tag == "main":
                 kind = MAIN
             elif tag == "article":
@@ -125,7 +161,7 @@ def blocks(page: str) -> list[Block]:
             elif tag in ASIDE and tag != "form" or tag == "header" and not article:
                 kind = BESIDE
             elif marked or tag == "form":
-                kind = THREAD if any(map(REPLIES.search, names)) else WRAPPER
+                kind = THREAD if any(map(REPLIES.search, names)) and not holds_article else WRAPPER
             else:
                 kind = PLAIN
             stack.append((tag, len(sections), article))
@@ -158,7 +194,7 @@ def _asides(found: list[Block], sections: list[tuple[int, int]]) -> list[bool]:
     for b in found:
         own = max(len(b.text) - b.linked, 0)
         size[b.section[-1]] += own
-        elsewhere += own * (b.article and not marked[b.section[-1]])
+        elsewhere += own * (b.article > 0 and not marked[b.section[-1]])
     for n in range(len(sections) - 1, 0, -1):
         around, kind = sections[n]
         size[around] += size[n]
@@ -184,7 +220,8 @@ def judge(block: Block) -> bool | None:
         return False
     size = len(block.text)
     if block.linked > MANY_LINKS * size:
-        return None if block.article and size < SHORT else False
+        # In an article, links may be a linked paragraph or its references.
+        return None if block.article == 2 or block.article and size < SHORT else False
     words = block.text.lower().split()
     stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
     if size >= SHORT and stops >= MANY_STOPS or size >= LONG and (stops >= FEW_STOPS or block.article):
