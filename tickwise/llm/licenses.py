@@ -1,4 +1,7 @@
-"""Licence notices in texts, found by the Dice coefficient over word bigrams."""
+"""Licence notices in texts, found by the Dice coefficient over word bigrams.
+
+Short licences have whole templates.  Long ones are found by their titles and by the
+headers that source files carry; further templates can be passed in."""
 
 from __future__ import annotations
 
@@ -34,6 +37,23 @@ _MIT = ("Permission is hereby granted, free of charge, to any person obtaining a
 _ISC = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies.")
 
+# What short notices call a licence.
+_NAMES = {
+    "Apache-2.0": ("Apache License 2.0", "Apache 2.0 License", "Apache 2.0"),
+    "MIT": ("MIT License",),
+    "ISC": ("ISC License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License", "New BSD License"),
+    "GPL-2.0": ("GPLv2", "GPL v2", "GPL 2.0", "GNU GPLv2", "GNU GPL v2", "GNU General Public License v2.0"),
+    "GPL-3.0": ("GPLv3", "GPL v3", "GPL 3.0", "GNU GPLv3", "GNU GPL v3", "GNU General Public License v3.0"),
+    "LGPL-2.1": ("LGPLv2.1", "LGPL v2.1", "GNU LGPL v2.1"),
+    "LGPL-3.0": ("LGPLv3", "LGPL v3", "GNU LGPL v3"),
+    "AGPL-3.0": ("AGPLv3", "AGPL v3", "GNU AGPL v3"),
+    "MPL-2.0": ("MPL 2.0", "Mozilla Public License 2.0"),
+    "Unlicense": ("Unlicense",),
+}
+_SPDX = (*_NAMES, "LGPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "CC-BY-NC-4.0", "CC-BY-ND-4.0", "BSL-1.0", "EPL-2.0", "Zlib")
+
 # SPDX name of a licence and the notices by which texts state it: short statements,
 # headers of source files, short licences whole, and the titles of long ones.
 TEMPLATES = (
@@ -93,6 +113,9 @@ TEMPLATES = (
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("proprietary", "All rights reserved."),
+    *((name, f"SPDX-License-Identifier: {name}") for name in _SPDX),
+    *((name, f"{verb} under {the}{called}") for name, names in _NAMES.items() for called in names
+      for verb in ("Licensed", "Released") for the in ("", "the ")),
 )
 
 _WORDS = re.compile(r"\w+").findall
@@ -114,6 +137,7 @@ class Scanner:
         # there, and so must the end of a short notice, which names the licence.
         self.numbers = [{w for w in words if w.isdigit()} for _, words in worded]
         self.ends = [set(zip(words[-2:], words[-1:])) if len(words) < SHORT else set() for _, words in worded]
+        self.starts = [tuple(words[:2]) for _, words in worded]
         self.having: dict[tuple[str, str], list[int]] = {}
         for i, (_, pairs) in enumerate(self.templates):
             for pair in pairs:
@@ -138,6 +162,10 @@ class Scanner:
                 continue
             need = math.ceil(low) - 1
             for k in range(len(at) - need):
+                # A part that could start one common bigram earlier is no better than the longer one,
+                # unless a new notice follows the last without a gap.
+                if k and at[k - 1] == at[k] - 1 and pairs[at[k]] != self.starts[t]:
+                    continue
                 # Bigrams that a text repeats count once, so a part may be longer than its bound.
                 if at[k + need] - at[k] <= 2 * high and (best := self._extend(words, pairs, at[k], t)):
                     found.append((best[0], best[1], self.templates[t][0], at[k], best[2]))
@@ -155,7 +183,7 @@ class Scanner:
         high, template, best = self.bounds[t][1], self.templates[t][1], None
         seen: set[tuple[str, str]] = set()
         common = 0
-        for i in range(start, len(pairs)):
+        for i in range(start, min(len(pairs), start + 2 * math.ceil(high))):
             if pairs[i] in seen:
                 continue
             seen.add(pairs[i])
