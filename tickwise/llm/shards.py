@@ -3,11 +3,13 @@
 Documents have a place in one fixed order.  Shard boundaries (splitters) are found
 by counting the exact bytes in cells between candidate boundaries and refining
 only the cells that hold a splitter, until each is within tolerance.  Then the
-documents move once."""
+documents move once.  Texts whose copies fill much of a shard are dealt out first,
+and the splitters share out the room that is left."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ TOLERANCE = 0.001       # of a shard's ideal bytes
 ROWS_PER_CELL = 250_000
 LAST = (1 << 62) - 1    # the highest place
 MAX_CELLS = 2_048       # numbering cells of one shard
+HEAVY = 0.02            # of a shard's ideal bytes: a text with more in all copies is dealt out
 
 
 def document_bytes(text: Column) -> Column:
@@ -65,13 +68,35 @@ def _cells(rows: DataFrame, intervals: list[_Interval]) -> dict[int, list[tuple[
     return out
 
 
-def splitters(rows: DataFrame, shards: int, tolerance: float = TOLERANCE) -> list[tuple[int, int]]:
+def heavy_texts(rows: DataFrame, shards: int, ideal: float) -> list[list[int]]:
+    """For each shard the text hashes dealt to it, and last the bytes they fill.
+
+    These are the texts whose copies weigh HEAVY of an ideal shard or more, so at most
+    shards / HEAVY of them reach the driver.  The heaviest go first, each to the emptiest
+    shard.  A text that outweighs a whole shard is left to the splitters, which part it.
+    """
+    homes: list[list[int]] = [[0] for _ in range(shards)]
+    found = rows.groupBy("h1").agg(F.sum("size").alias("b")).where(F.col("b").between(HEAVY * ideal, ideal)).collect()
+    for r in sorted(found, key=lambda r: (-r["b"], r["h1"])):
+        home = min(homes, key=lambda x: x[-1])
+        home[-1:] = [r["h1"], home[-1] + r["b"]]
+    return homes
+
+
+def splitters(rows: DataFrame, room: list[float], tolerance: float = TOLERANCE) -> list[tuple[int, int]]:
     """The last place (h1, h2) of every shard but the last, for rows with the
-    columns h1, h2 and size.  An empty table has no splitters."""
+    columns h1, h2 and size; `room` holds the bytes that each shard has left, and all
+    rows are shared out in proportion to it.  An empty table has no splitters.
+
+    A splitter inside a group of equal texts moves to the nearer end of it, unless
+    the group outweighs a shard.
+    """
     whole = rows.agg(F.sum("size"), F.min("h1"), F.max("h1")).first()
     if whole[0] is None:
         return []
     total, lo, hi = whole
+    shards, scale = len(room), total / (sum(room) or 1)
+    targets = [x * scale for x in accumulate(room)]
     slack = tolerance * total / shards
     found: dict[int, tuple[int, int]] = {}
     open_: dict[int, _Interval] = {k: _Interval(lo, hi, 0) for k in range(1, shards)}
@@ -79,14 +104,14 @@ def splitters(rows: DataFrame, shards: int, tolerance: float = TOLERANCE) -> lis
         intervals = sorted(set(open_.values()), key=lambda v: (v.of or 0, v.lo, v.before))
         cells = _cells(rows, intervals)
         for k, v in list(open_.items()):
-            target, below = k * total / shards, v.before
+            target, below = min(targets[k - 1], total), v.before
             for size, _, first, final in cells[intervals.index(v)]:
                 if below + size >= target:
                     break
                 below += size
             # The splitter lies in the cell first..final; an end of it may be near enough.
             under, over = target - below, below + size - target
-            one = first == final and v.of is not None
+            one = first == final and (v.of is not None or size <= max(room))
             if min(under, over) <= slack or one:
                 at = first - 1 if under < over else final
                 found[k] = (at, LAST) if v.of is None else (v.of, at)
@@ -103,20 +128,26 @@ def into_shards(docs: DataFrame, shards: int, text: str = "text", ident: str = "
     """All documents with `size` (bytes), `shard` (0 to shards - 1) and `slot`
     (gapless from 0 in each shard): columns doc (the input row), size, shard, slot.
 
-    Equal texts are neighbours in the order and so share a shard, unless a
-    boundary falls inside their group; a group of copies of any size is parted by
-    id.  Only rows equal in both text and id cannot be parted.  Null texts count
-    8 bytes, null ids are allowed.  With fewer documents than shards some shards
+    Equal texts share a shard, unless they outweigh a whole one together: such a group
+    is parted by id over neighbouring shards, so that sizes stay near equal.  Only rows
+    equal in both text and id cannot be parted.  Null texts count 8 bytes and as equal
+    to empty ones, null ids are allowed.  With fewer documents than shards some shards
     stay empty.  Slots follow the id hash, which shuffles each shard.
     """
     h1, h2 = _place(F.col("doc").getField(text), F.col("doc").getField(ident))
     rows = docs.select(F.struct("*").alias("doc")).select(
         "doc", document_bytes(F.col("doc").getField(text)).alias("size"), h1.alias("h1"), h2.alias("h2"))
     keys = saved(rows.select("h1", "h2", "size"))
-    ends = splitters(keys, shards, tolerance)
+    ideal = (keys.agg(F.sum("size")).first()[0] or 0) / shards
+    homes = heavy_texts(keys, shards, ideal)
+    dealt = [h1 for *home, _ in homes for h1 in home]
+    light = keys.where(~F.col("h1").isin(dealt)) if dealt else keys
     shard = F.lit(0)
-    for a, b in ends:
+    for a, b in splitters(light, [max(ideal - filled, 0.0) for *_, filled in homes], tolerance):
         shard = shard + F.when((F.col("h1") > a) | ((F.col("h1") == a) & (F.col("h2") > b)), 1).otherwise(0)
+    for k, (*home, _) in enumerate(homes):
+        if home:
+            shard = F.when(F.col("h1").isin(home), k).otherwise(shard)
 
     # Slots are numbered in cells of a shard, so that no task sorts a whole shard.
     cells = min(MAX_CELLS, keys.count() // (shards * ROWS_PER_CELL) + 1)
