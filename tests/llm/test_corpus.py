@@ -4,6 +4,7 @@ up for these tests, with null, empty, repeated and very long ones among them."""
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -62,6 +63,23 @@ def test_shards_are_even_and_slots_gapless(spark, rows):
     assert shards.into_shards(docs.limit(0), 4).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_they_outweigh_it(spark):
+    rng = random.Random(4)
+    texts = [words(rng, rng.randrange(20, 60)) for _ in range(300)]
+    rows = [(i, t) for i, t in enumerate(t for n, t in enumerate(texts) for _ in range(1 + 30 * (n % 60 == 0) + n % 3))]
+    rows += [(None, None), (None, ""), (7, "")] + [(10_000 + i, "the copy that is everywhere") for i in range(3_000)]
+    placed = shards.into_shards(spark.createDataFrame(rows, "doc_id long, text string"), 6).collect()
+    assert Counter((r.doc.doc_id, r.doc.text) for r in placed) == Counter(rows)
+    size, homes = Counter(), {}
+    for r in placed:
+        size[r.shard] += r["size"]
+        homes.setdefault(r.doc.text or "", set()).add(r.shard)
+    assert {t for t, h in homes.items() if len(h) > 1} == {"the copy that is everywhere"}
+    assert len(size) == 6 and max(size.values()) - min(size.values()) < 0.03 * sum(size.values()) / 6
+    for s in size:
+        assert sorted(r.slot for r in placed if r.shard == s) == list(range(sum(r.shard == s for r in placed)))
+
+
 def test_mix_meets_targets_and_repeats_itself(spark, rows):
     docs = spark.createDataFrame(rows, DOCS)
     mixed = mixing.mix(docs).collect()
@@ -217,12 +235,24 @@ def test_license_notices_across_lines():
     *((f"# {licenses._GNU.format('program', ';', kind, ';', version)} See it.", [name]) for kind, version, name in (
         ("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Lesser General", "2.1", "LGPL-2.1"),
         ("Lesser General", "3", "LGPL-3.0"), ("Affero General", "3", "AGPL-3.0"))),
+    ("// SPDX-License-Identifier: MIT", ["MIT"]),
+    ("# SPDX-License-Identifier: CC-BY-SA-4.0", ["CC-BY-SA-4.0"]),
+    ("Licensed under the Apache License 2.0.", ["Apache-2.0"]),
+    ("Licensed under GPLv3.", ["GPL-3.0"]),
+    ("Sold by a firm licensed under the GNU treaty of 2.0 parts", []),
     ("Copyright Jo. " + (licenses._BSD + licenses._AS_IS).replace("COPYRIGHT HOLDER ", "REGENTS "), ["BSD-2-Clause"]),
 ])
 def test_license_notices_inside_sentences_and_by_version(text, names):
     assert [x[0] for x in licenses.Scanner().scan(text)] == names
 
 
+@pytest.mark.parametrize("notice, times", [("Released under the MIT License.", 4000), (licenses._MIT, 250)])
+def test_repeated_notices_are_each_found_in_linear_time(notice, times):
+    scanner, start = licenses.Scanner(), time.perf_counter()
+    found = scanner.scan(f"{notice}\n" * times)
+    assert [x[0] for x in found] == ["MIT"] * times and time.perf_counter() - start < 10
+
+
 def test_main_text_leaves_out_what_stands_beside_the_article():
     story = "The story of the fox &amp; the hound is one that was told by many of the old people in this town."
     page = f"""<head><title>x</title></head><nav><a href="/">Home</a></nav><div class="ad">Buy the best of the shoes in the town
@@ -249,6 +279,32 @@ def test_main_text_is_found_inside_wrappers_and_after_an_open_head(page):
     assert extract.main_text(page.format(STORY, other=STORY.replace("fox", "cat"))) == STORY
 
 
+OTHER = STORY.replace("fox", "cat")
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<div class='post has-comments'><p>{STORY}</div>", STORY),
+    (f"<div class='content related-wrap'><article><p>{STORY}</article></div>", STORY),
+    (f"<article><p>{STORY}<p><a href=x>{OTHER}</a></article>", f"{STORY}\n{OTHER}"),
+    (f"<article><p>{STORY}<ol><li><a href=x>First source of it</a><li><a href=y>Second</a></ol></article>",
+     f"{STORY}\nFirst source of it\nSecond"),
+    (f"<article><p>{STORY}<section id=side-effects><h2 id=search>Search</h2><p>{OTHER}</section></article>", f"{STORY}\nSearch\n{OTHER}"),
+    (f"<article><p>{STORY} And <span class='market-share'>12 percent</span> of it.</article>", f"{STORY} And 12 percent of it."),
+    (f"<article><p>{STORY}</article>" + "".join(f"<div class='{x}'><p>{OTHER}</div>" for x in (
+        "reader-comments", "ad-slot-3", "cookie-notice", "share-buttons", "js-newsletter-signup", "site-header")), STORY),
+    (f"<article><p>{STORY}</article><a href='cut off", STORY),
+])
+def test_names_and_links_are_only_hints(page, text):
+    assert extract.main_text(page) == text
+
+
+@pytest.mark.parametrize("tag", ["<a ", "<div>a ", "<table><td>a ", "<td>a ", "<a \"", "<b class='x y'>"])
+def test_unclosed_tags_take_linear_time(tag):
+    start = time.perf_counter()
+    extract.main_text(tag * 20_000)
+    assert time.perf_counter() - start < 10
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_tokens_equal_the_reference_encoder_and_decode(spark, rows):
     tiktoken = pytest.importorskip("tiktoken")
@@ -284,6 +340,20 @@ def test_archives_round_trip(spark, scratch):
     got = {r.page_id: r for r in warc.read_archives(spark, f"{scratch}/w").collect()}
     assert {i: r.refers_to for i, r in got.items()} == {1: None, 2: None, 3: 1, 4: 2, 5: None}
     assert bytes(got[1].payload).decode() == "<p>é</p>" and got[3].payload_bytes == len("<p>é</p>".encode())
+    assert warc.read_archives(spark, f"{scratch}/w").schema.simpleString() == spark.createDataFrame([], warc.RECORD).schema.simpleString()
     whole = warc.gzip_member(warc.make_record(1, "u", b"abc", None))
     with pytest.raises(ValueError):
         list(warc.read_records(whole[:-9]))
+
+
+def test_every_page_has_a_record_in_archives_of_bounded_size(spark, scratch, monkeypatch):
+    big = (1 << 60) + 1         # not a float
+    pages = [(None, "n", "same"), (None, "n", None), (None, "n", "own"), (big, "a", "same"), (big + 1, "b", "same")]
+    pages += [(i, "u", words(random.Random(i), 400)) for i in range(40)]
+    monkeypatch.setattr(warc, "BUNDLES_PER_FILE", 2)
+    monkeypatch.setattr(warc, "BUNDLE", 4_000)
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), f"{scratch}/many")
+    got = warc.read_archives(spark, f"{scratch}/many").collect()
+    assert Counter((r.page_id, r.payload_bytes, r.refers_to) for r in got) == Counter(
+        (i, len(t or ""), big if t == "same" and i != big else None) for i, _, t in pages)
+    assert spark.read.format("binaryFile").load(f"{scratch}/many").count() > 5

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.common import saved, small_side
 
-RECORDS_PER_FILE = 5_000
+BUNDLE = 4 << 20        # bytes of neighbouring records that are written as one value
+BUNDLES_PER_FILE = 16
 CHUNK = 1 << 16
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = ("page_id long, url string, record_type string, payload binary, payload_bytes long, "
@@ -28,21 +29,27 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record_id(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+def _record_id(page_id: int | None) -> str:
+    return f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>"
 
 
-def make_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
+def _page_id(record_id: str | None) -> int | None:
+    kind, _, number = (record_id or "").strip("<>").rpartition(":")
+    return int(number) if kind == "urn:page" else None
+
+
+def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
     """A response record, or a revisit that leaves its payload to `refers_to`.
 
-    Both hold the HTTP headers, which state the full payload's length.
+    A page without an id gets a random record id.  Both kinds hold the HTTP headers, which state the full payload's length.
     """
     block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     if refers_to is None:
         block += payload
-    target = " ".join((url or "").split()) or f"urn:page:{page_id}"
+    name = _record_id(page_id)
+    target = " ".join((url or "").split()) or name.strip("<>")
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: {_record_id(page_id)}", "WARC-Date: 1970-01-01T00:00:00Z",
+            f"WARC-Record-ID: {name}", "WARC-Date: 1970-01-01T00:00:00Z",
             f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{digest(payload)}",
             f"WARC-Block-Digest: sha1:{digest(block)}", "Content-Type: application/http;msgtype=response"]
     if refers_to is not None:
@@ -96,18 +103,23 @@ def read_records(data: bytes) -> Iterator[tuple]:
         size = int(_fields(http)["content-length"])
         if kind == "response" and (len(payload) != size or digest(payload) != stated):
             raise ValueError(f"{name}: the payload does not match its digest or length")
-        number = (lambda x: int(x.rpartition(":")[2].rstrip(">")))
-        refers = fields.get("warc-refers-to")
-        yield (number(name), fields["warc-target-uri"], kind, payload if kind == "response" else None,
-               size, stated, number(refers) if refers else None)
+        yield (_page_id(name), fields["warc-target-uri"], kind, payload if kind == "response" else None,
+               size, stated, _page_id(fields.get("warc-refers-to")))
 
 
 def _pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Bundles of members; a bundle ends with the member that fills it."""
+    bundle = bytearray()
     for rows in batches:
-        first = rows["first_id"].astype("object").where(rows["first_id"].notna(), None)
-        yield pd.DataFrame({"member": [
-            gzip_member(make_record(int(i), u, (h or "").encode("utf-8", "surrogatepass"), None if f is None or f == i else int(f)))
-            for i, u, h, f in zip(rows["page_id"], rows["url"], rows["html"], first)]})
+        for i, url, page, first in zip(rows["page_id"], rows["url"], rows["html"], rows["first_id"]):
+            refers_to = None if first is None or first == i else int(first)
+            payload = page.encode("utf-8", "surrogatepass")
+            bundle += gzip_member(make_record(None if i is None else int(i), url, payload, refers_to))
+            if len(bundle) >= BUNDLE:
+                yield pd.DataFrame({"members": [bytes(bundle)]})
+                bundle.clear()
+    if bundle:
+        yield pd.DataFrame({"members": [bytes(bundle)]})
 
 
 def _unpack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,7 +137,9 @@ def _unpack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _typed(rows: list[tuple], names: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
+    # Objects first, since whole numbers beside nulls would pass through floats.
+    return pd.DataFrame(rows, columns=names, dtype=object).astype(
+        {"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "int64"})
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -133,24 +147,27 @@ def write_archives(pages: DataFrame, path: str) -> None:
     in the new folder `path`.
 
     Of pages with equal payloads the one with the smallest page_id is a response
-    and the others revisit it.  Null html is an empty payload; rows without a
-    page_id have no name to be stored under and are left out; a page_id that
-    occurs twice gives two records.
+    and the others revisit it.  Null html is an empty payload.  Rows without a page_id
+    are stored under random record ids and revisit a page with an id, if there is one.
+    A page_id that occurs twice gives two records.  An archive holds at most
+    BUNDLES_PER_FILE * BUNDLE bytes, plus what the last record of each bundle is longer.
     """
     payload: Column = F.coalesce("html", F.lit(""))
-    rows = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload).alias("sha")).where("page_id IS NOT NULL")
+    rows = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload).alias("sha"))
     # Only payloads that repeat need their first page; counting combines copies before the shuffle.
     groups = saved(rows.groupBy(F.col("sha").alias("s")).agg(F.min("page_id").alias("first_id"), F.count("*").alias("n"))
                    .where("n > 1").drop("n"))
-    rows = rows.join(small_side(groups), F.col("sha") == F.col("s"), "left").select("page_id", "url", "html", "first_id")
-    members = rows.mapInPandas(_pack, "member binary")
-    # The text writer puts its separator after each value.  A member's last byte is
+    rows = rows.join(small_side(groups), F.col("sha") == F.col("s"), "left").select(
+        # As strings, since pandas keeps whole numbers beside nulls as floats.
+        F.col("page_id").cast("string"), "url", "html", F.col("first_id").cast("string"))
+    members = rows.mapInPandas(_pack, "members binary")
+    # The text writer puts its separator after each value.  The last byte of a member is
     # the top byte of its length, 0 below 16 MB, so that byte serves as separator;
     # after a longer record it is padding, which gzip allows.
-    last = F.expr("substring(member, length(member), 1)") == F.unhex(F.lit("00"))
-    value = F.when(last, F.expr("substring(member, 1, length(member) - 1)")).otherwise(F.col("member"))
+    last = F.expr("substring(members, length(members), 1)") == F.unhex(F.lit("00"))
+    value = F.when(last, F.expr("substring(members, 1, length(members) - 1)")).otherwise(F.col("members"))
     (members.select(value.cast("string").alias("value")).write.option("lineSep", "\0")
-     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .option("maxRecordsPerFile", BUNDLES_PER_FILE).text(path))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
