@@ -151,6 +151,32 @@ def test_texts_with_a_common_passage_are_grouped_by_what_else_they_share(spark,
     assert {r.doc.doc_id: r.group for r in got} == want
 
 
+def test_groups_linked_only_by_texts_of_two_centers_are_joined(spark):
+    rng = random.Random(5)
+    line = words(rng, 130).split()
+    # Each window of the line is 0.85 like the next and 0.71 like the one after that.
+    first, second, third, last = (" ".join(line[k:k + 100]) for k in (0, 8, 16, 24))
+    texts = [first, last, *(words(rng, 100) for _ in range(neardup.MORE_CENTERS - 1)), second, third]
+    rows = list(enumerate(texts))
+    features = spark.createDataFrame([(i, [1]) for i, _ in rows], "id long, bands array<long>")
+    got = neardup.linked_groups(features, spark.createDataFrame(rows, "id long, text string")).collect()
+    assert {r.id: r.group for r in got} == {0: 0, 1: 0, len(rows) - 2: 0, len(rows) - 1: 0}
+
+
+def test_rare_pairs_lose_no_similar_pair_of_different_groups(spark):
+    rng = random.Random(6)
+    base = rng.sample(range(500), 60)
+    sets = {i: np.unique(rng.sample(base, 56) + rng.sample(range(500), rng.randrange(8))).astype("<u4") for i in range(60)}
+    frame = spark.createDataFrame([(i, bytearray(x.tobytes())) for i, x in sets.items()], "id long, set binary")
+    group = {i: i % 3 if i < 50 else i for i in sets}
+    groups = spark.createDataFrame([(i, g) for i, g in group.items() if i < 50], "id long, group long")
+    some = [i for i in sets if group[i] != 0]
+    got = {(r.a, r.b) for r in neardup.rare_pairs(frame, spark.createDataFrame([(i,) for i in some], "id long"), groups).collect()}
+    like = {(a, b) for a in sets for b in sets if a > b and group[a] != group[b]
+            and neardup._jaccard(sets[a].tobytes(), sets[b].tobytes()) >= 0.8}
+    assert like and like <= got and all(group[a] != group[b] for a, b in got)
+
+
 def test_rare_pairs_lose_no_similar_pair(spark):
     rng = random.Random(3)
     base = [rng.sample(range(500), 60) for _ in range(6)]

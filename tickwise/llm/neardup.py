@@ -185,7 +185,8 @@ def rare_pairs(sets: DataFrame, some: DataFrame, groups: DataFrame) -> DataFrame
     With the shingles of every text in one order, the rarest first, two texts that
     are so much alike share one among the first fifth of both.  Where the first that
     they share stands also bounds how many more they can share.  So texts that have
-    only a common passage in common are never paired.
+    only a common passage in common are never paired.  Texts are joined with those of
+    each other group that has the shingle, so a large group never meets itself.
     """
     shingle = saved(sets.mapInPandas(_unpacked, "id long, size int, shingle int"))
     often = shingle.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
@@ -193,13 +194,16 @@ def rare_pairs(sets: DataFrame, some: DataFrame, groups: DataFrame) -> DataFrame
         F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
     alone = F.col("size") - F.size("shared")        # shingles of no other text come first
     first = F.floor((1 - MIN_SIMILARITY) * F.col("size") + 1e-6).cast("int") + 1
-    rare = saved(texts.select("id", "size", alone.alias("alone"), F.posexplode(
+    rare = texts.select("id", "size", alone.alias("alone"), F.posexplode(
         F.slice("shared", F.lit(1), F.greatest(first - alone, F.lit(0)))).alias("at", "x")).select(
-        "id", "size", F.col("x.shingle").alias("shingle"), (F.col("size") - F.col("alone") - F.col("at")).alias("rest")))
-    rare = rare.join(small_side(groups), "id", "left").withColumn("group", F.coalesce("group", "id"))
-    x, y = rare.join(small_side(some), "id", "left_semi").alias("x"), rare.alias("y")
+        "id", "size", F.col("x.shingle").alias("shingle"), (F.col("size") - F.col("alone") - F.col("at")).alias("rest"))
+    rare = saved(rare.join(small_side(groups), "id", "left").withColumn("group", F.coalesce("group", "id")))
+    ours = rare.join(small_side(some), "id", "left_semi")
+    others = rare.select("shingle", F.col("group").alias("other")).distinct()
+    meet = ours.select("shingle", "group").distinct().join(others, "shingle").where("group != other")
+    x, y = ours.join(meet, ["shingle", "group"]).alias("x"), rare.alias("y")
     enough = (1 + MIN_SIMILARITY) * F.least("x.rest", "y.rest") >= MIN_SIMILARITY * (F.col("x.size") + F.col("y.size")) - 1e-6
-    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group")) & enough).select(
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.other") == F.col("y.group")) & enough).select(
         F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
 
 
@@ -209,10 +213,9 @@ def linked_groups(features: DataFrame, texts: DataFrame) -> DataFrame:
 
     Within a bucket of texts that agree in a band, all are compared with one center,
     the text that meets most others anywhere, and those unlike it with the next eight.
-    So a bucket of n copies takes about n pairs.  The few texts that then belong to no
-    center's group are compared with those of their buckets that share a rare shingle.
-    Two texts of a large bucket that each joined another center's group are not compared
-    with each other: groups that only such a pair would link stay apart.
+    So a bucket of n copies takes about n pairs.  Where a larger bucket then still holds
+    several groups, the texts outside its main group are compared with all those of other
+    groups that share a rare shingle, so no two texts of a bucket that are alike stay apart.
     """
     members = features.select("id", F.explode("bands").alias("bucket"))
     members = saved(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
@@ -223,26 +226,39 @@ def linked_groups(features: DataFrame, texts: DataFrame) -> DataFrame:
         Window.partitionBy("bucket").orderBy(F.desc("met"), "id")).alias("rank"))
     centers = saved(ranked.where(F.col("rank") <= 1 + MORE_CENTERS))
     like = F.col("similarity") >= MIN_SIMILARITY
-    open_, groups = members.select("bucket", "id"), None
-    for now in ("rank = 1", "rank > 1"):
-        around = saved(open_.join(centers.where(now), "bucket").where("id != center").select(
+
+    def around(some: DataFrame, now: str) -> DataFrame:
+        return saved(some.join(centers.where(now), "bucket").where("id != center").select(
             "bucket", "id", F.greatest("id", "center").alias("a"), F.least("id", "center").alias("b")))
-        compared = _compared(around, sets)
-        groups = _joined(compared.where(like), groups)
-        x, y = (small_side(groups).toDF(i, g) for i, g in (("a", "x"), ("b", "y")))
-        apart = saved(compared.where(~like).select("a", "b").join(x, "a", "left").join(y, "b", "left")
-                      .where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b", F.lit(1).alias("apart")))
-        open_ = saved(around.join(small_side(apart), ["a", "b"], "left").groupBy("bucket", "id")
-                      .agg(F.min(F.coalesce("apart", F.lit(0))).alias("apart")).where("apart = 1").select("bucket", "id"))
+
+    first = around(members.select("bucket", "id"), "rank = 1")
+    compared = _compared(first, sets)
+    groups = _joined(compared.where(like), None)
+    x, y = (small_side(groups).toDF(i, g) for i, g in (("a", "x"), ("b", "y")))
+    unlike = saved(compared.where(~like).select("a", "b").join(x, "a", "left").join(y, "b", "left")
+                   .where(F.coalesce("x", "a") != F.coalesce("y", "b")).select("a", "b"))
+    open_ = first.join(small_side(unlike), ["a", "b"], "left_semi").select("bucket", "id")
+    groups = _joined(_compared(around(open_, "rank > 1"), sets).where(like), groups)
     # All texts of a bucket without more centers have been compared with each other.
-    open_ = saved(open_.join(members.where(F.col("n") > 1 + MORE_CENTERS).select("bucket").distinct(), "bucket", "left_semi"))
-    if open_.isEmpty():
+    apart = _outside_main_groups(members.where(F.col("n") > 1 + MORE_CENTERS), groups)
+    if apart.isEmpty():
         return groups
-    near = saved(members.join(open_.select("bucket").distinct(), "bucket", "left_semi").select("id").distinct())
-    pairs = rare_pairs(sets.join(small_side(near), "id", "left_semi"), saved(open_.select("id").distinct()), groups)
+    near = saved(members.join(apart.select("bucket").distinct(), "bucket", "left_semi").select("id").distinct())
+    pairs = rare_pairs(sets.join(small_side(near), "id", "left_semi"), saved(apart.select("id").distinct()), groups)
     return _joined(_compared(pairs, sets).where(like), groups)
 
 
+def _outside_main_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The texts of each bucket that are not in the group with most texts there: bucket and id.
+
+    Of two texts of a bucket in different groups, one at least is among them.
+    """
+    members = saved(members.join(small_side(groups), "id", "left").select("bucket", "id", F.coalesce("group", "id").alias("group")))
+    main = members.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    return saved(members.join(small_side(saved(main)), "bucket").where(F.col("group") != F.col("main.group")).select("bucket", "id"))
+
+
 def _joined(links: DataFrame, groups: DataFrame | None) -> DataFrame:
     """The groups after more links."""
     edges = links.select("a", "b")
