@@ -188,6 +188,33 @@ def test_rare_pairs_lose_no_similar_pair(spark):
     assert like and like <= got and all(b < 30 for a, b in got)
 
 
+def test_many_variants_of_one_text_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(150)]
+
+    def changed(text, times, name):
+        return [f"{name}x{k}" if k in places else w for places in [set(rng.sample(range(len(text)), times))] for k, w in enumerate(text)]
+
+    texts = [base] + [changed(base, 1 + i % 6, i) for i in range(300)]
+    texts += [changed(texts[6], 1, "twin"), changed(texts[12], 1, "twin")]      # like one variant each, unlike the base
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    want = list(range(len(sets)))
+    for i, k in ((i, k) for k in range(len(sets)) for i in range(k) if len(sets[i] & sets[k]) >= 0.8 * len(sets[i] | sets[k])):
+        want = [min(want[i], want[k]) if g in (want[i], want[k]) else g for g in want]
+    compared, compare = [], neardup._compared
+
+    def counted(pairs, sets):
+        compared.append(pairs.select("a", "b").distinct().count())
+        return compare(pairs, sets)
+
+    monkeypatch.setattr(neardup, "_compared", counted)
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    features = spark.createDataFrame([(i, [1]) for i, _ in rows], "id long, bands array<long>")
+    got = {r.id: r.group for r in neardup.linked_groups(features, spark.createDataFrame(rows, "id long, text string")).collect()}
+    assert [got.get(i, i) for i in range(len(want))] == want and len(set(want)) > 50
+    assert sum(compared) < 12 * len(rows)
+
+
 def test_signatures_estimate_weighted_similarity():
     texts = ["a b c d e f g h i j k l m n o p q r s t", "a b c d e f g h i j k l m n o p q r s x"]
     shingle, count = neardup.shingles(texts)

@@ -22,6 +22,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS, BAND_ROWS = 32, 6        # a pair at 0.8 meets in a band with probability 0.9999
 MORE_CENTERS = 8
+ROOM = (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
+ROUNDING = 1e-6
 UNPACKED_TEXTS = 100
 GROUP_CHARS = 1_000_000
 FEATURES = "id long, content binary, bands array<long>"
@@ -169,41 +171,65 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                  .mapInPandas(_compare, "a long, b long, similarity double"))
 
 
-def _unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The shingles that only one of a text `x` and its center `y` has, a row for each.
+
+    Of two texts with a similarity of MIN_SIMILARITY, at most ROOM of both sizes differs.
+    `excess` is by how much a text differs from its center beyond its own part of that;
+    `least` is the smallest excess of any text that it may have to be paired with.
+    """
     for batch in batches:
         for start in range(0, len(batch), UNPACKED_TEXTS):
             rows = batch.iloc[start:start + UNPACKED_TEXTS]
-            size = rows["set"].str.len().to_numpy() // 4
-            yield pd.DataFrame({"id": np.repeat(rows["id"].to_numpy(), size), "size": np.repeat(size, size),
-                                "shingle": np.frombuffer(b"".join(rows["set"]), "<i4")})
+            texts, centers = ([np.frombuffer(s, "<u4") for s in rows[side]] for side in "xy")
+            parts = [np.setxor1d(x, y) for x, y in zip(texts, centers)]
+            n, x, y = (np.array([len(s) for s in sets], np.int64) for sets in (parts, texts, centers))
+            like = n <= ROOM * (x + y) + ROUNDING
+            every = pd.DataFrame({"center": rows["center"].to_numpy(), "id": rows["id"].to_numpy(), "excess": n - ROOM * x,
+                                  "least": np.where(like, ROOM * y, -ROOM * y)})
+            yield every.loc[np.repeat(np.arange(len(n)), n)].assign(shingle=np.concatenate(parts).view("<i4"))
 
 
-def rare_pairs(sets: DataFrame, some: DataFrame, groups: DataFrame) -> DataFrame:
+def rare_pairs(sets: DataFrame, some: DataFrame, groups: DataFrame, centers: DataFrame | None = None) -> DataFrame:
     """Pairs a > b, one of them in `some`, that may be MIN_SIMILARITY alike by their
     rare shingles; no pair that is gets lost, but for those already in one of `groups`.
 
-    With the shingles of every text in one order, the rarest first, two texts that
-    are so much alike share one among the first fifth of both.  Where the first that
-    they share stands also bounds how many more they can share.  So texts that have
-    only a common passage in common are never paired.  Texts are joined with those of
-    each other group that has the shingle, so a large group never meets itself.
+    With `centers` (center and id), only texts of one center are paired, and they are
+    compared by what sets them apart from it.  All that are like their center must be in
+    its group already.  Two texts that are alike, but not both like their center, differ
+    from it in part in the same way: they share at least half the sum of their `excess`.
+    Without a center the whole texts are compared, as if it were an empty one.
+
+    With the differences of every text in one order, the rarest first, the place of the
+    first that two texts share bounds how many they can share: `reach` is the largest
+    excess of another text for which that is enough.  Before texts meet by a difference,
+    those go that no text of another group there can reach.  So texts that vary a common
+    one, each in its own way, are hardly ever paired, however many they are.
     """
-    shingle = saved(sets.mapInPandas(_unpacked, "id long, size int, shingle int"))
-    often = shingle.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    texts = shingle.join(often, "shingle").groupBy("id", "size").agg(
+    x, key = sets.select("id", F.col("set").alias("x")), ["center", "shingle"]
+    if centers is None:
+        both = x.select(F.lit(-1).cast("long").alias("center"), "id", "x", F.lit(b"").alias("y"))
+    else:
+        y = saved(sets.join(small_side(saved(centers.select(F.col("center").alias("id")).distinct())), "id", "left_semi"))
+        both = centers.join(x, "id").join(small_side(y, MORE_CENTERS * 100).toDF("center", "y"), "center").select("center", "id", "x", "y")
+    each = saved(both.mapInPandas(_differences, "center long, id long, excess double, least double, shingle int"))
+    often = each.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
+    shared = each.join(often, key).groupBy("center", "id", "excess", "least").agg(
         F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
-    alone = F.col("size") - F.size("shared")        # shingles of no other text come first
-    first = F.floor((1 - MIN_SIMILARITY) * F.col("size") + 1e-6).cast("int") + 1
-    rare = texts.select("id", "size", alone.alias("alone"), F.posexplode(
-        F.slice("shared", F.lit(1), F.greatest(first - alone, F.lit(0)))).alias("at", "x")).select(
-        "id", "size", F.col("x.shingle").alias("shingle"), (F.col("size") - F.col("alone") - F.col("at")).alias("rest"))
+    reach = 2 * (F.size("shared") - F.col("at")) - F.col("excess") + ROUNDING
+    rare = shared.select("*", F.posexplode("shared").alias("at", "s")).select(
+        "center", "id", "excess", "least", F.col("s.shingle").alias("shingle"), reach.alias("reach")).where("reach >= least")
     rare = saved(rare.join(small_side(groups), "id", "left").withColumn("group", F.coalesce("group", "id")))
-    ours = rare.join(small_side(some), "id", "left_semi")
-    others = rare.select("shingle", F.col("group").alias("other")).distinct()
-    meet = ours.select("shingle", "group").distinct().join(others, "shingle").where("group != other")
-    x, y = ours.join(meet, ["shingle", "group"]).alias("x"), rare.alias("y")
-    enough = (1 + MIN_SIMILARITY) * F.least("x.rest", "y.rest") >= MIN_SIMILARITY * (F.col("x.size") + F.col("y.size")) - 1e-6
-    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.other") == F.col("y.group")) & enough).select(
+    # The longest reach at each difference, and the longest of any other group.
+    longest = rare.groupBy(*key, "group").agg(F.max("reach").alias("reach")).withColumn(
+        "rank", F.row_number().over(Window.partitionBy(key).orderBy(F.desc("reach"), "group"))).where("rank <= 2")
+    first, second = (F.max(F.when(F.col("rank") == i, F.struct("group", "reach"))) for i in (1, 2))
+    longest = longest.groupBy(key).agg(first.alias("first"), second.alias("second")).where("second is not null")
+    other = F.when(F.col("group") == F.col("first.group"), F.col("second.reach")).otherwise(F.col("first.reach"))
+    rare = saved(rare.join(longest, key).where(F.col("excess") <= other).select(*key, "id", "group", "excess", "reach"))
+    x, y = rare.join(small_side(some), "id", "left_semi").alias("x"), rare.alias("y")
+    return x.join(y, [F.col(f"x.{k}") == F.col(f"y.{k}") for k in key] + [
+        F.col("x.group") != F.col("y.group"), F.col("x.excess") <= F.col("y.reach"), F.col("y.excess") <= F.col("x.reach")]).select(
         F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
 
 
@@ -215,7 +241,8 @@ def linked_groups(features: DataFrame, texts: DataFrame) -> DataFrame:
     the text that meets most others anywhere, and those unlike it with the next eight.
     So a bucket of n copies takes about n pairs.  Where a larger bucket then still holds
     several groups, the texts outside its main group are compared with all those of other
-    groups that share a rare shingle, so no two texts of a bucket that are alike stay apart.
+    groups that differ from the center in a like way, so no two texts of a bucket that are
+    alike stay apart.
     """
     members = features.select("id", F.explode("bands").alias("bucket"))
     members = saved(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
@@ -243,8 +270,9 @@ def linked_groups(features: DataFrame, texts: DataFrame) -> DataFrame:
     apart = _outside_main_groups(members.where(F.col("n") > 1 + MORE_CENTERS), groups)
     if apart.isEmpty():
         return groups
-    near = saved(members.join(apart.select("bucket").distinct(), "bucket", "left_semi").select("id").distinct())
-    pairs = rare_pairs(sets.join(small_side(near), "id", "left_semi"), saved(apart.select("id").distinct()), groups)
+    center = F.when(F.col("id") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("center")
+    centered = saved(first.join(apart.select("bucket").distinct(), "bucket", "left_semi").select(center, "id").distinct())
+    pairs = rare_pairs(sets, saved(apart.select("id").distinct()), groups, centered)
     return _joined(_compared(pairs, sets).where(like), groups)
 
 
