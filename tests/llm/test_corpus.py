@@ -8,10 +8,12 @@ import time
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tickwise.llm import balltree, bpe, extract, licenses, lines, mixing, neardup, quality, shards, warc
+from tickwise.llm.common import ARROW_ROWS, saved
 
 DOCS = "doc_id long, text string, source string, size long"     # size clashes with a result column
 
@@ -215,6 +217,16 @@ def test_many_variants_of_one_text_are_not_all_compared(spark, monkeypatch):
     assert sum(compared) < 12 * len(rows)
 
 
+def test_rows_pass_to_workers_in_batches_of_the_asked_size(spark):
+    def sizes(batches):
+        for rows in batches:
+            yield pd.DataFrame({"n": [len(rows)]})
+
+    before = spark.conf.get(ARROW_ROWS)
+    got = [r.n for r in saved(spark.range(0, 2500, 1, 1).mapInPandas(sizes, "n int"), 1000).collect()]
+    assert got == [1000, 1000, 500] and spark.conf.get(ARROW_ROWS) == before
+
+
 def test_signatures_estimate_weighted_similarity():
     texts = ["a b c d e f g h i j k l m n o p q r s t", "a b c d e f g h i j k l m n o p q r s x"]
     shingle, count = neardup.shingles(texts)
