@@ -227,6 +227,19 @@ def test_rows_pass_to_workers_in_batches_of_the_asked_size(spark):
     assert got == [1000, 1000, 500] and spark.conf.get(ARROW_ROWS) == before
 
 
+def test_variants_meet_only_if_they_differ_alike_from_their_center(spark):
+    rng = random.Random(9)
+    sets = {0: set(range(100))}
+    for i in range(1, 41):          # each 0.74 like the center
+        sets[i] = set(rng.sample(range(100), 85)) | {1000 * i + k for k in range(15)}
+    sets[41] = sets[1] - {1000} | {99_999}
+    frame = spark.createDataFrame([(i, bytearray(np.array(sorted(x), "<u4").tobytes())) for i, x in sets.items()], "id long, set binary")
+    none = spark.createDataFrame([], "id long, group long")
+    centers = spark.createDataFrame([(0, i) for i in range(1, 42)], "center long, id long")
+    got = neardup.rare_pairs(frame, centers.select("id"), none, centers).collect()
+    assert [(r.a, r.b) for r in got] == [(41, 1)]
+
+
 def test_signatures_estimate_weighted_similarity():
     texts = ["a b c d e f g h i j k l m n o p q r s t", "a b c d e f g h i j k l m n o p q r s x"]
     shingle, count = neardup.shingles(texts)
