@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import bpe, lines, mixing, neardup, quality
-from tickwise.llm.common import table
+from tickwise.llm.common import TEXT_ROWS, stored, table
 from tickwise.session import build_session, work_dir
 
 
@@ -47,8 +47,8 @@ def tokenization(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     rows = docs.select("doc_id", "source", "text", bpe.coded(spark, F.col("text")).alias("c"))
     same = F.col("c.decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return rows.select("doc_id", "source", bpe.token_count(F.col("c.ids")).alias("n_tokens"), F.col("c.ids").alias("token_ids"),
-                       same.alias("decodes"))
+    return stored(rows.select("doc_id", "source", bpe.token_count(F.col("c.ids")).alias("n_tokens"),
+                              F.col("c.ids").alias("token_ids"), same.alias("decodes")), TEXT_ROWS)
 
 
 STAGES = [

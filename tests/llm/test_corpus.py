@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickwise.llm import balltree, bpe, extract, licenses, lines, mixing, neardup, quality, shards, warc
-from tickwise.llm.common import ARROW_ROWS, saved
+from tickwise.llm.common import ARROW_ROWS, saved, stored
 
 DOCS = "doc_id long, text string, source string, size long"     # size clashes with a result column
 
@@ -225,6 +225,16 @@ def test_rows_pass_to_workers_in_batches_of_the_asked_size(spark):
     before = spark.conf.get(ARROW_ROWS)
     got = [r.n for r in saved(spark.range(0, 2500, 1, 1).mapInPandas(sizes, "n int"), 1000).collect()]
     assert got == [1000, 1000, 500] and spark.conf.get(ARROW_ROWS) == before
+    got = [r.n for r in stored(spark.range(0, 2500, 1, 1).mapInPandas(sizes, "n int"), 1000).collect()]
+    assert got == [1000, 1000, 500] and spark.conf.get(ARROW_ROWS) == before
+
+
+def test_lines_are_looked_up_once_for_a_filter_on_them(spark):
+    known = saved(spark.createDataFrame([(1,), (2,)], "line long"))
+    rows = spark.createDataFrame([([5, 2, 1],), ([7],), (None,)], "hashes array<long>")
+    found = lines._with_places(rows, known).where("size(at) > 0")
+    assert [r["at"] for r in found.collect()] == [[1, 2]]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
 def test_variants_meet_only_if_they_differ_alike_from_their_center(spark):

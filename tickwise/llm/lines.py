@@ -66,7 +66,8 @@ def _with_places(rows: DataFrame, known: DataFrame) -> DataFrame:
         ends = np.concatenate([[0], np.cumsum(np.bincount(row[hit], minlength=len(size)))])
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(place[hit].astype(np.int32)))
 
-    return rows.withColumn("at", places("hashes"))
+    # Else Spark runs it once more for a filter on `at`, in a second Python worker for each task.
+    return rows.withColumn("at", places.asNondeterministic()("hashes"))
 
 
 def _line_hashes(text: Column) -> Column:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import BLANKS, saved, small_side, stored
+from tickwise.llm.common import BLANKS, TEXT_ROWS, saved, small_side, stored
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -25,7 +25,6 @@ MORE_CENTERS = 8
 ROOM = (1 - MIN_SIMILARITY) / (1 + MIN_SIMILARITY)
 ROUNDING = 1e-6
 UNPACKED_TEXTS = 100
-BATCH_ROWS = 1000               # texts that a Python worker gets at a time
 GROUP_CHARS = 1_000_000
 FEATURES = "id long, content binary, bands array<long>"
 _BREAKS = dict.fromkeys(map(ord, BLANKS), " ")
@@ -169,7 +168,7 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The similarity of each pair of texts: a, b and similarity."""
     x, y = (sets.select(F.col("id").alias(i), F.col("set").alias(s)) for i, s in (("a", "x"), ("b", "y")))
     return saved(pairs.select("a", "b").distinct().join(x, "a").join(y, "b")
-                 .mapInPandas(_compare, "a long, b long, similarity double"), BATCH_ROWS)
+                 .mapInPandas(_compare, "a long, b long, similarity double"), TEXT_ROWS)
 
 
 def _differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -213,7 +212,7 @@ def rare_pairs(sets: DataFrame, some: DataFrame, groups: DataFrame, centers: Dat
     else:
         y = saved(sets.join(small_side(saved(centers.select(F.col("center").alias("id")).distinct())), "id", "left_semi"))
         both = centers.join(x, "id").join(small_side(y, MORE_CENTERS * 100).toDF("center", "y"), "center").select("center", "id", "x", "y")
-    each = saved(both.mapInPandas(_differences, "center long, id long, excess double, least double, shingle int"), BATCH_ROWS)
+    each = saved(both.mapInPandas(_differences, "center long, id long, excess double, least double, shingle int"), TEXT_ROWS)
     often = each.groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
     shared = each.join(often, key).groupBy("center", "id", "excess", "least").agg(
         F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("shared"))
@@ -249,7 +248,7 @@ def linked_groups(features: DataFrame, texts: DataFrame) -> DataFrame:
     members = saved(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
     weight = saved(members.groupBy("id").agg(F.sum("n").alias("met")))
     sets = saved(texts.join(small_side(weight.select("id")), "id", "left_semi")
-                 .mapInPandas(_packed_shingles, "id long, set binary"), BATCH_ROWS)
+                 .mapInPandas(_packed_shingles, "id long, set binary"), TEXT_ROWS)
     ranked = members.join(weight, "id").select("bucket", F.col("id").alias("center"), F.row_number().over(
         Window.partitionBy("bucket").orderBy(F.desc("met"), "id")).alias("rank"))
     centers = saved(ranked.where(F.col("rank") <= 1 + MORE_CENTERS))
@@ -320,7 +319,7 @@ def components(edges: DataFrame) -> DataFrame:
 def _grouped(ids: DataFrame) -> DataFrame:
     """The group of each id that is not its group's smallest, from a table of id and text."""
     ids = ids.select("id", F.coalesce("text", F.lit("")).alias("text"))
-    features = saved(ids.mapInPandas(_features, FEATURES), BATCH_ROWS)
+    features = saved(ids.mapInPandas(_features, FEATURES), TEXT_ROWS)
     texts = saved(features.groupBy("content").agg(F.min(F.struct("id", "bands")).alias("first")).select("content", "first.*"))
     groups = linked_groups(texts, ids).withColumnRenamed("id", "text_id")
     copies = features.select("id", "content").join(texts.select("content", F.col("id").alias("text_id")), "content")
