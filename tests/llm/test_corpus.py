@@ -217,6 +217,24 @@ def test_many_variants_of_one_text_are_not_all_compared(spark, monkeypatch):
     assert sum(compared) < 12 * len(rows)
 
 
+def test_variants_are_compared_with_a_center_of_their_own(spark, monkeypatch):
+    rng = random.Random(5)
+
+    def variants(name, changes):
+        return [" ".join(f"{name}{i}x{k}" if k in places else f"{name}{k}" for k in range(150))
+                for i, n in enumerate(changes) for places in [set(rng.sample(range(150), n))]]
+
+    own, others = variants("a", [1] * 20 + [9] * 20), variants("b", [0] + [1] * 60)
+    # The stranger, id 40, meets more texts than any other, most of them in its own bucket.
+    rows = [(i, t, [1, 2] if i == 40 else [1 if i < 40 else 2]) for i, t in enumerate(own + others)]
+    used, pairs = [], neardup.rare_pairs
+    monkeypatch.setattr(neardup, "rare_pairs", lambda *a: used.extend(r.center for r in a[3].collect()) or pairs(*a))
+    frame = spark.createDataFrame(rows, "id long, text string, bands array<long>")
+    got = {r.id: r.group for r in neardup.linked_groups(frame.select("id", "bands"), frame.select("id", "text")).collect()}
+    assert got == {i: 0 for i in range(20)} | {i: 40 for i in range(40, 101)}
+    assert len(set(used)) == 1 and used[0] < 20
+
+
 def test_rows_pass_to_workers_in_batches_of_the_asked_size(spark):
     def sizes(batches):
         for rows in batches:

@@ -196,7 +196,7 @@ def rare_pairs(sets: DataFrame, some: DataFrame, groups: DataFrame, centers: Dat
 
     With `centers` (center and id), only texts of one center are paired, and they are
     compared by what sets them apart from it.  All that are like their center must be in
-    its group already.  Two texts that are alike, but not both like their center, differ
+    its group already, or be compared with it besides.  Two texts that are alike, but not both like their center, differ
     from it in part in the same way: they share at least half the sum of their `excess`.
     Without a center the whole texts are compared, as if it were an empty one.
 
@@ -240,9 +240,9 @@ def linked_groups(features: DataFrame, texts: DataFrame) -> DataFrame:
     Within a bucket of texts that agree in a band, all are compared with one center,
     the text that meets most others anywhere, and those unlike it with the next eight.
     So a bucket of n copies takes about n pairs.  Where a larger bucket then still holds
-    several groups, the texts outside its main group are compared with all those of other
-    groups that differ from the center in a like way, so no two texts of a bucket that are
-    alike stay apart.
+    several groups, the texts outside its main group are compared with a center of that
+    group, and with all those of other groups that differ from this center in a like way, so
+    no two texts of a bucket that are alike stay apart.
     """
     members = features.select("id", F.explode("bands").alias("bucket"))
     members = saved(members.join(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
@@ -270,21 +270,26 @@ def linked_groups(features: DataFrame, texts: DataFrame) -> DataFrame:
     apart = _outside_main_groups(members.where(F.col("n") > 1 + MORE_CENTERS), groups)
     if apart.isEmpty():
         return groups
-    center = F.when(F.col("id") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("center")
-    centered = saved(first.join(apart.select("bucket").distinct(), "bucket", "left_semi").select(center, "id").distinct())
-    pairs = rare_pairs(sets, saved(apart.select("id").distinct()), groups, centered)
+    # A bucket's first center may be a stranger there, from which all others differ much and
+    # in the same way.  So the text of the main group that meets most others takes its place.
+    heads = weight.join(small_side(groups), "id", "left").groupBy(F.coalesce("group", "id").alias("main")).agg(
+        F.max(F.struct("met", "id"))["id"].alias("center"))
+    heads = saved(apart.select("bucket", "main").distinct().join(heads, "main").select("bucket", "center"))
+    strangers = apart.join(small_side(heads), "bucket").select(F.greatest("id", "center").alias("a"), F.least("id", "center").alias("b"))
+    centered = saved(members.join(small_side(heads), "bucket").where("id != center").select("center", "id").distinct())
+    pairs = rare_pairs(sets, saved(apart.select("id").distinct()), groups, centered).unionByName(strangers)
     return _joined(_compared(pairs, sets).where(like), groups)
 
 
 def _outside_main_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """The texts of each bucket that are not in the group with most texts there: bucket and id.
+    """The texts of each bucket that are not in `main`, the group with most texts there: bucket, id and main.
 
     Of two texts of a bucket in different groups, one at least is among them.
     """
     members = saved(members.join(small_side(groups), "id", "left").select("bucket", "id", F.coalesce("group", "id").alias("group")))
     main = members.groupBy("bucket", "group").agg(F.count("*").alias("n")).groupBy("bucket").agg(
-        F.max(F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    return saved(members.join(small_side(saved(main)), "bucket").where(F.col("group") != F.col("main.group")).select("bucket", "id"))
+        F.max(F.struct("n", "group"))["group"].alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    return saved(members.join(small_side(saved(main)), "bucket").where("group != main").select("bucket", "id", "main"))
 
 
 def _joined(links: DataFrame, groups: DataFrame | None) -> DataFrame:
